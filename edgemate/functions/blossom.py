@@ -1,0 +1,95 @@
+"""A largest matching of one bounded block of whole components (Edmonds, 1965)."""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from edgemate.functions.kernels import end_degrees, first_fit, local_graph
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FREE = -1
+
+
+def match_components(block: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Each vertex's ``mate``, and whether it is ``inner`` in a tree that found no path."""
+    u, v, vertices = local_graph(block, keys)
+    size = vertices.num_rows
+    smaller, larger = end_degrees(u, v)
+    order = np.lexsort((block["dst"].to_numpy(), block["src"].to_numpy(), larger, smaller))
+    u, v = u[order], v[order]
+    taken = first_fit(u, v, np.ones(size, bool))
+    start = np.full(size, _FREE)
+    start[u[taken]], start[v[taken]] = v[taken], u[taken]
+
+    mate, neighbors = start.tolist(), [[] for _ in range(size)]
+    for a, b in zip(u.tolist(), v.tolist(), strict=True):
+        neighbors[a].append(b)
+        neighbors[b].append(a)
+    settled: dict[int, bool] = {}
+    for root in np.argsort(vertices["id"].to_numpy()).tolist():
+        if mate[root] == _FREE:
+            settled |= _augment(root, neighbors, mate, settled)
+
+    partners = np.array(mate)
+    mates = vertices["id"].take(pa.array(partners, mask=partners == _FREE))
+    inner = pa.array([settled.get(vertex, False) for vertex in range(size)])
+    return vertices.append_column("mate", mates).append_column("inner", inner)
+
+
+def _augment(
+    root: int, neighbors: list[list[int]], mate: list[int], settled: dict[int, bool]
+) -> dict[int, bool]:
+    """Match ``root`` by an augmenting path, or else return its tree, which no later path enters.
+
+    The tree maps each vertex to whether it is inner.
+    """
+    inner, reached_from, merged_into, queue = {root: False}, {}, {}, [root]
+
+    def base(vertex: int) -> int:
+        while (above := merged_into.get(vertex, vertex)) != vertex:
+            merged_into[vertex] = vertex = merged_into.get(above, above)
+        return vertex
+
+    def meeting_point(a: int | None, b: int | None) -> int:
+        seen = set()
+        while a is None or base(a) not in seen:
+            if a is not None:
+                seen.add(a := base(a))
+                a = reached_from.get(mate[a])
+            a, b = b, a
+        return base(a)
+
+    def fold(vertex: int, across: int, top: int) -> list[int]:
+        """Make one side of an odd cycle outer, reachable by way of the edge that closed it."""
+        members = []
+        while base(vertex) != top:
+            reached_from[vertex], across = across, mate[vertex]
+            members += [base(vertex), base(across)]
+            if inner[across]:
+                inner[across] = False
+                queue.append(across)
+            vertex = reached_from[across]
+        return members
+
+    for near in queue:
+        for far in neighbors[near]:
+            if far in settled or inner.get(far):
+                continue
+            if far in inner:
+                if base(near) != base(far):
+                    top = meeting_point(near, far)
+                    merged_into |= dict.fromkeys(fold(near, far, top) + fold(far, near, top), top)
+                continue
+            reached_from[far] = near
+            if mate[far] == _FREE:
+                while far != _FREE:
+                    near = reached_from[far]
+                    mate[far], mate[near], far = near, far, mate[near]
+                return {}
+            inner[far], inner[mate[far]] = True, False
+            queue.append(mate[far])
+    return inner
