@@ -1,25 +1,17 @@
-"""Enlarging a matching along augmenting paths.
-
-An augmenting path joins two free vertices by edges that are alternately outside and inside the
-matching. Swapping the two kinds gains one pair and leaves every matched vertex matched.
-"""
+"""Enlarging a matching by swapping single pairs for two."""
 
 import itertools
-import logging
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.operators.edges import SMALLER_FIRST, edge_ends
 from edgemate.operators.graph import Graph
+from edgemate.operators.proposals import first_for_both
 from edgemate.operators.staged import extend_matching
 from edgemate.plans.joins import broadcast_if_small, join_vertices, union_all
-from edgemate.plans.scratch import Sized, Stored, store
-
-log = logging.getLogger(__name__)
+from edgemate.plans.scratch import Sized, store
 
 
 def augment_short_paths(graph: Graph, pairs: Sized) -> Sized:
@@ -47,7 +39,8 @@ def augment_short_paths(graph: Graph, pairs: Sized) -> Sized:
         wishes = store(_wishes(options.df, keys, round_no))
         if not wishes.rows:
             break
-        granted = store(_grant(wishes.df, keys, round_no))
+        draw = f"xxhash64({round_no}, src)"
+        granted = store(first_for_both(wishes.df, keys, ("for_src", "for_dst"), draw))
         swaps.append(granted)
         if granted.rows == wishes.rows:
             break
@@ -81,138 +74,3 @@ def _wishes(options: DataFrame, keys: Sequence[str], round_no: int) -> DataFrame
         .where("for_src <> for_dst")
         .select(*keys, "src", "dst", "for_src", "for_dst")
     )
-
-
-def _grant(wishes: DataFrame, keys: Sequence[str], round_no: int) -> DataFrame:
-    return _first_for_both(wishes, keys, ("for_src", "for_dst"), f"xxhash64({round_no}, src)")
-
-
-def _first_for_both(
-    bids: DataFrame, keys: Sequence[str], wanted: tuple[str, str], rank: str
-) -> DataFrame:
-    """The bids that rank lowest for both the ids they want, so that no id is granted twice."""
-    fields = [column for column in bids.columns if column not in keys]
-    bid = f"struct({rank} AS rank, {', '.join(fields)}) AS bid"
-    return (
-        bids.selectExpr(*keys, bid, f"explode(array({', '.join(wanted)})) AS wanted")
-        .groupBy(*keys, "wanted")
-        .agg(F.expr("min(bid) AS bid"))
-        .select(*keys, "bid.*")
-        .groupBy(*keys, *fields)
-        .count()
-        .where("count = 2")
-        .drop("count")
-    )
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A matching with an alternating tree grown from each free vertex.
-
-    Every vertex ``id`` has its ``mate``. In a tree it also has the tree's ``root``, and is either
-    ``inner`` or outer. An outer vertex carries ``swaps``: the pairs that would form along its path
-    if the root were matched and the vertex itself set free.
-    """
-
-    vertices: Stored
-    keys: tuple[str, ...]
-
-    @classmethod
-    def of(cls, vertices: DataFrame, keys: Sequence[str]) -> "Forest":
-        totals = {"size": "count_if(id < mate)", "swaps": "coalesce(sum(array_size(swaps)), 0)"}
-        return cls(store(vertices, **totals), tuple(keys))
-
-    @property
-    def pairs(self) -> Sized:
-        lower = self.vertices.df.where("id < mate")
-        size = self.vertices.metrics["size"]
-        return Sized(lower.selectExpr(*self.keys, "id AS src", "mate AS dst"), size)
-
-    @property
-    def paths(self) -> Sized:
-        """The ``swaps`` of the outer vertices. Each swap counts as a row toward their size."""
-        outer = self.vertices.df.where("NOT inner").select(*self.keys, "id", "swaps")
-        return Sized(outer, self.vertices.rows + self.vertices.metrics["swaps"])
-
-
-def grow_forest(graph: Graph, pairs: DataFrame, enough: float = math.inf, seed: int = 0) -> Forest:
-    """Augment a matching until it has ``enough`` pairs or the search finds no more paths.
-
-    All trees grow by one level per step. Two trees that touch with outer vertices hold an
-    augmenting path: it is swapped, and their vertices are left for the other trees to take. When
-    nothing can grow, the matching of a bipartite graph is a largest one. Odd cycles can hide paths
-    from the search; another ``seed`` grows other trees.
-    """
-    keys = graph.keys
-    roots = graph.mates(pairs).selectExpr(
-        "*",
-        "if(mate IS NULL, id, NULL) AS root",
-        "if(mate IS NULL, false, NULL) AS inner",
-        "if(mate IS NULL, CAST(array() AS ARRAY<STRUCT<src: BIGINT, dst: BIGINT>>), NULL) AS swaps",
-    )
-    forest = Forest.of(roots, keys)
-    for step in itertools.count(1):
-        if forest.pairs.rows >= enough:
-            break
-        moves = store(_moves(graph, forest, f"{seed}, {step}"))
-        if not moves.rows:
-            break
-        bridges = _first_for_both(
-            moves.df.where("far_root IS NOT NULL").select(*keys, "near", "far", "root", "far_root"),
-            keys,
-            ("root", "far_root"),
-            f"xxhash64({seed}, {step}, root, far_root)",
-        )
-        previous, forest = forest, _advance(forest, moves, store(bridges))
-        previous.vertices.release()
-        moves.release()
-        log.info("search step %d: %d pairs", step, forest.pairs.rows)
-    return forest
-
-
-def _moves(graph: Graph, forest: Forest, salt: str) -> DataFrame:
-    """Edges from an outer vertex ``near`` to ``far``: one per untaken pair and per two trees."""
-    keys = graph.keys
-    labels = Sized(forest.vertices.df.where("inner IS NOT TRUE"), forest.vertices.rows)
-    ends = join_vertices(graph.edges.df, Sized(labels.df.drop("swaps"), labels.rows), keys)
-    move = """
-        if(src_root < dst_root OR dst_root IS NULL,
-           named_struct('near', src, 'far', dst, 'root', src_root, 'far_root', dst_root,
-                        'far_mate', dst_mate),
-           named_struct('near', dst, 'far', src, 'root', dst_root, 'far_root', src_root,
-                        'far_mate', src_mate))"""
-    goal = "if(move.far_root IS NULL, least(move.far, move.far_mate), move.root) AS goal"
-    return (
-        ends.where("NOT src_root <=> dst_root")
-        .selectExpr(*keys, f"xxhash64({salt}, src, dst) AS draw", f"{move} AS move")
-        .groupBy(*keys, F.expr(goal), F.expr("move.far_root AS other_tree"))
-        .agg(F.expr("min(struct(draw, move)).move AS move"))
-        .select(*keys, "move.*")
-    )
-
-
-def _advance(forest: Forest, moves: Stored, bridges: Stored) -> Forest:
-    """Swap the paths through ``bridges``, dissolve their trees, and let the other trees grow."""
-    keys, vertex = forest.keys, [*forest.keys, "id"]
-    step = "array(named_struct('src', near, 'dst', far))"
-    swapped = join_vertices(bridges.df, forest.paths, keys, ends=["near", "far"]).selectExpr(
-        *keys, f"inline(concat(near_swaps, far_swaps, {step}))"
-    )
-    growing = join_vertices(moves.df.where("far_root IS NULL"), forest.paths, keys, ends=["near"])
-    taken = growing.selectExpr(
-        *keys,
-        "root AS new_root",
-        f"stack(2, far, true, NULL, far_mate, false, concat(near_swaps, {step}))"
-        " AS (id, new_inner, new_swaps)",
-    )
-    updated = (
-        forest.vertices.df.join(edge_ends(swapped, *keys, other="new_mate"), vertex, "left")
-        .join(taken, vertex, "left")
-        .selectExpr(
-            *vertex, *(f"coalesce(new_{c}, {c}) AS {c}" for c in ("mate", "root", "inner", "swaps"))
-        )
-    )
-    spent = bridges.df.selectExpr(*keys, "explode(array(root, far_root)) AS id", "true AS spent")
-    marked = join_vertices(updated, Sized(spent, 2 * bridges.rows), keys, "left", ["root"])
-    labels = (f"if(root_spent, NULL, {c}) AS {c}" for c in ("root", "inner", "swaps"))
-    return Forest.of(marked.selectExpr(*vertex, "mate", *labels), keys)

@@ -45,3 +45,21 @@ def locally_best(edges: DataFrame, rank: str, highest: bool, keys: Sequence[str]
     """The edges of a simple graph that are best at both ends by the SQL expression ``rank``."""
     ranked = edges.selectExpr(*keys, "src", "dst", f"{rank} AS rank")
     return mutual_pairs(best_offer(edge_ends(ranked, *keys, "rank"), "rank", highest, keys), keys)
+
+
+def first_for_both(
+    bids: DataFrame, keys: Sequence[str], wanted: tuple[str, str], rank: str
+) -> DataFrame:
+    """The bids that rank lowest for both the ids they want, so that no id is granted twice."""
+    fields = [column for column in bids.columns if column not in keys]
+    bid = f"struct({rank} AS rank, {', '.join(fields)}) AS bid"
+    return (
+        bids.selectExpr(*keys, bid, f"explode(array({', '.join(wanted)})) AS wanted")
+        .groupBy(*keys, "wanted")
+        .agg(F.expr("min(bid) AS bid"))
+        .select(*keys, "bid.*")
+        .groupBy(*keys, *fields)
+        .count()
+        .where("count = 2")
+        .drop("count")
+    )

@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.operators.edges import complete_rows, degrees, distinct_pairs, pair_counts, vertices
+from edgemate.operators.edges import (
+    complete_rows,
+    degrees,
+    distinct_pairs,
+    pair_counts,
+    remove_vertices,
+    simple_edges,
+    vertices,
+)
 from edgemate.plans.joins import union_all
 
 OK = "ok"
@@ -32,6 +40,11 @@ def overmatched_vertices(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFram
     return degrees(pairs, keys).where("degree > 1")
 
 
+def uncovered_edges(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct edges with neither end in one list. A matching is maximal if there are none."""
+    return simple_edges(remove_vertices(edges, vertices(pairs)))
+
+
 def count_faults(edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per list, the columns ``FAULT_COUNTS``: its rows, and what each single check finds."""
     known = distinct_pairs(edges).withColumn("known", F.lit(True))
