@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from edgemate.functions.kernels import end_degrees, first_fit, local_graph
+from edgemate.functions.kernels import adjacency, end_degrees, first_fit, local_graph
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,10 +25,7 @@ def match_components(block: pa.Table, keys: Sequence[str]) -> pa.Table:
     start = np.full(size, _FREE)
     start[u[taken]], start[v[taken]] = v[taken], u[taken]
 
-    mate, neighbors = start.tolist(), [[] for _ in range(size)]
-    for a, b in zip(u.tolist(), v.tolist(), strict=True):
-        neighbors[a].append(b)
-        neighbors[b].append(a)
+    mate, neighbors = start.tolist(), adjacency(u, v)
     settled: dict[int, bool] = {}
     for root in np.argsort(vertices["id"].to_numpy()).tolist():
         if mate[root] == _FREE:

@@ -20,19 +20,14 @@ Chooser = Callable[[pa.Table, np.ndarray, np.ndarray, int], np.ndarray]
 _UNDECIDED, _FREE, _MATCHED = 0, 1, 2
 
 
-def _dense_codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
-
-
 def vertex_codes(keys: Sequence[str], *columns: tuple[pa.Table, str]) -> list[np.ndarray]:
     """Number the vertices in some id columns from 0; equal ids of different graphs stay apart."""
-
-    def stacked(name: str | None) -> pa.Array:
-        return pa.concat_arrays([table[name or own].combine_chunks() for table, own in columns])
-
-    codes = _dense_codes(stacked(None))
+    ids = np.concatenate([table[column].to_numpy() for table, column in columns])
+    codes = np.unique(ids, return_inverse=True)[1]
     for key in keys:
-        codes = _dense_codes(pa.array(_dense_codes(stacked(key)) * len(codes) + codes))
+        values = pa.concat_arrays([table[key].combine_chunks() for table, _ in columns])
+        graphs = values.dictionary_encode().indices.to_numpy().astype(np.int64)
+        codes = np.unique(graphs * len(codes) + codes, return_inverse=True)[1]
     return np.split(codes, np.cumsum([table.num_rows for table, _ in columns])[:-1])
 
 
@@ -46,6 +41,14 @@ def local_graph(block: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.nd
     return u, v, pa.concat_tables(ends, promote_options="default").take(row_of_code)
 
 
+def adjacency(u: np.ndarray, v: np.ndarray) -> list[list[int]]:
+    """The neighbours of each vertex code."""
+    ends = np.concatenate([u, v])
+    others = np.concatenate([v, u])[np.argsort(ends, kind="stable")].tolist()
+    bounds = [0, *np.cumsum(np.bincount(ends)).tolist()]
+    return [others[start:stop] for start, stop in itertools.pairwise(bounds)]
+
+
 def first_fit(u: np.ndarray, v: np.ndarray, known_free: np.ndarray) -> np.ndarray:
     """Row numbers of the edges that a scan in row order is certain to take.
 
@@ -66,8 +69,7 @@ def first_fit(u: np.ndarray, v: np.ndarray, known_free: np.ndarray) -> np.ndarra
 
 
 def scan_block(block: pa.Table, owned: pa.Table | None, keys: Sequence[str]) -> pa.Table:
-    """Scan a block by ``position``, matching only ``owned`` vertices (or any, if that is None)."""
-    block = block.sort_by("position")
+    """Scan a block in row order, matching only ``owned`` vertices (or any, if that is None)."""
     own_ids = (block, "src") if owned is None else (owned, "id")
     u, v, own = vertex_codes(keys, (block, "src"), (block, "dst"), own_ids)
     known_free = np.full(2 * len(u), owned is None)
@@ -76,14 +78,12 @@ def scan_block(block: pa.Table, owned: pa.Table | None, keys: Sequence[str]) ->
 
 
 def _first_at_both_ends(u: np.ndarray, v: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Mask of the rows in ``order`` that precede all the others listed at both their ends."""
-    rank = np.arange(len(order))
-    best = np.full(max(u.max(), v.max()) + 1, len(order))
-    np.minimum.at(best, u[order], rank)
-    np.minimum.at(best, v[order], rank)
-    chosen = np.zeros(len(u), bool)
-    chosen[order] = (best[u[order]] == rank) & (best[v[order]] == rank)
-    return chosen
+    """Mask of the edges that, in this ``order`` of the rows, come first at both their ends."""
+    rank = np.argsort(order)
+    best = np.full(max(u.max(), v.max()) + 1, len(rank))
+    np.minimum.at(best, u, rank)
+    np.minimum.at(best, v, rank)
+    return (best[u] == rank) & (best[v] == rank)
 
 
 def end_degrees(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +113,19 @@ def choose_lowest_degrees(block: pa.Table, u: np.ndarray, v: np.ndarray, _: int)
 
 
 def choose_leaves(block: pa.Table, u: np.ndarray, v: np.ndarray, _: int) -> np.ndarray:
-    """For each vertex that has leaves, the edge to the one with the smallest id."""
-    return _first_at_both_ends(u, v, np.flatnonzero(end_degrees(u, v)[0] == 1))
+    """The edges that leaves take, including the leaves that those pairs make."""
+    neighbors = adjacency(u, v)
+    degree, mate = [len(own) for own in neighbors], [-1] * len(neighbors)
+    leaves = [vertex for vertex, count in enumerate(degree) if count == 1]
+    for leaf in leaves:
+        if mate[leaf] < 0 and degree[leaf] == 1:
+            partner = next(other for other in neighbors[leaf] if mate[other] < 0)
+            mate[leaf], mate[partner] = partner, leaf
+            for other in neighbors[partner]:
+                degree[other] -= 1
+                if degree[other] == 1:
+                    leaves.append(other)
+    return np.array(mate)[u] == v
 
 
 def finish_rounds(

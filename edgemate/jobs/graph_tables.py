@@ -7,6 +7,7 @@ from edgemate.functions.lines import EDGE, MATCHER_FORMAT, parse_lines
 from edgemate.operators.changes import latest_changes
 from edgemate.operators.edges import SMALLER_FIRST, simple_edges
 from edgemate.plans.concurrent import side_by_side
+from edgemate.plans.scratch import Sized
 from edgemate.sources.versioned import Table
 
 PAIR = ("src", "dst")
@@ -81,9 +82,9 @@ class ChangingGraph:
         state = ("true AS present", "false AS was_present", "NULL AS event_ts", "NULL AS event_id")
         self.table.upsert(0, simple_edges(rows).selectExpr(*PAIR, *state))
 
-    def merge(self, batch_no: int, changes: DataFrame) -> None:
+    def merge(self, batch_no: int, changes: Sized) -> None:
         """Write the pairs for which a batch has a newer decision. A replay changes nothing."""
-        latest = latest_changes(changes).select(*PAIR, "decision.*")
+        latest = Sized(latest_changes(changes.df).select(*PAIR, "decision.*"), changes.rows)
         newer = self.table.beside_stored(latest, batch_no).where(
             "old_event_id IS NULL OR (event_ts, event_id) > (old_event_ts, old_event_id)"
         )

@@ -26,15 +26,9 @@ def assign(links: DataFrame, taker: str, item: str) -> DataFrame:
     edges = distinct.df
     for side, table in members.items():
         edges = join_vertices(edges, Sized(table, sides.rows), ends=[side])
-    ranked = edges.selectExpr(
-        taker,
-        item,
-        f"{taker}_vertex AS src",
-        f"{item}_vertex AS dst",
-        f"least({taker}_choices, {item}_choices) AS fewer",
-        f"greatest({taker}_choices, {item}_choices) AS more",
-        f"xxhash64({taker}, {item}) AS tie",
-    )
-    assigned = ordered_matching(ranked, ["fewer", "more", "tie", taker, item], (), taker, item)
+    edges = edges.withColumnsRenamed({f"{taker}_vertex": "src", f"{item}_vertex": "dst"})
+    choices = f"{taker}_choices, {item}_choices"
+    order = [f"least({choices})", f"greatest({choices})", f"xxhash64({taker}, {item})", taker, item]
+    assigned = ordered_matching(Sized(edges, distinct.rows), order, (), taker, item)
     takers = members[taker].selectExpr(f"id AS {taker}", "choices")
     return takers.join(assigned.pairs.select(taker, item), taker, "left")

@@ -95,11 +95,10 @@ def _contract(edges: Sized, keys: Sequence[str]) -> list[Sized]:
         stars = _merge_stars(links.df, keys, len(levels), block_rows)
         parents = stars.df.where("is_parent").select(*keys, "id", "root", "flip", "odd")
         levels.append(Sized(parents, stars.metrics["vertices"]))
-        links = store(
-            stars.df.where("root <> parent OR flip <> parent_flip")
-            .selectExpr(*keys, "parent AS src", "root AS dst", "flip <> parent_flip AS flip")
-            .distinct()
-        )
+        # A root that has seen an odd cycle passes this on as a link to its own other side.
+        ties = "stack(2, parent, root, flip <> parent_flip, root, root, odd) AS (src, dst, flip)"
+        others = stars.df.where("NOT is_parent").selectExpr(*keys, ties)
+        links = store(others.where("src <> dst OR flip").distinct())
         block_rows = settings.task_rows(edges.df.sparkSession)
         log.info("contraction level %d left %d links", len(levels), links.rows)
     return levels
@@ -114,20 +113,17 @@ def _stars(links: DataFrame, keys: Sequence[str], level: int, block_rows: int) -
 
 def _merge_stars(links: DataFrame, keys: Sequence[str], level: int, block_rows: int) -> Stored:
     """Every vertex's root in each of its blocks, beside the lowest of them as its ``parent``."""
-    stars = _stars(sort_globally(links, [*keys, "src", "dst"]), keys, level, block_rows)
-    vertex = f"PARTITION BY {', '.join([*keys, 'id'])} ORDER BY xxhash64({level}, root), root, flip"
-    all_blocks = f"OVER ({vertex} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    merged = stars.selectExpr(
-        *keys,
-        "id",
-        "root",
-        "flip",
-        f"first(root) {all_blocks} AS parent",
-        f"first(flip) {all_blocks} AS parent_flip",
-        f"max(odd) {all_blocks} AS odd",
-        f"row_number() OVER ({vertex}) = 1 AS is_parent",
+    # The order is total so that a task which is run again cuts the same blocks.
+    stars = _stars(sort_globally(links, links.columns), keys, level, block_rows)
+    vertex = f"PARTITION BY {', '.join([*keys, 'id'])} ORDER BY rank, root, flip"
+    so_far = f"OVER ({vertex} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    merged = stars.withColumn("rank", F.expr(f"xxhash64({level}, root)")).selectExpr(
+        "*",
+        f"first(root) {so_far} AS parent",
+        f"first(flip) {so_far} AS parent_flip",
+        f"row_number() {so_far} = 1 AS is_parent",
     )
-    return store(merged, vertices="count_if(is_parent)")
+    return store(merged.drop("rank"), vertices="count_if(is_parent)")
 
 
 def odd_cycle_witnesses(edges: Sized, keys: Sequence[str] = ()) -> DataFrame:

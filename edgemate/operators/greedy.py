@@ -5,12 +5,14 @@ edges are cut into bounded blocks, and every vertex is owned by the first block
 All blocks are scanned at once, each deciding the edges that depend on no earlier block. Matched
 vertices leave, and the next pass scans the rest.
 
-A pass settles the whole first block and every edge that comes first at both its ends. So it needs
-no more passes than there are blocks, and no more than the order's longest chain of dependencies,
-which is polylogarithmic for a random order (Blelloch, Fineman and Shun, 2012).
+A pass settles the whole first block and every edge that comes first at both its ends. So the
+passes are limited both by the number of blocks and by the order's longest chain of dependencies,
+which is polylogarithmic for a random order (Blelloch, Fineman and Shun, 2012). On a large graph the
+first passes take only the head of the order, whose pairs remove most other edges unsorted.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -25,44 +27,64 @@ from edgemate.functions.draws import DEFAULT_SEED, portable_draw
 from edgemate.operators.edges import SMALLER_FIRST, ranked_rows
 from edgemate.operators.graph import Graph, as_graph, drop_matched
 from edgemate.operators.rounds import Matching
-from edgemate.plans.blocks import first_block_rows, fits_one_task, map_blocks, with_position
+from edgemate.plans.blocks import (
+    first_block_rows,
+    fits_one_task,
+    map_blocks,
+    sort_partitions,
+    with_position,
+)
 from edgemate.plans.joins import join_vertices, union_all
-from edgemate.plans.scratch import Sized, store
+from edgemate.plans.scratch import Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
+_FIRST_HEAD_SHARE = 1 / 8
+_SAMPLE_ROWS = 10_000
+
 
 def ordered_matching(
-    edges: DataFrame, order: Sequence[str], keys: Sequence[str] = (), *carried: str
+    edges: DataFrame | Sized, order: Sequence[str], keys: Sequence[str] = (), *carried: str
 ) -> Matching:
     """The ``keys``, ends and ``carried`` columns of the rows that a scan in ``order`` takes.
 
-    Rows may repeat and have any direction. Self-loops and rows with a null end are never taken.
-    ``rounds`` counts the passes, which depend on the block size; the pairs do not.
+    ``order`` lists SQL expressions. Rows may repeat and have any direction; self-loops and rows
+    with a null end are never taken. ``rounds`` counts the passes, which depend on the task limit.
+    The pairs do not.
     """
-    placed = with_position(edges.where("src <> dst"), [*keys, *order])
-    live = store(placed.select(*keys, "src", "dst", *carried, "position"))
-    block_rows, rows_when_cut = first_block_rows(live), live.rows
-    nothing = live.df.limit(0)
-    taken = []
+    if isinstance(edges, Sized):
+        live = Sized(edges.df.where("src <> dst"), edges.rows)
+    else:
+        live = store(edges.where("src <> dst"))
+    columns, limit = [*keys, "src", "dst", *carried], settings.task_rows(live.df.sparkSession)
+    taken, head_share = [], _FIRST_HEAD_SHARE
     while live.rows:
         if taken and fits_one_task(live):
-            routine = partial(kernels.scan_block, owned=None, keys=keys)
-            taken.append(store(map_blocks(live.df.coalesce(1), routine, live.df.schema, live.rows)))
+            taken.append(store(_scan_in_task(live, order, keys, columns)))
             break
-        previous = live
-        if 4 * live.rows <= rows_when_cut:
-            # The blocks have thinned out, and fuller ones decide more per pass.
-            live = store(with_position(live.df, ["position"]))
-            block_rows, rows_when_cut = settings.task_rows(edges.sparkSession), live.rows
-        else:
-            taken.append(store(_scan_blocks(live.df, keys, block_rows)))
-            live = store(drop_matched(live.df, taken[-1], keys))
-            log.info("pass %d took %d edges and left %d", len(taken), taken[-1].rows, live.rows)
+        block_rows = limit if taken else first_block_rows(live)
+        whole = head_share >= 1 or head_share * live.rows < limit
+        if not whole and not isinstance(live, Stored):
+            live = store(live.df)
+        head = live.df if whole else _head(live, order[0], head_share)
+        blocks = store(with_position(head, [*keys, *order]))
+        taken.append(store(_scan_blocks(blocks.df.select(*columns, "position"), keys, block_rows)))
+        rest = blocks.df.drop("position") if whole else live.df
+        previous, live = live, store(drop_matched(rest, taken[-1], keys))
         previous.release()
-    pairs = union_all([part.df for part in taken] or [nothing]).drop("position")
-    size = sum(part.rows for part in taken)
-    return Matching(pairs, size, len(taken), Sized(pairs.limit(0), 0))
+        blocks.release()
+        head_share *= 2
+        log.info("pass %d took %d edges and left %d", len(taken), taken[-1].rows, live.rows)
+    pairs = union_all([part.df for part in taken] or [live.df]).select(*columns)
+    return Matching(pairs, sum(part.rows for part in taken), len(taken), Sized(pairs.limit(0), 0))
+
+
+def _head(edges: Sized, leading: str, share: float) -> DataFrame:
+    """About the lowest ``share`` of the rows by ``leading``. Any cut gives the same matching."""
+    sample = edges.df.sample(min(1.0, _SAMPLE_ROWS / edges.rows), seed=0)
+    lowest = sample.selectExpr(f"{leading} AS cut").orderBy("cut")
+    cut = lowest.limit(math.ceil(share * min(_SAMPLE_ROWS, edges.rows))).agg(F.max("cut")).scalar()
+    return edges.df.where(F.coalesce(F.expr(leading) <= cut, F.lit(True)))
 
 
 def _scan_blocks(edges: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
@@ -74,10 +96,20 @@ def _scan_blocks(edges: DataFrame, keys: Sequence[str], block_rows: int) -> Data
     )
     # Timestamps arrive in the session's time zone but must be returned in UTC.
     declared = to_arrow_schema(blocks.schema)
+
+    def scan(block, owned):
+        return kernels.scan_block(block.sort_by("position"), owned, keys).cast(declared)
+
     grouped = blocks.groupBy("block").cogroup(owners.toDF(*owners.columns).groupBy("owner"))
-    return grouped.applyInArrow(
-        lambda block, owned: kernels.scan_block(block, owned, keys).cast(declared), blocks.schema
-    ).drop("block")
+    return grouped.applyInArrow(scan, blocks.schema).drop("block", "position")
+
+
+def _scan_in_task(
+    edges: Sized, order: Sequence[str], keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    in_order = sort_partitions(edges.df.coalesce(1), order).select(*columns)
+    routine = partial(kernels.scan_block, owned=None, keys=keys)
+    return map_blocks(in_order, routine, in_order.schema, edges.rows)
 
 
 def priority_matching(
@@ -103,16 +135,13 @@ def greedy_matching(
     direction that the input has.
     """
     graph = as_graph(edges)
-    ranked = join_vertices(graph.pairs.df, graph.row_degrees, graph.keys).selectExpr(
-        *graph.keys,
-        "src",
-        "dst",
-        "forward",
-        "least(src_degree, dst_degree) AS priority",
-        f"{portable_draw(seed, 0)} AS draw",
+    ranked = join_vertices(graph.pairs.df.where("src < dst"), graph.row_degrees, graph.keys).selectExpr(
+        *graph.keys, "src", "dst", "forward", "least(src_degree, dst_degree) AS priority"
+    )
+    order = ["priority", portable_draw(seed, 0), "src", "dst"]
+    matching = ordered_matching(
+        Sized(ranked, graph.edge_count), order, graph.keys, "priority", "forward"
     )
-    order = ["priority", "draw", "src", "dst"]
-    matching = ordered_matching(ranked, order, graph.keys, "priority", "forward")
     as_given = ("if(forward, src, dst) AS src", "if(forward, dst, src) AS dst")
     ends = as_given if keep_orientation else ("src", "dst")
     return replace(matching, pairs=matching.pairs.selectExpr(*graph.keys, *ends, "priority"))

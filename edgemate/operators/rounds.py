@@ -39,7 +39,7 @@ class Matching:
 
 @dataclass(frozen=True)
 class Rule:
-    """How a round picks its pairs. Both forms must pick the same ones."""
+    """How a round picks its pairs: as a Spark plan, and as an array routine for the last edges."""
 
     on_cluster: Callable[[Sized, int], DataFrame]
     in_task: kernels.Chooser

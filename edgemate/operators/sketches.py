@@ -52,9 +52,9 @@ def approx_hub_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """
     ends = complete_rows(edges).selectExpr("explode(array(src, dst)) AS id")
     candidates = ends.freqItems(["id"], share / 2).first()[0]
-    watched = F.when(F.col("id").isin(candidates), F.col("id")).alias("id")
+    watched = f"if(id IN ({', '.join(map(str, candidates)) or 'NULL'}), id, NULL) AS id"
     return (
-        ends.groupBy(watched)
+        ends.groupBy(F.expr(watched))
         .agg(F.expr("count(*) AS degree_estimate"))
         .withColumn("all_ends", F.expr("sum(degree_estimate) OVER ()"))
         .where(f"id IS NOT NULL AND degree_estimate >= {0.75 * share}D * all_ends")

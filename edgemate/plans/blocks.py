@@ -24,9 +24,25 @@ def fits_one_task(rows: Sized) -> bool:
     return rows.rows <= settings.task_rows(rows.df.sparkSession)
 
 
+def _with_sort_keys(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Compute the SQL expressions ``order`` once per row, rather than once per comparison."""
+    names = {f"_order{place}": expression for place, expression in enumerate(order)}
+    return df.selectExpr("*", *(f"{e} AS {name}" for name, e in names.items())), list(names)
+
+
+def sort_partitions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort each partition by the SQL expressions ``order``."""
+    keyed, names = _with_sort_keys(df, order)
+    return keyed.sortWithinPartitions(*names).drop(*names)
+
+
 def sort_globally(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition and sort, so that rows which are close in ``order`` share a task."""
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Range-partition and sort by the SQL expressions ``order``.
+
+    The input split breaks ties between ranges, so a flood of equal rows still spreads over many.
+    """
+    keyed, names = _with_sort_keys(df, [*order, "spark_partition_id()"])
+    return keyed.repartitionByRange(*names).sortWithinPartitions(*names[:-1]).drop(*names)
 
 
 def with_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -37,12 +53,9 @@ def with_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Sized:
     """Number the rows without gaps in ascending ``order``.
 
-    Each range is numbered by its own task and shifted by the sizes of the ranges before it. The
-    input split breaks ties, so a flood of equal rows still spreads over many ranges.
+    Each range is numbered by its own task and shifted by the sizes of the ranges before it.
     """
-    tagged = df.withColumn("_split", F.spark_partition_id())
-    placed = with_position(tagged, [*order, "_split"]).withColumn("_split", F.spark_partition_id())
-    ranges = store(placed)
+    ranges = store(with_position(df, order).withColumn("_split", F.spark_partition_id()))
     shifts = (
         ranges.df.groupBy("_split")
         .agg(F.expr("count(*) AS size"), F.expr("min(position) AS lowest"))

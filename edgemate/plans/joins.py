@@ -57,14 +57,17 @@ def _join(
 ) -> DataFrame:
     """Join ``table`` once per naming, which maps its columns to their names in the result."""
     join_columns = [[naming.get(column, column) for column in on] for naming in namings]
-    joined = rows
-    if table.rows <= settings.broadcast_rows(rows.sparkSession):
+    joined, limit = rows, settings.broadcast_rows(rows.sparkSession)
+    if table.rows <= limit:
         for naming, columns in zip(namings, join_columns, strict=True):
             joined = joined.join(F.broadcast(_renamed(table.df, naming)), columns, how)
     else:
-        hot = F.broadcast(_hot_keys(rows, on, join_columns))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = F.broadcast(_hot_keys(rows, on, join_columns, tasks))
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
         replicas = table.df.join(hot, on, "left").withColumn("_salt", salts).drop("_ways")
+        if table.rows <= limit * tasks:
+            replicas = replicas.hint("shuffle_hash")
         # The input split is the same when a task is retried, and it also separates equal rows.
         joined = joined.withColumn("_split", F.spark_partition_id())
         for naming, columns in zip(namings, join_columns, strict=True):
@@ -82,7 +85,9 @@ def _renamed(df: DataFrame, naming: dict[str, str]) -> DataFrame:
     return df.toDF(*(naming.get(column, column) for column in df.columns))
 
 
-def _hot_keys(rows: DataFrame, on: list[str], join_columns: list[list[str]]) -> DataFrame:
+def _hot_keys(
+    rows: DataFrame, on: list[str], join_columns: list[list[str]], tasks: int
+) -> DataFrame:
     """Keys with more than half a task's share of the rows, and how many ways to split each.
 
     By that definition there are at most twice as many as there are shuffle partitions. The sample
@@ -93,7 +98,6 @@ def _hot_keys(rows: DataFrame, on: list[str], join_columns: list[list[str]]) ->
         for columns in join_columns
     ]
     sample = store(rows.sample(_SAMPLE_FRACTION, seed=0).select(F.inline(F.array(*probes))))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(_LEAST_HOT_SAMPLES, sample.rows // (2 * tasks))
     counts = sample.df.groupBy(*on).count().where(f"count > {share}")
     return counts.selectExpr(*on, f"int(ceil(2 * count / {share})) AS _ways")

@@ -38,6 +38,9 @@ class Sized:
     df: DataFrame
     rows: int
 
+    def release(self) -> None:
+        """Free any scratch space that the frame holds. It may not be used afterwards."""
+
 
 @dataclass(frozen=True)
 class Stored(Sized):
@@ -47,7 +50,6 @@ class Stored(Sized):
     folder: TemporaryFolder
 
     def release(self) -> None:
-        """Free the space early. Frames built on ``df`` can no longer run afterwards."""
         self.folder.remove()
 
 

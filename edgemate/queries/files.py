@@ -188,15 +188,6 @@ def compute_entry_64bit(
     return _serve_compute_requests(spark, data_dir, output_dir, options)
 
 
-def match_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the file-to-file job on the social graph as text, and read the saved pairs back."""
-    source = scratch_folder(spark, "social_edges").path
-    target = f"{output_folder(spark, output_dir)}/matching"
-    text.write_matching(read_table(spark, data_dir, "social_edges"), source, single_file=False)
-    match_files.match_file(spark, source, target)
-    return text.read_edges(spark, target)
-
-
 def verify_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the verify requests: the first fault of each matching file, or else its size."""
     graphs, matchings = _all_files(spark, data_dir)

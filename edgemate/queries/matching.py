@@ -68,9 +68,8 @@ def first_fit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["graph_file"]
     lines = parse_lines(read_table(spark, data_dir, "edge_lines"))
     malformed = store(lines.where(MATCHER_FORMAT.is_bad).select(*keys).distinct())
-    edges = lookup(lines, malformed, keys, "anti")
-    taken = greedy.ordered_matching(edges, ["line_id"], keys, "line_id")
-    return taken.pairs.select("line_id", *keys, "src", "dst")
+    edges = lookup(lines.select("line_id", *keys, "src", "dst"), malformed, keys, "anti")
+    return greedy.ordered_matching(edges, ["line_id"], keys, "line_id").pairs.select(*edges.columns)
 
 
 _LINES_IN_ORDER = """

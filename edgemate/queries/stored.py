@@ -7,6 +7,7 @@ from stored progress. They return what their stored table holds at the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.jobs.graph_tables import ChangingGraph, LineLoader, SimpleGraphTable
+from edgemate.plans.scratch import Sized
 from edgemate.queries.common import (
     CHANGED_GRAPH,
     CHANGES,
@@ -60,7 +61,8 @@ def merge_edge_changes(
     graph.start_from(read_table(spark, data_dir, "social_edges"))
     changes = with_delivery(read_table(spark, data_dir, "edge_changes"), DELIVERIES, _ARRIVAL)
     for delivery in range(DELIVERIES):
-        graph.merge(delivery + 1, changes.where(f"delivery = {delivery}"))
+        batch = changes.where(f"delivery = {delivery}")
+        graph.merge(delivery + 1, Sized(batch, batch.count()))
     return graph.edges()
 
 

@@ -1,15 +1,19 @@
-"""The Spark session of the command line. Library functions use whichever session they are given."""
+"""The Spark session of the command line. Library functions use whichever one they are given."""
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+RECOMMENDED = {
+    # The streaming jobs drop nothing for being late, so their state outgrows a heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Iterative jobs repeat the same few plans, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(name: str = "edgemate", config: dict[str, str] | None = None) -> SparkSession:
-    """Start a session; the master and the shared folder come from ``spark-submit`` or ``config``.
-
-    Stream state is kept in RocksDB because the streaming jobs drop nothing for being late, so
-    their state outgrows the executors' heaps.
-    """
-    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    return SparkSession.builder.appName(name).config(map=defaults | (config or {})).getOrCreate()
+    """Start a session; the master and shared folder come from ``spark-submit`` or ``config``."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED | (config or {})).getOrCreate()

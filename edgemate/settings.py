@@ -3,15 +3,35 @@
 The limits choose between physical strategies. They never drop rows.
 """
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.edgemate.broadcastRows"
 TASK_ROWS = "spark.edgemate.taskRows"
 
+# A hashed row takes about 100 bytes, so one table stays within a fortieth of the heap.
+_HEAP_BYTES_PER_ROW = 4000
+_MOST_BROADCAST_ROWS = 8_000_000
+
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """Most rows that a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    """Most rows of a lookup table that one process holds in memory.
+
+    Unless it is set, the limit follows the smallest heap in the application.
+    """
+    if limit := spark.conf.get(BROADCAST_ROWS, None):
+        return int(limit)
+    return min(_smallest_heap(spark.sparkContext) // _HEAP_BYTES_PER_ROW, _MOST_BROADCAST_ROWS)
+
+
+@cache
+def _smallest_heap(context: SparkContext) -> int:
+    own = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if context._jsc.isLocal():
+        return own
+    return min(own, context._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g"))
 
 
 def task_rows(spark: SparkSession) -> int:

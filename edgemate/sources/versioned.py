@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgemate.plans.joins import broadcast_if_small
+from edgemate.plans.scratch import Sized
 from edgemate.sources import folders
 
 # Every 16 batches are merged into one folder, every 16 of those again, and so on, which keeps
@@ -92,19 +94,21 @@ class Table:
         """Like ``read``, for the keys that ``narrow`` keeps. It must look at key columns only."""
         return self._newest(narrow(self._scan(self._parts(before)))).select(*self._columns)
 
-    def read_keys(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, for the keys of ``wanted``."""
-        return self.read_some(lambda rows: rows.join(wanted, self.key, "semi"), before)
+    def read_keys(self, wanted: Sized, before: int) -> DataFrame:
+        """Like ``read``, for the distinct keys ``wanted``. Few keys cost a scan but no shuffle."""
+        keys = broadcast_if_small(wanted)
+        return self.read_some(lambda rows: rows.join(keys, self.key, "semi"), before)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         last = self._scan(self._parts(version + 1)[-1:])
         return last.where(f"_version = {version}").drop("_version")
 
-    def beside_stored(self, rows: DataFrame, before: int) -> DataFrame:
+    def beside_stored(self, rows: Sized, before: int) -> DataFrame:
         """Add each key's stored values to ``rows`` as ``old_<column>``, null for a new key."""
         old = (f"{column} AS old_{column}" for column in self._values)
-        return rows.join(self.read_keys(rows, before).selectExpr(*self.key, *old), self.key, "left")
+        stored = self.read_keys(rows, before).selectExpr(*self.key, *old)
+        return rows.df.join(stored, self.key, "left")
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Write one row per key as ``version``; do nothing if that has been written before."""
@@ -118,11 +122,11 @@ class Table:
             recent = [part for part in self._parts() if part.first > version - span]
             self._write(self._newest(self._scan(recent)), recent[0].first, version)
 
-    def insert_new(self, version: int, rows: DataFrame) -> None:
+    def insert_new(self, version: int, rows: Sized) -> None:
         """Write those of ``rows`` whose key the table does not have yet."""
-        self.upsert(version, rows.join(self.read_keys(rows, version), self.key, "anti"))
+        self.upsert(version, rows.df.join(self.read_keys(rows, version), self.key, "anti"))
 
-    def add(self, version: int, increments: DataFrame) -> None:
+    def add(self, version: int, increments: Sized) -> None:
         """Add one row of increments per key to a table of counters."""
         sums = (f"{column} + coalesce(old_{column}, 0) AS {column}" for column in self._values)
         self.upsert(version, self.beside_stored(increments, version).selectExpr(*self.key, *sums))

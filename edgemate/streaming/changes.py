@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edgemate.jobs.graph_tables import PAIR, ChangingGraph
 from edgemate.operators.changes import DECISION, counted_changes
 from edgemate.operators.edges import degrees, edge_ends
-from edgemate.plans.scratch import store
+from edgemate.plans.scratch import Sized
 from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob, first_sightings
 
@@ -27,13 +27,12 @@ class EdgeState(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(counted_changes(stream).select(*PAIR, "event_id", "event_ts", "kind"))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: Sized, version: int) -> None:
         stored = "struct(old_event_ts AS event_ts, old_event_id AS event_id, old_present AS present)"
-        events = store(batch, self.spark)
-        news = events.df.groupBy(*PAIR).agg(
+        news = batch.df.groupBy(*PAIR).agg(
             F.expr(f"max({DECISION}) AS decision"), F.expr("count(*) AS changes")
         )
-        merged = self.state.beside_stored(news, version).selectExpr(
+        merged = self.state.beside_stored(Sized(news, batch.rows), version).selectExpr(
             *PAIR,
             f"greatest(decision, {stored}) AS decision",
             "changes + coalesce(old_changes, 0) AS changes",
@@ -54,12 +53,12 @@ class LiveDegrees(StreamJob):
         self.graph.start_from(rows)
         self.degrees.upsert(0, degrees(self.graph.edges()))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: Sized, version: int) -> None:
         self.graph.merge(version, batch)
         flips = self.graph.flips(version).selectExpr(*PAIR, "if(present, 1, -1) AS step")
-        named = counted_changes(batch).selectExpr(*PAIR, "0 AS step")
-        steps = edge_ends(flips.union(named), "step")
-        self.degrees.add(version, steps.groupBy("id").agg(F.expr("sum(step) AS degree")))
+        named = counted_changes(batch.df).selectExpr(*PAIR, "0 AS step")
+        steps = edge_ends(flips.union(named), "step").groupBy("id")
+        self.degrees.add(version, Sized(steps.agg(F.expr("sum(step) AS degree")), 2 * batch.rows))
 
 
 class DailyChanges(StreamJob):
@@ -85,12 +84,11 @@ class DailyChanges(StreamJob):
         )
         return first_sightings(facts)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        increments = batch.groupBy("event_day").agg(
+    def apply(self, batch: Sized, version: int) -> None:
+        increments = batch.df.groupBy("event_day").agg(
             F.expr("count_if(fact = 'add') AS adds"),
             F.expr("count_if(fact = 'remove') AS removes"),
             F.expr("count_if(fact = 'vertex') AS vertices"),
             F.expr("count_if(late) AS late_changes"),
         )
-        counted = store(increments, self.spark)
-        self.days.add(version, counted.df)
+        self.days.add(version, Sized(increments, batch.rows))

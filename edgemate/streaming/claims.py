@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edgemate.operators.edges import HAS_BOTH_ENDS, canonical_edges
 from edgemate.operators.verify import FAULT_COUNTS
 from edgemate.plans.joins import lookup, union_all
-from edgemate.plans.scratch import Sized, Stored, store
+from edgemate.plans.scratch import Sized, store
 from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob
 
@@ -49,15 +49,14 @@ class VerifyClaims(StreamJob):
         seen = stream.selectExpr("claim", f"inline({things})")
         return seen.groupBy(*seen.columns).agg(F.expr("count(*) AS total"))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        totals = store(batch, self.spark)
-        self.faults.insert_new(version, self._faults_among(totals))
-        news = union_all([totals.df, self.faults.written_in(version)], fill_missing=True)
+    def apply(self, batch: Sized, version: int) -> None:
+        self.faults.insert_new(version, store(self._faults_among(batch)))
+        news = union_all([batch.df, self.faults.written_in(version)], fill_missing=True)
         counts = news.groupBy("claim").agg(
             *(F.expr(f"max(if(kind = '{c}', total, 0)) AS {c}") for c in _ROW_COUNTS),
             *(F.expr(f"count_if(kind = '{c}') AS {c}") for c in _FAULTS),
         )
-        updated = self.verdicts.beside_stored(counts, version).selectExpr(
+        updated = self.verdicts.beside_stored(Sized(counts, batch.rows), version).selectExpr(
             "claim",
             *(f"greatest({c}, old_{c}) AS {c}" for c in _ROW_COUNTS),
             *(f"{c} + coalesce(old_{c}, 0) AS {c}" for c in _FAULTS),
@@ -65,7 +64,7 @@ class VerifyClaims(StreamJob):
         valid = F.expr(f"null_rows + {' + '.join(_FAULTS)} = 0")
         self.verdicts.upsert(version, updated.withColumn("valid", valid))
 
-    def _faults_among(self, totals: Stored) -> DataFrame:
+    def _faults_among(self, totals: Sized) -> DataFrame:
         ends = ["src", "dst"]
         pairs = totals.df.where("kind = 'pair'")
         asked = Sized(pairs.select(*ends).distinct(), totals.rows)

@@ -8,7 +8,7 @@ from edgemate.jobs.graph_tables import BAD_LINES, bad_lines
 from edgemate.operators.edges import simple_edges
 from edgemate.plans.concurrent import side_by_side
 from edgemate.plans.joins import union_all
-from edgemate.plans.scratch import store
+from edgemate.plans.scratch import Sized
 from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob
 
@@ -40,14 +40,14 @@ class IngestEdgeLines(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_lines(stream)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        lines = store(batch, self.spark)
+    def apply(self, batch: Sized, version: int) -> None:
+        edges = Sized(simple_edges(batch.df, ["graph_file"]), batch.rows)
         side_by_side(
             self.spark,
-            lambda: self.edges.insert_new(version, simple_edges(lines.df, ["graph_file"])),
-            lambda: self.quarantine.upsert(version, bad_lines(lines.df)),
+            lambda: self.edges.insert_new(version, edges),
+            lambda: self.quarantine.upsert(version, bad_lines(batch.df)),
         )
-        news = [lines.df.select("graph_file", "status"), self.edges.written_in(version)]
+        news = [batch.df.select("graph_file", "status"), self.edges.written_in(version)]
         increments = (
             union_all(news, fill_missing=True)
             .groupBy("graph_file")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgemate.plans.scratch import scratch_scope
+from edgemate.plans.scratch import Sized, scratch_scope, store
 
 
 class StreamJob(ABC):
@@ -25,15 +25,13 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Bring the tables up to date with one batch of prepared rows.
-
-        If ``prepare`` keeps state, store the batch first: Spark must compute it exactly once.
-        """
+    def apply(self, batch: Sized, version: int) -> None:
+        """Bring the tables up to date with one batch of prepared rows."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Storing computes the batch exactly once, as stateful operators require, and counts it.
         with scratch_scope(self.spark):
-            self.apply(batch, batch_id + 1)
+            self.apply(store(batch, self.spark), batch_id + 1)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume from stored progress; ``trigger`` goes to ``writeStream.trigger``."""

@@ -13,6 +13,10 @@ from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob
 
 
+def _vertices(edges: Sized) -> Sized:
+    return Sized(vertices(edges.df), 2 * edges.rows)
+
+
 class FirstFitMatching(StreamJob):
     """Online matching: an added edge is accepted for good if both its ends are still free.
 
@@ -27,9 +31,10 @@ class FirstFitMatching(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("kind = 'add' AND src <> dst").select("arrived_ts", "event_id", *PAIR)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        taken = store(self.accepted.read_keys(vertices(batch), version).select("id"))
-        offers = join_vertices(batch, taken, how="anti").distinct()
+    def apply(self, batch: Sized, version: int) -> None:
+        named = _vertices(batch)
+        taken = Sized(self.accepted.read_keys(named, version).select("id"), named.rows)
+        offers = Sized(join_vertices(batch.df, taken, how="anti"), batch.rows)
         pairs = ordered_matching(offers, ["arrived_ts", "event_id"], (), "event_id").pairs
         self.accepted.upsert(version, edge_ends(pairs, "event_id", *PAIR))
 
@@ -58,21 +63,21 @@ class MaintainedMatching(StreamJob):
             matching = greedy_matching(Graph.from_simple(Sized(edges, edges.count())))
             self.mates.upsert(0, edge_ends(matching.pairs, other="mate"))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: Sized, version: int) -> None:
         self.graph.merge(version, batch)
         flips = self.graph.flips(version)
         cut = edge_ends(flips.where("NOT present"), other="mate")
-        freed = store(self.mates.read_keys(cut.select("id").distinct(), version).intersect(cut))
+        at_risk = self.mates.read_keys(_vertices(Sized(flips, batch.rows)), version)
+        freed = store(at_risk.join(cut, ["id", "mate"], "semi"))
         candidates = store(self._edges_at(freed, version).union(flips.where("present")).distinct())
         busy = (
-            self.mates.read_keys(vertices(candidates.df), version)
+            self.mates.read_keys(_vertices(candidates), version)
             .where("mate IS NOT NULL")
             .join(freed.df, "id", "anti")
         )
         free_ended = join_vertices(candidates.df, Sized(busy, 2 * candidates.rows), how="anti")
-        drawn = free_ended.withColumn("draw", F.xxhash64(*PAIR))
-        added = edge_ends(ordered_matching(drawn, ["draw", *PAIR]).pairs, other="mate")
-        updates = added.union(freed.df.selectExpr("id", "NULL AS mate"))
+        added = ordered_matching(Sized(free_ended, candidates.rows), ["xxhash64(src, dst)", *PAIR])
+        updates = edge_ends(added.pairs, other="mate").union(freed.df.selectExpr("id", "NULL AS mate"))
         self.mates.upsert(version, updates.groupBy("id").agg(F.expr("max(mate) AS mate")))
 
     def _edges_at(self, ids: Sized, version: int) -> DataFrame:

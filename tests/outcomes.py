@@ -199,12 +199,6 @@ def compute_entry_64bit(tables, rows):
     check_requests(tables, rows, 64, default=None, skip_empty=True)
 
 
-@check
-def match_file(tables, rows):
-    assert set(ends(rows)) <= set(tables.social)
-    assert sorted(tuple(sorted(pair)) for pair in ends(rows)) == sorted(brute.greedy(tables.social))
-
-
 @check
 def matching_summary(tables, rows):
     expected = [(name, run_size(tables.social, name), True) for name in ("greedy", "luby")]

@@ -36,9 +36,8 @@ def test_passes_over_blocks_equal_one_sequential_scan(edges, block_rows):
             block = live[start : start + block_rows]
             owned = brute.degrees(block).keys() - claimed
             claimed |= owned
-            rows = brute.as_block(block).append_column("position", pa.array(range(len(block))))
             owners = pa.table({"id": pa.array(list(owned), pa.int64())})
-            taken += ends(records(kernels.scan_block(rows, owners, [])))
+            taken += ends(records(kernels.scan_block(brute.as_block(block), owners, [])))
         left = brute.without(live, taken)
         assert left.isdisjoint(live[:block_rows])
         live = [edge for edge in live if edge in left]
@@ -87,8 +86,8 @@ def test_blossom_search_on_graphs_with_nested_odd_cycles(rows):
 
 
 def test_equal_ids_of_different_graphs_are_different_vertices():
-    block = pa.table({"g": ["a", "b", "a"], "src": [1, 1, 2], "dst": [2, 2, 3], "position": [0, 1, 2]})
-    assert kernels.scan_block(block, None, ["g"])["position"].to_pylist() == [0, 1]
+    block = pa.table({"g": ["a", "b", "a"], "src": [1, 1, 2], "dst": [2, 2, 3]})
+    assert kernels.scan_block(block, None, ["g"]) == block.slice(0, 2)
 
 
 def fit(vertices, matched):

@@ -98,12 +98,24 @@ def test_a_round_limit_leaves_edges_to_do(frame):
     assert round_trace(graph, matching).collect() == trace
 
 
-@pytest.mark.parametrize("match", [peeling.leaf_peeling_matching, peeling.residual_degree_matching])
-def test_peeling_gives_the_same_pairs_on_the_cluster_and_in_a_task(frame, configure, match):
+def test_residual_degrees_give_the_same_pairs_on_the_cluster_and_in_a_task(frame, configure):
     graph = Graph.from_rows(frame(DIRTY + brute.path(range(100, 112))))
-    finished_in_a_task = rounds_of(match(graph).pairs)
+    finished_in_a_task = rounds_of(peeling.residual_degree_matching(graph).pairs)
     configure(settings.TASK_ROWS, 1)
-    assert rounds_of(match(graph).pairs) == finished_in_a_task
+    assert rounds_of(peeling.residual_degree_matching(graph).pairs) == finished_in_a_task
+
+
+def test_long_chains_are_peeled_in_few_rounds(frame, configure, monkeypatch):
+    monkeypatch.setattr(peeling, "_CHAINS_EVERY", 2)
+    configure(settings.TASK_ROWS, 100)
+    tails = [[0, *range(1000, 1401)], [50, *range(2000, 2400)], range(3000, 3301), range(4000, 4300)]
+    core = itertools.combinations(range(0, 100, 5), 2)
+    edges = brute.simple([*core, *brute.cycle(range(500, 509)), *sum(map(brute.path, tails), [])])
+    peeled = peeling.leaf_peeling_matching(frame(edges))
+    pairs = set(ends(peeled.pairs.collect()))
+    assert brute.peel(edges, allowed=pairs) == pairs and len(pairs) == peeled.size
+    assert set(ends(peeled.remaining.df.collect())) == brute.without(edges, brute.peel(edges))
+    assert peeled.rounds <= 3
 
 
 def test_a_basket_larger_than_a_tile_matches_like_its_clique(frame):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgemate.jobs.graph_tables import ChangingGraph, LineLoader, SimpleGraphTable
+from edgemate.plans.scratch import Sized
 from edgemate.sources import versioned
 from edgemate.sources.tables import SCHEMAS
 from edgemate.sources.versioned import Table
@@ -58,13 +59,13 @@ def crash_and_resume(spark, frame, tmp_path, monkeypatch):
 
 
 def test_a_version_is_written_once_and_a_torn_one_is_ignored(counters, frame, tmp_path):
-    counters.add(1, frame([(1, 10), (2, 20)]))
-    counters.add(1, frame([(1, 10), (2, 20)]))
+    counters.add(1, Sized(frame([(1, 10), (2, 20)]), 2))
+    counters.add(1, Sized(frame([(1, 10), (2, 20)]), 2))
     torn = tmp_path / "0000000002-0000000002-torn"
     torn.mkdir()
     (torn / "part-00000.parquet").write_bytes(b"PAR1")
     assert sorted(counters.read().collect()) == [(1, 10), (2, 20)]
-    counters.add(2, frame([(2, 5), (3, 1)]))
+    counters.add(2, Sized(frame([(2, 5), (3, 1)]), 2))
     assert sorted(counters.read().collect()) == [(1, 10), (2, 25), (3, 1)]
     assert sorted(counters.read(before=2).collect()) == [(1, 10), (2, 20)]
 
@@ -98,7 +99,7 @@ def test_a_late_addition_does_not_bring_back_a_removed_edge(spark, frame, tmp_pa
     graph = ChangingGraph(spark, str(tmp_path))
     graph.start_from(frame([(3, 4), (7, 6)]))
     for batch_no, batch in [(1, FIRST), (2, SECOND), (2, SECOND), (3, FIRST)]:
-        graph.merge(batch_no, frame(batch, CHANGES))
+        graph.merge(batch_no, Sized(frame(batch, CHANGES), len(batch)))
     assert sorted(graph.edges().collect()) == [(1, 2, 1), (2, 5, 4), (6, 7, None)]
 
 
