@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _compute(spark: SparkSession, given: argparse.Namespace) -> int:
     options = MatchOptions(
-        given.id_bits, skip_empty=given.skip_empty, single_file=not given.many_files, seed=given.seed
+        id_bits=given.id_bits,
+        skip_empty=given.skip_empty,
+        single_file=not given.many_files,
+        seed=given.seed,
     )
     try:
         report = match_file(spark, given.input, given.output, given.algorithm, options)
@@ -75,15 +79,18 @@ def _compute(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _verify(spark: SparkSession, given: argparse.Namespace) -> int:
     verdict = verify_file(spark, given.graph, given.matching)
-    print(f"valid matching of size {verdict.size}" if verdict.valid else f"invalid: {verdict.reason}")
-    return 0 if verdict.valid else 1
+    if not verdict.valid:
+        print(f"not a matching of the graph: {verdict.reason}")
+        return 1
+    print(f"valid matching of size {verdict.size}")
+    return 0
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> int:
     job = ready_made_jobs()[given.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, given.data_dir, **({"output_dir": f"{given.output}/files"} if writes else {}))
-    result.write.parquet(f"{given.output}/result")
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=f"{given.output}/files")
+    job(spark, given.data_dir).write.parquet(f"{given.output}/result")
     return 0
 
 

@@ -145,8 +145,10 @@ def _admit(
     for request in requests:
         named = request.algorithm
         algorithm = options.default_algorithm if named is None else named.lower()
-        source, folder = scan.inputs[request.input_path], folders.qualify(spark, request.output_path)
-        status = _status(source, algorithm, options, folder in taken or folders.exists(spark, folder))
+        source = scan.inputs[request.input_path]
+        folder = folders.qualify(spark, request.output_path)
+        occupied = folder in taken or folders.exists(spark, folder)
+        status = _status(source, algorithm, options, occupied)
         report = MatchReport(request.input_path, request.output_path, algorithm, status)
         if status == WRITTEN:
             taken.add(folder)

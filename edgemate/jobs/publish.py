@@ -39,7 +39,8 @@ def publish_missing(
     run = run_algorithm(graph, GREEDY)
     for path in missing.values():
         if folders.exists(spark, path):
-            log.warning("%s is half-written; keeping it as %s", path, folders.set_aside(spark, path))
+            kept = folders.set_aside(spark, path)
+            log.warning("%s was half-written and is kept as %s", path, kept)
     write_matchings(run.matching.pairs, [key], as_targets(missing))
     return list(missing)
 

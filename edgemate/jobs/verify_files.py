@@ -60,7 +60,8 @@ def _find_faults(scan: Scan, requests: Sequence[tuple[str, str]]) -> set[tuple]:
     pairs = scan.edges_of({matching for _, matching in requests})
     graphs = distinct_pairs(scan.edges_of({graph for graph, _ in requests}), _BY_INPUT)
     claimed = lookup(distinct_pairs(pairs, _BY_INPUT), Sized(table, len(asked)), _BY_INPUT)
-    foreign = claimed.join(graphs.toDF("graph_no", "src", "dst"), ["graph_no", "src", "dst"], "anti")
+    edge = ["graph_no", "src", "dst"]
+    foreign = claimed.join(graphs.toDF(*edge), edge, "anti")
     found = [
         foreign.selectExpr("'not_in_graph' AS fault", "input_no", "graph_no"),
         duplicate_edges(pairs, _BY_INPUT).selectExpr("'duplicate_edge' AS fault", "input_no"),

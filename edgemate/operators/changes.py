@@ -15,7 +15,6 @@ from edgemate.plans.scratch import Sized, store
 
 # Structs compare field by field, so the greatest of these is the change that decides.
 DECISION = "struct(event_ts, event_id, kind = 'add' AS present)"
-DECISION_TYPE = "STRUCT<event_ts: TIMESTAMP, event_id: BIGINT, present: BOOLEAN>"
 
 
 def counted_changes(changes: DataFrame) -> DataFrame:

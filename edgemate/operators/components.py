@@ -1,6 +1,6 @@
 """Connected components and their two sides, by repeated contraction.
 
-Each level cuts the links into bounded blocks and contracts every block to stars. A vertex that
+Each level cuts the links into bounded blocks and shrinks every block to stars. A vertex that
 lies in several blocks ties their roots together, and those ties are the links of the next level.
 Roots are drawn at random, so long paths shrink geometrically whatever their ids, and a hub has at
 most one row per block.

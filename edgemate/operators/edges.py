@@ -143,6 +143,5 @@ def tally_pairs(pairs: DataFrame, list_key: str) -> DataFrame:
 
 def common_edges(pairs: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of each list (told apart by ``keys``) that one graph has too."""
-    return distinct_pairs(pairs, keys).join(distinct_pairs(edges), ["src", "dst"], "semi").select(
-        *keys, "src", "dst"
-    )
+    common = distinct_pairs(pairs, keys).join(distinct_pairs(edges), ["src", "dst"], "semi")
+    return common.select(*keys, "src", "dst")

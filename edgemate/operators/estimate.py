@@ -60,4 +60,5 @@ def _pilot(edges: Sized, keys: Sequence[str], seeds: list[int]) -> Stored:
 def _fractional_matching(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weights that add up to at most 1 at each vertex; exact for stars and lopsided blocks."""
     counted = join_vertices(edges, store(degrees(edges, keys)), keys)
-    return counted.selectExpr(*keys, "0 AS found", "1 / greatest(src_degree, dst_degree) AS guessed")
+    weight = "1 / greatest(src_degree, dst_degree)"
+    return counted.selectExpr(*keys, "0 AS found", f"{weight} AS guessed")

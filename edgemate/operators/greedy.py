@@ -135,7 +135,8 @@ def greedy_matching(
     direction that the input has.
     """
     graph = as_graph(edges)
-    ranked = join_vertices(graph.pairs.df.where("src < dst"), graph.row_degrees, graph.keys).selectExpr(
+    candidates = graph.pairs.df.where("src < dst")
+    ranked = join_vertices(candidates, graph.row_degrees, graph.keys).selectExpr(
         *graph.keys, "src", "dst", "forward", "least(src_degree, dst_degree) AS priority"
     )
     order = ["priority", portable_draw(seed, 0), "src", "dst"]

@@ -52,8 +52,8 @@ def round_trace(graph: Graph, matching: Matching) -> DataFrame:
     edge. So the whole history follows from the pairs, and the run itself needs no bookkeeping.
     """
     keys, never = graph.keys, matching.rounds + 1
-    mates = Sized(edge_ends(matching.pairs, *keys, "matched_round", other="mate"), 2 * matching.size)
-    fates = join_vertices(graph.edges.df, mates, keys, "left").selectExpr(
+    mates = edge_ends(matching.pairs, *keys, "matched_round", other="mate")
+    fates = join_vertices(graph.edges.df, Sized(mates, 2 * matching.size), keys, "left").selectExpr(
         *keys,
         "src",
         "dst",

@@ -106,7 +106,8 @@ def matching_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCHING_QUALITY_SQL = f"""
 WITH {CLAIMS}
-SELECT claim, size, v // 2 AS upper_bound, size / nullif(v // 2, 0) AS ratio, 2 * size = v AS perfect
+SELECT claim, size, v // 2 AS upper_bound, size / nullif(v // 2, 0) AS ratio,
+       2 * size = v AS perfect
 FROM (
     SELECT claim, count(src) AS size, (SELECT count(*) FROM row_degrees) AS v
     FROM claims LEFT JOIN (SELECT DISTINCT * FROM claim_rows) USING (claim) GROUP BY claim
@@ -149,7 +150,9 @@ def matching_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCHING_DIFF_SQL = f"""
 WITH {CLAIMS},
-sizes AS (SELECT claim, count(src) AS pairs FROM claims LEFT JOIN sound USING (claim) GROUP BY claim),
+sizes AS (
+    SELECT claim, count(src) AS pairs FROM claims LEFT JOIN sound USING (claim) GROUP BY claim
+),
 met AS (
     SELECT a.claim AS one, b.claim AS other, count(*) FILTER (a.mate = b.mate) // 2 AS same,
            count(*) FILTER (a.mate <> b.mate) AS changed
@@ -167,14 +170,12 @@ def augmentable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUGMENTABLE_PAIRS_SQL = f"""
-WITH {CLAIMS},
-options AS (
-    SELECT m.claim, m.id, list(neighbor) AS free FROM sound_mates m JOIN arcs USING (id)
-    ANTI JOIN sound_mates taken ON taken.claim = m.claim AND taken.id = neighbor GROUP BY ALL
-)
-SELECT s.claim, src, dst, len(a.free) AS src_free, len(b.free) AS dst_free FROM sound s
-JOIN options a ON a.claim = s.claim AND a.id = src JOIN options b ON b.claim = s.claim AND b.id = dst
-WHERE list_unique(a.free || b.free) > 1"""
+WITH {CLAIMS}
+SELECT m.claim, least(m.id, m.mate) AS src, greatest(m.id, m.mate) AS dst,
+       count(*) FILTER (m.id < m.mate) AS src_free, count(*) FILTER (m.id > m.mate) AS dst_free
+FROM sound_mates m JOIN arcs USING (id)
+ANTI JOIN sound_mates taken ON taken.claim = m.claim AND taken.id = neighbor
+GROUP BY 1, 2, 3 HAVING src_free > 0 AND dst_free > 0 AND count(DISTINCT neighbor) > 1"""
 
 
 def repair_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ SOCIAL = f"""
 social_rows AS (SELECT src, dst FROM social_edges WHERE {BOTH_ENDS}),
 social_pairs AS (SELECT DISTINCT {PAIR} FROM social_rows),
 row_degrees AS (
-    SELECT id, count(*) AS degree FROM (SELECT unnest([src, dst]) AS id FROM social_rows) GROUP BY id
+    SELECT id, count(*) AS degree
+    FROM (SELECT unnest([src, dst]) AS id FROM social_rows) GROUP BY id
 ),
 edges AS (SELECT * FROM social_pairs WHERE src < dst),
 arcs AS (SELECT src AS id, dst AS neighbor FROM edges UNION ALL SELECT dst, src FROM edges)"""
@@ -160,9 +161,9 @@ def random_rounds(start: str, seed: str = "42", max_rounds: int = 50) -> str:
 
 
 def smallest_reachable(links: str) -> str:
-    """A recursive table ``reach``: the smallest ``label`` that each ``node`` of graph ``g`` reaches.
+    """A recursive table ``reach``: the smallest ``label`` that each ``node`` reaches.
 
-    ``links`` selects ``g``, ``node`` and ``neighbor``, in both directions.
+    ``links`` selects a graph key ``g``, ``node`` and ``neighbor``, in both directions.
     """
     return f"""
 links AS MATERIALIZED (SELECT * FROM ({links}) AS given (g, node, neighbor)),

@@ -24,7 +24,8 @@ class _RestoredFiles(dict[str, str]):
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, column: str):
         self._parent = scratch_folder(spark, table).path
-        super().__init__(text.export_lines(read_table(spark, data_dir, table), column, self._parent))
+        lines = read_table(spark, data_dir, table)
+        super().__init__(text.export_lines(lines, column, self._parent))
 
     def __missing__(self, name: str) -> str:
         return folders.child(self._parent, name)

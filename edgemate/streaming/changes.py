@@ -25,16 +25,17 @@ class EdgeState(StreamJob):
         self.state = Table(spark, f"{folder}/state", schema, PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(counted_changes(stream).select(*PAIR, "event_id", "event_ts", "kind"))
+        events = counted_changes(stream).select(*PAIR, "event_id", "event_ts", "kind")
+        return first_sightings(events)
 
     def apply(self, batch: Sized, version: int) -> None:
-        stored = "struct(old_event_ts AS event_ts, old_event_id AS event_id, old_present AS present)"
+        stored = "old_event_ts AS event_ts, old_event_id AS event_id, old_present AS present"
         news = batch.df.groupBy(*PAIR).agg(
             F.expr(f"max({DECISION}) AS decision"), F.expr("count(*) AS changes")
         )
         merged = self.state.beside_stored(Sized(news, batch.rows), version).selectExpr(
             *PAIR,
-            f"greatest(decision, {stored}) AS decision",
+            f"greatest(decision, struct({stored})) AS decision",
             "changes + coalesce(old_changes, 0) AS changes",
         )
         self.state.upsert(version, merged.select(*PAIR, "decision.*", "changes"))

@@ -74,6 +74,5 @@ class VerifyClaims(StreamJob):
             "foreign_pairs": pairs.join(known, ends, "anti"),
             "shared_vertices": totals.df.where("kind = 'vertex' AND total > 1"),
         }
-        return union_all(
-            [rows.selectExpr("claim", f"'{kind}' AS kind", *ends) for kind, rows in offenders.items()]
-        )
+        faults = [rows.withColumn("kind", F.lit(kind)) for kind, rows in offenders.items()]
+        return union_all(faults).drop("total")

@@ -58,4 +58,4 @@ class IngestEdgeLines(StreamJob):
                 F.expr("count(src) AS edges"),
             )
         )
-        self.totals.add(version, increments)
+        self.totals.add(version, Sized(increments, batch.rows))

@@ -77,7 +77,8 @@ class MaintainedMatching(StreamJob):
         )
         free_ended = join_vertices(candidates.df, Sized(busy, 2 * candidates.rows), how="anti")
         added = ordered_matching(Sized(free_ended, candidates.rows), ["xxhash64(src, dst)", *PAIR])
-        updates = edge_ends(added.pairs, other="mate").union(freed.df.selectExpr("id", "NULL AS mate"))
+        unpaired = freed.df.selectExpr("id", "NULL AS mate")
+        updates = edge_ends(added.pairs, other="mate").union(unpaired)
         self.mates.upsert(version, updates.groupBy("id").agg(F.expr("max(mate) AS mate")))
 
     def _edges_at(self, ids: Sized, version: int) -> DataFrame:

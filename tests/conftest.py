@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from edgemate import settings
 from edgemate.plans.scratch import scratch_scope
+from edgemate.session import build_session
 from edgemate.sources.tables import literal_table
 
 pytest.register_assert_rewrite("tests.brute", "tests.outcomes")
@@ -37,19 +37,17 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def session():
-    # A zone far from UTC shows any dependence on it. The other settings only save time.
     config = {
+        "spark.master": "local[*]",
+        # A zone far from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
     }
-    return SparkSession.builder.master("local[*]").config(map=config).getOrCreate()
+    return build_session("edgemate-tests", config)
 
 
 @pytest.fixture

@@ -52,7 +52,8 @@ _GRAPH_FILES = {
     "marked": ["\ufeff1,2", "3,4"],
     "inner cr": ["1,2\r3,4"],
     "third field": ["1,2,x", "3,4,"],
-    "junk": ["1,2\r\r", "1,2\u2028", "١,٢", f"1,{HIGHEST + 1}", " ", "1, 2", "+,1", ",", "9", "5,6"],
+    "junk": ["1,2\r\r", "1,2\u2028", "١,٢", f"1,{HIGHEST + 1}", "5,6"],
+    "more junk": [" ", "1, 2", "+,1", ",", "9"],
 }
 _MATCHING_FILES = {
     "good": ["1,0", "2,3,extra\r"],

@@ -86,7 +86,7 @@ class Tables:
     @cached_property
     def labels(self):
         labelled = [row for row in self.rows("vertex_clusters") if row.cluster_id is not None]
-        return {v: min(row.cluster_id for row in rows) for v, rows in grouped(labelled, "id").items()}
+        return {v: min(r.cluster_id for r in rows) for v, rows in grouped(labelled, "id").items()}
 
     @cached_property
     def lines(self):
@@ -100,8 +100,11 @@ class Tables:
             for name, lines in self.lines.items()
             if all(re.fullmatch("([+-]?[0-9]+,[+-]?[0-9]+)?", line) for line in lines)
         }
-        fits = range(-(2 ** (bits - 1)), 2 ** (bits - 1))
-        return {n: rows for n, rows in parsed.items() if all(v in fits for v in brute.degrees(rows))}
+        return {
+            name: rows
+            for name, rows in parsed.items()
+            if all(-(2 ** (bits - 1)) <= end < 2 ** (bits - 1) for row in rows for end in row)
+        }
 
 
 def each_graph(graphs, rows, column):

@@ -61,7 +61,9 @@ def test_random_priorities_depend_on_the_seed_but_not_on_the_layout(frame):
 
 
 def test_the_lowest_edges_and_proposals(frame):
-    rows = frame([(1, 2, 9), (3, 1, 4), (1, 4, 4), (5, 6, None)], "src BIGINT, dst BIGINT, rank INT")
-    assert sorted(edges.order_edges(rows, "rank", limit=2).collect()) == [(1, 1, 4, 4), (2, 3, 1, 4)]
+    schema = "src BIGINT, dst BIGINT, rank INT"
+    rows = frame([(1, 2, 9), (3, 1, 4), (1, 4, 4), (5, 6, None)], schema)
+    first_two = edges.order_edges(rows, "rank", limit=2)
+    assert sorted(first_two.collect()) == [(1, 1, 4, 4), (2, 3, 1, 4)]
     lowest = proposals.best_neighbor(rows, "rank", highest=False)
     assert proposals.mutual_pairs(lowest).collect() == [(1, 3)]

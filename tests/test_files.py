@@ -21,7 +21,6 @@ from edgemate.jobs.resume import ResumableLuby
 from edgemate.plans.scratch import Sized
 from edgemate.sources import folders
 from tests import brute, handmade
-from tests.outcomes import ends
 
 # Line: its status for the matcher, with 32-bit ids, and for the verifier.
 LINES = {

@@ -108,7 +108,8 @@ def test_residual_degrees_give_the_same_pairs_on_the_cluster_and_in_a_task(frame
 def test_long_chains_are_peeled_in_few_rounds(frame, configure, monkeypatch):
     monkeypatch.setattr(peeling, "_CHAINS_EVERY", 2)
     configure(settings.TASK_ROWS, 100)
-    tails = [[0, *range(1000, 1401)], [50, *range(2000, 2400)], range(3000, 3301), range(4000, 4300)]
+    tails = [[0, *range(1000, 1401)], [50, *range(2000, 2400)]]
+    tails += [range(3000, 3301), range(4000, 4300)]
     core = itertools.combinations(range(0, 100, 5), 2)
     edges = brute.simple([*core, *brute.cycle(range(500, 509)), *sum(map(brute.path, tails), [])])
     peeled = peeling.leaf_peeling_matching(frame(edges))
@@ -119,7 +120,8 @@ def test_long_chains_are_peeled_in_few_rounds(frame, configure, monkeypatch):
 
 
 def test_a_basket_larger_than_a_tile_matches_like_its_clique(frame):
-    members = [(0, item) for item in range(300)] + [(1 + item // 3, item) for item in range(290, 330)]
+    members = [(0, item) for item in range(300)]
+    members += [(1 + item // 3, item) for item in range(290, 330)]
     edges = [(a, b) for (x, a), (y, b) in itertools.combinations(members, 2) if x == y]
     pairs = baskets.match_within_baskets(frame(members, "basket BIGINT, id BIGINT"))
     assert rounds_of(pairs) == brute.luby(edges)
@@ -159,7 +161,8 @@ def test_the_forest_finds_paths_that_lead_round_odd_cycles(frame):
 
 def test_a_component_beyond_the_task_limit_is_matched_in_full(frame, configure):
     configure(settings.TASK_ROWS, 25)
-    two_sided = {(a % 23, 100 + b % 25) for a, b in brute.simple(brute.random_rows(1, 900, 75)) if a and b}
+    drawn = brute.simple(brute.random_rows(1, vertices=900, rows=75))
+    two_sided = {(a % 23, 100 + b % 25) for a, b in drawn if a and b}
     edges = brute.simple([*two_sided, *brute.cycle(range(200, 205)), *brute.path(range(300, 305))])
     assert len(brute.greedy(two_sided)) < brute.tutte_size(two_sided)
     rows = maximum.maximum_bipartite_matching(frame(edges)).collect()
@@ -168,7 +171,7 @@ def test_a_component_beyond_the_task_limit_is_matched_in_full(frame, configure):
 
 def test_near_maximum_proves_its_share_where_half_the_vertices_is_out_of_reach(frame, configure):
     configure(settings.TASK_ROWS, 25)
-    triangles = [edge for start in range(10, 40, 3) for edge in brute.cycle(range(start, start + 3))]
+    triangles = [edge for at in range(10, 40, 3) for edge in brute.cycle(range(at, at + 3))]
     spokes = itertools.product([0, 1], range(10, 40, 3))
     edges = brute.simple([*triangles, *spokes, *brute.cycle(range(50, 70))])
     graph = Graph.from_rows(frame(edges))

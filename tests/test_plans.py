@@ -48,7 +48,8 @@ def test_a_salted_join_equals_a_broadcast_one(spark, skewed, cluster_sized, conf
     assert "SortMergeJoin" in plan_of(salted, capsys)
     assert "SortMergeJoin" not in plan_of(broadcast, capsys)
     order = [("src", "ascending"), ("dst", "ascending")]
-    assert salted.toArrow().sort_by(order).to_pydict() == broadcast.toArrow().sort_by(order).to_pydict()
+    found, expected = (df.toArrow().sort_by(order).to_pydict() for df in (salted, broadcast))
+    assert found == expected
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, cluster_sized):

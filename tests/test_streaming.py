@@ -49,9 +49,10 @@ def crash_and_resume(spark, frame, tmp_path, monkeypatch):
             upsert(*arguments)
             raise RuntimeError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "upsert", write_and_crash)
-            job.catch_up(stream)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                job.catch_up(stream)
         job.catch_up(stream)
         return job
 
@@ -85,7 +86,8 @@ def test_a_rerun_replaces_the_simple_graph_and_its_quarantine(spark, frame, tmp_
     tables.load(frame([(8, 9), (7, 7)]))
     tables.load(frame([(2, 1), (2, 1), (3, 3), (None, 4)]))
     assert tables.edges.read().collect() == [(1, 2, 2, False)]
-    assert set(tables.quarantine.read().collect()) == {(3, 3, "self_loop"), (None, 4, "missing_end")}
+    set_aside = set(tables.quarantine.read().collect())
+    assert set_aside == {(3, 3, "self_loop"), (None, 4, "missing_end")}
 
 
 def test_bad_lines_reach_quarantine_unchanged(spark, frame, tmp_path):
@@ -143,8 +145,9 @@ def test_only_pairs_that_lose_their_edge_break(spark, frame, tmp_path, crash_and
 
 
 def test_ingest_after_a_crash(spark, tmp_path, crash_and_resume):
-    first, second = [(1, "g", "1,2"), (2, "g", "")], [(3, "g", "02,1"), (4, "g", "x"), (5, "h", "1,2")]
-    job = crash_and_resume(IngestEdgeLines(spark, str(tmp_path)), SCHEMAS["edge_lines"], first, second)
+    job = IngestEdgeLines(spark, str(tmp_path))
+    second = [(3, "g", "02,1"), (4, "g", "x"), (5, "h", "1,2")]
+    crash_and_resume(job, SCHEMAS["edge_lines"], [(1, "g", "1,2"), (2, "g", "")], second)
     assert sorted(job.totals.read().collect()) == [("g", 2, 1, 1, 1), ("h", 1, 0, 0, 1)]
     assert sorted(job.edges.read().collect()) == [("g", 1, 2), ("h", 1, 2)]
     assert job.quarantine.read().collect() == [(4, "g", "x", "field_count")]
@@ -153,7 +156,8 @@ def test_ingest_after_a_crash(spark, tmp_path, crash_and_resume):
 def test_faults_across_batches_count_once(spark, frame, tmp_path, crash_and_resume):
     job = VerifyClaims(spark, str(tmp_path), frame([(1, 2), (3, 4)]))
     first = [("a", 1, 2), ("a", 8, 9), ("a", 8, 9), ("b", 4, 3)]
-    crash_and_resume(job, SCHEMAS["claimed_pairs"], first, [("a", 2, 1), ("a", 9, 8), ("a", 5, None)])
+    second = [("a", 2, 1), ("a", 9, 8), ("a", 5, None)]
+    crash_and_resume(job, SCHEMAS["claimed_pairs"], first, second)
     assert sorted(job.verdicts.read().collect()) == [
         ("a", 1, 5, 2, 1, 4, False),
         ("b", 0, 1, 0, 0, 0, True),
