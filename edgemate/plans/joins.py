@@ -62,7 +62,7 @@ def _join(
         for naming, columns in zip(namings, join_columns, strict=True):
             joined = joined.join(F.broadcast(_renamed(table.df, naming)), columns, how)
     else:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = settings.shuffle_partitions(rows.sparkSession)
         hot = F.broadcast(_hot_keys(rows, on, join_columns, tasks))
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
         replicas = table.df.join(hot, on, "left").withColumn("_salt", salts).drop("_ways")

@@ -2,11 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
-    # The streaming jobs drop nothing for being late, so their state outgrows a heap.
+# The streaming jobs drop nothing for being late, so their state outgrows a heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+
+RECOMMENDED = STATE_ON_DISK | {
     # Iterative jobs repeat the same few plans, so compiled code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

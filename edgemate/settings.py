@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.edgemate.broadcastRows"
 TASK_ROWS = "spark.edgemate.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A hashed row takes about 100 bytes, so one table stays within a fortieth of the heap.
 _HEAP_BYTES_PER_ROW = 4000
@@ -37,3 +38,7 @@ def _smallest_heap(context: SparkContext) -> int:
 def task_rows(spark: SparkSession) -> int:
     """Most edges that one task holds in Python memory at a time."""
     return max(1, int(spark.conf.get(TASK_ROWS, "250000")))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

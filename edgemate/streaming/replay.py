@@ -1,8 +1,10 @@
 """Backfilling a streaming job from a table that holds its input so far."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgemate import settings
+from edgemate.session import STATE_ON_DISK
 from edgemate.sources import folders
 from edgemate.streaming.job import StreamJob
 
@@ -24,6 +26,20 @@ def with_delivery(table: DataFrame, deliveries: int, arrival: str | None = None)
     return table.withColumn("delivery", F.expr(turn))
 
 
+def _stream_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session whose number of state partitions suits the data.
+
+    Spark never coalesces these, and each one commits its own files in every batch.
+    """
+    session = spark.newSession()
+    for key, value in (STATE_ON_DISK | spark.conf.getAll).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    needed = max(spark.sparkContext.defaultParallelism, rows // settings.task_rows(spark))
+    session.conf.set(settings.SHUFFLE_PARTITIONS, min(needed, settings.shuffle_partitions(spark)))
+    return session
+
+
 def replay(
     job: StreamJob, table: DataFrame, arrival: str | None = None, deliveries: int = DELIVERIES
 ) -> None:
@@ -34,7 +50,8 @@ def replay(
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
     folders.make(spark, inbox)
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    reader = _stream_session(spark, table.count()).readStream.schema(table.schema)
+    stream = reader.parquet(inbox, recursiveFileLookup=True)
     with folders.TemporaryFolder(spark, job.folder, "_deliveries") as waiting:
         with_delivery(table, deliveries, arrival).write.partitionBy("delivery").parquet(waiting)
         for delivery in range(deliveries):
