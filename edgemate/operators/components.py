@@ -93,6 +93,7 @@ def _contract(edges: Sized, keys: Sequence[str]) -> list[Sized]:
             levels.append(store(_stars(links.df.coalesce(1), keys, len(levels), links.rows)))
             break
         stars = _merge_stars(links.df, keys, len(levels), block_rows)
+        links.release()
         parents = stars.df.where("is_parent").select(*keys, "id", "root", "flip", "odd")
         levels.append(Sized(parents, stars.metrics["vertices"]))
         # A root that has seen an odd cycle passes this on as a link to its own other side.

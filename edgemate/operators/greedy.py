@@ -39,6 +39,7 @@ from edgemate.plans.scratch import Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
+# The head doubles with each pass, and is only cut off while it would fill a task.
 _FIRST_HEAD_SHARE = 1 / 8
 _SAMPLE_ROWS = 10_000
 
@@ -48,9 +49,9 @@ def ordered_matching(
 ) -> Matching:
     """The ``keys``, ends and ``carried`` columns of the rows that a scan in ``order`` takes.
 
-    ``order`` lists SQL expressions. Rows may repeat and have any direction; self-loops and rows
-    with a null end are never taken. ``rounds`` counts the passes, which depend on the task limit.
-    The pairs do not.
+    ``order`` lists SQL expressions, and any ties that it leaves fall either way. Rows may repeat
+    and have any direction; self-loops and rows with a null end are never taken. ``rounds`` counts
+    the passes, which depend on the task limit. The pairs do not.
     """
     if isinstance(edges, Sized):
         live = Sized(edges.df.where("src <> dst"), edges.rows)

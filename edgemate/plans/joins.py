@@ -71,9 +71,11 @@ def _join(
         # The input split is the same when a task is retried, and it also separates equal rows.
         joined = joined.withColumn("_split", F.spark_partition_id())
         for naming, columns in zip(namings, join_columns, strict=True):
+            # A null key matches nothing, so its rows may go to any task.
+            no_key = " OR ".join(f"{column} IS NULL" for column in columns)
             joined = (
                 joined.join(_renamed(hot, naming), columns, "left")
-                .withColumn("_salt", F.expr("_split % coalesce(_ways, 1)"))
+                .withColumn("_salt", F.expr(f"if({no_key}, _split, _split % coalesce(_ways, 1))"))
                 .join(_renamed(replicas, naming), [*columns, "_salt"], how)
                 .drop("_ways", "_salt")
             )

@@ -191,6 +191,11 @@ def matching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.matching_summary(*(runs.run_algorithm(graph, name) for name in runs.ALGORITHMS))
 
 
+def matching_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each algorithm gets to the largest possible matching of each suite graph."""
+    return runs.matching_accuracy(suite_graphs(spark, data_dir))
+
+
 def match_unblocked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-degree-first mates in the social graph without its blocked vertices."""
     blocked = read_table(spark, data_dir, "blocked_vertices")

@@ -208,6 +208,15 @@ def matching_summary(tables, rows):
     assert sorted((row.algorithm, row.size, row.converged) for row in rows) == expected
 
 
+@check
+def matching_accuracy(tables, rows):
+    for given, result in each_graph(tables.suite, rows, "graph_name"):
+        largest = brute.largest_size(simple(given))
+        sizes = {name: run_size(given, name) for name in ("greedy", "luby") if largest}
+        expected = [(name, size, largest, size / largest) for name, size in sizes.items()]
+        assert sorted((r.algorithm, r.size, r.largest_size, r.share) for r in result) == expected
+
+
 @check
 def greedy_batch_resume(tables, rows):
     first_half = sorted(tables.suite)[: len(tables.suite) // 2]

@@ -57,6 +57,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, cluster_sized):
     assert fullest_partition(joined) < ROWS / 3
 
 
+def test_null_keys_are_kept_and_spread_over_tasks(spark, skewed, cluster_sized):
+    rows = skewed.selectExpr("nullif(src, 7) AS src")
+    joined = join_vertices(rows, Sized(spark.range(3000), 3000), how="left", ends=["src"])
+    assert joined.count() == ROWS and fullest_partition(joined) < ROWS / 3
+
+
 def test_equal_rows_are_numbered_by_many_tasks(skewed):
     numbered = number_rows(skewed, ["src", "dst"], "number").df
     rows = numbered.toArrow().sort_by("number")
