@@ -81,7 +81,7 @@ def test_blocks_never_exceed_their_size(spark):
 def test_degrees_and_kept_neighbours_shrink_before_their_shuffle(frame, capsys):
     rows = frame([(1, 2), (2, 3)])
     assert "partial_count" in plan_of(edges.degrees(rows), capsys)
-    assert ", 4, Partial" in plan_of(sparsify_for_matching(rows, scaling_steps=0), capsys)
+    assert ", 4, Partial" in plan_of(sparsify_for_matching(rows, proven_share=None), capsys)
 
 
 def test_steps_go_to_the_shared_folder_of_the_session(session, tmp_path):

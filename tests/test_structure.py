@@ -11,6 +11,7 @@ from edgemate.models.algorithm_choice import learn_algorithm_choice
 from edgemate.models.clusters import predict_vertex_clusters
 from edgemate.operators import components, profile
 from edgemate.operators.estimate import estimate_matching_size
+from edgemate.operators.graph import Graph
 from edgemate.operators.sparsify import sparsify_for_matching
 from tests import brute
 
@@ -49,14 +50,24 @@ def test_advice_at_its_limits(frame, length, limits, advice):
     assert profile.recommend_algorithm(ring, **limits).collect() == [advice]
 
 
-def test_sparsifying_keeps_a_perfect_matching_that_hubs_hide(frame):
+def test_sampling_alone_keeps_a_perfect_matching_that_hubs_hide(frame):
     hubs, size = range(-30, 0), 400
     hidden = brute.path(range(2 * size))[::2]
     edges = [*hidden, *itertools.product(hubs, range(2 * size))]
-    kept = sparsify_for_matching(frame(edges)).select("id", "neighbor").collect()
+    kept = sparsify_for_matching(frame(edges), proven_share=None).select("id", "neighbor").collect()
     assert brute.largest_size(brute.simple(kept)) >= 0.95 * brute.largest_size(edges)
 
 
+def test_the_proven_share_holds_for_a_small_hard_graph_beside_a_large_easy_one(frame):
+    # The only perfect matching runs inside the layers, and each layer is tied fully to the next.
+    layered = [(v, -v) for v in range(1, 161)]
+    layered += [(a + 1, -b - 1) for a in range(160) for b in range(160) if a // 40 == b // 40 + 1]
+    rows = [("hard", *edge) for edge in layered] + [("easy", *e) for e in brute.path(range(9000))]
+    graphs = Graph.from_rows(frame(rows, "name STRING, src BIGINT, dst BIGINT"), ["name"])
+    kept = sparsify_for_matching(graphs).where("name = 'hard'").select("id", "neighbor").collect()
+    assert brute.largest_size(brute.simple(kept)) >= 0.95 * 160
+
+
 def test_estimates_hold_for_very_different_shapes(frame):
     shapes = {
         "triangles": [e for at in range(0, 900, 3) for e in brute.cycle(range(at, at + 3))],
