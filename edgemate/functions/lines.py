@@ -58,14 +58,12 @@ def parse_lines(
 
     without_cr = rf"if(endswith({column}, '\r'), left({column}, length({column}) - 1), {column})"
     in_range = "_first IS NOT NULL AND _second IS NOT NULL"
+    status = f"coalesce(_fault, if({in_range}, '{EDGE}', 'out_of_range'))"
+    ends = f"if({in_range}, _first, NULL), if({in_range}, _second, NULL)"
     return (
         lines.withColumn("_line", F.expr(without_cr))
         .withColumn("_fault", F.expr(shape))
         .selectExpr("*", f"{number(1)} AS _first", f"{number(2)} AS _second")
-        .selectExpr(
-            *lines.columns,
-            f"coalesce(_fault, if({in_range}, '{EDGE}', 'out_of_range')) AS status",
-            f"if({in_range}, _first, NULL) AS src",
-            f"if({in_range}, _second, NULL) AS dst",
-        )
+        # A generator keeps later filters from being pushed down, where each would parse again.
+        .selectExpr(*lines.columns, f"stack(1, {status}, {ends}) AS (status, src, dst)")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.draws import DEFAULT_SEED
 from edgemate.operators.graph import Graph, drop_matched
-from edgemate.operators.luby import MAX_ROUNDS, random_proposals
+from edgemate.operators.luby import MAX_ROUNDS, highest_draws
 from edgemate.plans.scratch import Sized, write_counted
 from edgemate.sources import folders
 
@@ -56,12 +56,12 @@ class ResumableLuby:
             log.info("attempt %d resumes after round %d", attempt, round_no)
         else:
             round_no, attempt, live = 0, 1, Graph.from_rows(edges).edges
-        propose = random_proposals((), self.seed).on_cluster
         while live.rows and round_no < stop_after:
             round_no += 1
             folder = f"{self.folder}/round-{round_no:03d}-attempt-{attempt}-{uuid4().hex}"
             labels = (f"{round_no} AS matched_round", f"{attempt} AS attempt")
-            pairs = self._keep(propose(live, round_no).selectExpr("*", *labels), f"{folder}/pairs")
+            matched = highest_draws(live.df, round_no, self.seed).selectExpr("*", *labels)
+            pairs = self._keep(matched, f"{folder}/pairs")
             live = self._keep(drop_matched(live.df, pairs), f"{folder}/remaining")
         return not live.rows
 

@@ -13,16 +13,23 @@ from edgemate.operators.graph import Graph, as_graph
 from edgemate.operators.proposals import locally_best
 from edgemate.operators.rounds import Matching, Rule, match_in_rounds
 from edgemate.plans.joins import join_vertices
-from edgemate.plans.scratch import Sized
+from edgemate.plans.scratch import Sized, store
 from edgemate.sources.tables import literal_table
 
 MAX_ROUNDS = 50
 
 
+def highest_draws(
+    edges: DataFrame, round_no: int, seed: int | str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """One round's pairs: the edges whose fresh draw is the highest at both their ends."""
+    return locally_best(edges, portable_draw(seed, round_no), keys, highest=True)
+
+
 def random_proposals(keys: Sequence[str], seed: int | str = DEFAULT_SEED) -> Rule:
-    """Match the edges whose fresh draw is highest at both ends; ``seed`` may name a key column."""
+    """Rounds of ``highest_draws``; ``seed`` may name a key column."""
     return Rule(
-        lambda live, round_no: locally_best(live.df, portable_draw(seed, round_no), True, keys),
+        lambda live, round_no: store(highest_draws(live.df, round_no, seed, keys)),
         partial(kernels.choose_highest_draws, seed=seed),
     )
 

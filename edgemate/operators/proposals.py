@@ -41,7 +41,7 @@ def mutual_pairs(proposals: DataFrame, keys: Sequence[str] = (), *carried: str)
     )
 
 
-def locally_best(edges: DataFrame, rank: str, highest: bool, keys: Sequence[str]) -> DataFrame:
+def locally_best(edges: DataFrame, rank: str, keys: Sequence[str], *, highest: bool) -> DataFrame:
     """The edges of a simple graph that are best at both ends by the SQL expression ``rank``."""
     ranked = edges.selectExpr(*keys, "src", "dst", f"{rank} AS rank")
     return mutual_pairs(best_offer(edge_ends(ranked, *keys, "rank"), "rank", highest, keys), keys)

@@ -13,7 +13,7 @@ from edgemate.functions import kernels
 from edgemate.operators.graph import drop_matched
 from edgemate.plans.blocks import fits_one_task, keyed_schema, map_blocks
 from edgemate.plans.joins import union_all
-from edgemate.plans.scratch import Sized, store
+from edgemate.plans.scratch import Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,9 @@ class Matching:
 
 @dataclass(frozen=True)
 class Rule:
-    """How a round picks its pairs: as a Spark plan, and as an array routine for the last edges."""
+    """How a round picks its pairs: as Spark jobs, and as an array routine for the last edges."""
 
-    on_cluster: Callable[[Sized, int], DataFrame]
+    on_cluster: Callable[[Sized, int], Stored]
     in_task: kernels.Chooser
 
 
@@ -67,7 +67,7 @@ def match_in_rounds(
             last = _finish_in_task(live, keys, rule, round_no, max_rounds, spare_edges)
             pairs = union_all([*found, last.pairs.select(*columns)])
             return Matching(pairs, size + last.size, last.rounds, last.remaining)
-        winners = store(rule.on_cluster(live, round_no + 1))
+        winners = rule.on_cluster(live, round_no + 1)
         if not winners.rows:
             break
         round_no, size = round_no + 1, size + winners.rows

@@ -7,6 +7,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Keeping this metric would cost an extra lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 RECOMMENDED = STATE_ON_DISK | {

@@ -32,9 +32,8 @@ def _stream_session(spark: SparkSession, rows: int) -> SparkSession:
     Spark never coalesces these, and each one commits its own files in every batch.
     """
     session = spark.newSession()
-    for key, value in (STATE_ON_DISK | spark.conf.getAll).items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    for key, value in (STATE_ON_DISK | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     needed = max(spark.sparkContext.defaultParallelism, rows // settings.task_rows(spark))
     session.conf.set(settings.SHUFFLE_PARTITIONS, min(needed, settings.shuffle_partitions(spark)))
     return session

@@ -105,6 +105,14 @@ def test_residual_degrees_give_the_same_pairs_on_the_cluster_and_in_a_task(frame
     assert rounds_of(peeling.residual_degree_matching(graph).pairs) == finished_in_a_task
 
 
+def test_a_slow_cascade_is_followed_beside_a_large_core(frame, configure):
+    configure(settings.TASK_ROWS, 100)
+    edges = brute.simple([*itertools.combinations(range(30), 2), *brute.path(range(29, 37))])
+    peeled = peeling.leaf_peeling_matching(frame(edges))
+    assert set(ends(peeled.pairs.collect())) == brute.peel(edges)
+    assert (peeled.rounds, peeled.remaining.rows) == (4, 29 * 28 // 2)
+
+
 def test_long_chains_are_peeled_in_few_rounds(frame, configure, monkeypatch):
     monkeypatch.setattr(peeling, "_CHAINS_EVERY", 2)
     configure(settings.TASK_ROWS, 100)
