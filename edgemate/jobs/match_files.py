@@ -5,6 +5,7 @@ per algorithm over all the graphs that need it, and one write.
 """
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -57,7 +58,7 @@ class MatchReport:
     """What became of one request.
 
     ``seconds``, and for greedy ``rounds``, describe the run that it shared with the other requests
-    for the same algorithm.
+    for the same algorithm. The time includes reading but not saving.
     """
 
     input_path: str
@@ -100,6 +101,7 @@ def match_files(
     spark: SparkSession, requests: Sequence[MatchRequest], options: MatchOptions = STANDARD
 ) -> MatchBatch:
     """Serve requests as if in order. One that fails writes nothing and stops no other."""
+    started = time.perf_counter()
     scan = scan_files(spark, (r.input_path for r in requests), LineFormat(options.id_bits))
     reports = _admit(spark, requests, scan, options)
     admitted = [report for report in reports if report.status == WRITTEN]
@@ -108,7 +110,8 @@ def match_files(
     def run(algorithm: str) -> None:
         rows = scan.edges_of(r.input_path for r in admitted if r.algorithm == algorithm)
         graphs[algorithm] = Graph.from_rows(rows, BY_INPUT)
-        runs[algorithm] = run_algorithm(graphs[algorithm], algorithm, options.seed)
+        finished = run_algorithm(graphs[algorithm], algorithm, options.seed)
+        runs[algorithm] = replace(finished, seconds=time.perf_counter() - started)
 
     def key(report: MatchReport) -> tuple[int, str]:
         return scan.inputs[report.input_path].input_no, report.algorithm
