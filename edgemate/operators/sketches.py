@@ -52,6 +52,7 @@ def approx_hub_vertices(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """
     ends = complete_rows(edges).selectExpr("explode(array(src, dst)) AS id")
     candidates = ends.freqItems(["id"], share / 2).first()[0]
+    # All other vertices count under a null id, so the window sees one row per candidate and that.
     watched = f"if(id IN ({', '.join(map(str, candidates)) or 'NULL'}), id, NULL) AS id"
     return (
         ends.groupBy(F.expr(watched))
