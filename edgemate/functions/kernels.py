@@ -160,7 +160,7 @@ def finish_rounds(
     return pa.concat_tables([*pairs, labelled(block, None)]).combine_chunks()
 
 
-def _smallest_reachable(u: np.ndarray, v: np.ndarray, size: int) -> np.ndarray:
+def smallest_reachable(u: np.ndarray, v: np.ndarray, size: int) -> np.ndarray:
     """The smallest code in each vertex's component, by hooking and pointer jumping."""
     root = np.arange(size)
     while len(u):
@@ -185,7 +185,7 @@ def contract_block(block: pa.Table, keys: Sequence[str]) -> pa.Table:
     by_rank = np.argsort(rank)
     place = np.argsort(by_rank)
     near, far = 2 * place[u], 2 * place[v] + block["flip"].to_numpy()
-    reached = _smallest_reachable(
+    reached = smallest_reachable(
         np.concatenate([near, near ^ 1]), np.concatenate([far, far ^ 1]), 2 * len(rank)
     )
     own, other = reached[2 * place], reached[2 * place + 1]

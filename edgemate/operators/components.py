@@ -8,7 +8,7 @@ most one row per block.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,19 +60,28 @@ class Components:
         )
 
 
-def find_components(edges: Sized, keys: Sequence[str] = ()) -> Components:
-    """The components of distinct pairs. A self-loop only declares its vertex."""
+def component_roots(edges: Sized, keys: Sequence[str] = ()) -> Stored:
+    """Each vertex ``id`` with the ``root`` that stands for its component.
+
+    ``flip`` says that the two lie on opposite sides, and ``odd`` that the vertex saw an odd cycle.
+    """
     *lower, members = _contract(edges, keys)
     for level in reversed(lower):
-        members = store(
-            join_vertices(level.df, members, keys, "left", ends=["root"]).selectExpr(
+        with level, members:
+            raised = join_vertices(level.df, members, keys, "left", ends=["root"]).selectExpr(
                 *keys,
                 "id",
                 "coalesce(root_root, root) AS root",
                 "flip <> (root_flip IS TRUE) AS flip",
                 "odd OR root_odd IS TRUE AS odd",
             )
-        )
+            members = store(raised)
+    return members
+
+
+def find_components(edges: Sized, keys: Sequence[str] = ()) -> Components:
+    """The components of distinct pairs. A self-loop only declares its vertex."""
+    members = component_roots(edges, keys)
     summary = members.df.groupBy(*keys, "root").agg(
         F.expr("min(id) AS component"),
         F.expr("min_by(flip, id) AS component_flip"),
@@ -80,10 +89,10 @@ def find_components(edges: Sized, keys: Sequence[str] = ()) -> Components:
         F.expr("count_if(flip) AS flipped"),
         F.expr("NOT bool_or(odd) AS bipartite"),
     )
-    return Components(Sized(members.df.drop("odd"), members.rows), store(summary), tuple(keys))
+    return Components(replace(members, df=members.df.drop("odd")), store(summary), tuple(keys))
 
 
-def _contract(edges: Sized, keys: Sequence[str]) -> list[Sized]:
+def _contract(edges: Sized, keys: Sequence[str]) -> list[Stored]:
     """For each level, the root that each of its vertices was merged into."""
     links = Sized(edges.df.selectExpr(*keys, "src", "dst", "src <> dst AS flip"), edges.rows)
     block_rows = first_block_rows(links)
@@ -95,7 +104,7 @@ def _contract(edges: Sized, keys: Sequence[str]) -> list[Sized]:
         stars = _merge_stars(links.df, keys, len(levels), block_rows)
         links.release()
         parents = stars.df.where("is_parent").select(*keys, "id", "root", "flip", "odd")
-        levels.append(Sized(parents, stars.metrics["vertices"]))
+        levels.append(replace(stars, df=parents, rows=stars.metrics["vertices"]))
         # A root that has seen an odd cycle passes this on as a link to its own other side.
         ties = "stack(2, parent, root, flip <> parent_flip, root, root, odd) AS (src, dst, flip)"
         others = stars.df.where("NOT is_parent").selectExpr(*keys, ties)

@@ -99,7 +99,11 @@ def _hot_keys(
         F.struct(*(F.col(column).alias(name) for column, name in zip(columns, on, strict=True)))
         for columns in join_columns
     ]
-    sample = store(rows.sample(_SAMPLE_FRACTION, seed=0).select(F.inline(F.array(*probes))))
-    share = max(_LEAST_HOT_SAMPLES, sample.rows // (2 * tasks))
-    counts = sample.df.groupBy(*on).count().where(f"count > {share}")
-    return counts.selectExpr(*on, f"int(ceil(2 * count / {share})) AS _ways")
+    sampled = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.inline(F.array(*probes)))
+    with store(sampled) as sample:
+        share = max(_LEAST_HOT_SAMPLES, sample.rows // (2 * tasks))
+        counts = sample.df.groupBy(*on).count().where(f"count > {share}")
+        hot = counts.selectExpr(*on, f"int(ceil(2 * count / {share})) AS _ways")
+        if sample.rows <= share:
+            return hot.limit(0)
+        return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)

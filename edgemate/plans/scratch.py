@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from pathlib import Path
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ class Sized:
     def release(self) -> None:
         """Free any scratch space that the frame holds. It may not be used afterwards."""
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
 
 @dataclass(frozen=True)
 class Stored(Sized):
@@ -57,10 +64,10 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.sparkContext._jsc.isLocal():
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edgemate-"))
-    return spark.sparkContext.getCheckpointDir()
+    # In local mode all tasks run in this one process, so any folder is a shared one.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
