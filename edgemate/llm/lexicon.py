@@ -30,9 +30,9 @@ for _mark, _spellings in _MARK_SPELLINGS.items():
 
 _MAX_CANDIDATES = 4000
 # Every term is taken to occur in so many more clean documents, which silences rare accidents.
-_CLEAN_PRIOR = 1.0
+_CLEAN_PRIOR = 5.0
 _FIT_STEPS = 200
-_LEAST_STRENGTH = 0.1
+_LEAST_CHANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -65,14 +65,17 @@ class Tokens:
             yield pc.binary_join_element_wise(stems, star, "")
         yield self.spellings
 
-    def term_sets(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """A list of terms, and each pair of a text and a place in that list that occurs."""
+    def term_uses(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """A list of terms, and a text and a place in that list for each use of one.
+
+        A text uses a stem once for each different word that has it, however often these repeat.
+        """
         coded = pa.concat_arrays(self.terms()).dictionary_encode()
-        table = coded.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+        table = coded.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1).T
         used = arrays.distinct(arrays.owners_of(self.offsets) << 32 | self.places)
-        terms = table[:, used & 0xFFFFFFFF]
-        pairs = arrays.distinct(((used >> 32 << 32) + terms)[terms >= 0])
-        return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+        owners, spellings = np.divmod(used, 1 << 32)
+        terms = table[spellings]
+        return coded.dictionary, np.repeat(owners, (terms >= 0).sum(axis=1)), terms[terms >= 0]
 
 
 def _respell_wide_punctuation(data: np.ndarray) -> None:
@@ -120,28 +123,40 @@ class Lexicon:
 def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Terms and their strengths from a bounded sample of ``label`` and ``text``.
 
-    The model is a noisy OR: each term of a text makes it toxic with the chance that is its
-    strength. A term that merely accompanies real abuse explains nothing, and so fades out.
+    Terms are chosen by a noisy OR, in which each use of a term makes a text toxic with some chance.
+    A term that merely accompanies real abuse explains nothing, so its chance fades to zero. The
+    strength of the others follows from the share of their uses that lie in toxic texts.
     """
     rows = sample.select("label", "text")
     counts = rows.mapInArrow(_count_terms, "term STRING, toxic BIGINT, total BIGINT")
-    counts = counts.groupBy("term").agg(F.expr("sum(toxic) toxic"), F.expr("sum(total) total"))
-    promise = F.expr(f"toxic * pow(toxic / (total + {_CLEAN_PRIOR}), 4)")
-    candidates = counts.where("toxic > 1 AND 2 * toxic > total").orderBy(promise.desc(), "term")
-    candidates = candidates.limit(_MAX_CANDIDATES).toArrow()
+    candidates = (
+        counts.groupBy("term")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(total) AS total"))
+        .where("toxic > 1 AND 2 * toxic > total")
+        .withColumn("strength", F.expr("pow(toxic / (total + 1), 2)"))
+        .orderBy(F.expr("toxic * strength * strength").desc(), "term")
+    )
+    candidates = _without_idle_stems(candidates.limit(_MAX_CANDIDATES).toArrow())
     if not candidates:
         return {}
-    terms = candidates["term"].combine_chunks()
-    find = partial(_find_terms, wanted=terms)
+    find = partial(_find_terms, wanted=candidates["term"].combine_chunks())
     found = rows.where("label").mapInArrow(find, "terms ARRAY<SMALLINT>").toArrow()
-    strengths = _fit_noisy_or(found["terms"].combine_chunks(), candidates["total"].to_numpy())
-    learned = zip(terms.to_pylist(), strengths.round(6).tolist(), strict=True)
-    return {term: strength for term, strength in learned if strength >= _LEAST_STRENGTH}
+    chances = _fit_noisy_or(found["terms"].combine_chunks(), candidates["total"].to_numpy())
+    chosen = candidates.filter(chances >= _LEAST_CHANCE)
+    return {row["term"]: row["strength"] for row in chosen.to_pylist()}
+
+
+def _without_idle_stems(candidates: pa.Table) -> pa.Table:
+    """Drop each stem that finds no more abuse than a longer term, as "path*" beside "pathetic"."""
+    toxic = {row["term"]: row["toxic"] for row in candidates.to_pylist()}
+    stems = ((term.rstrip("*")[:size] + "*", term) for term in toxic for size in STEM_LENGTHS)
+    idle = {stem for stem, term in stems if stem != term and toxic.get(stem) == toxic[term]}
+    return candidates.filter(np.array([term not in idle for term in toxic], bool))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in arrays.slices(batches, 2 * arrays.SLICE_BYTES):
-        terms, owners, places = Tokens.split(texts).term_sets()
+        terms, owners, places = Tokens.split(texts).term_uses()
         toxic = rows["label"].to_numpy(zero_copy_only=False)[owners]
         counts = (np.bincount(own, minlength=len(terms)) for own in (places[toxic], places))
         yield pa.record_batch([terms, *counts], ["term", "toxic", "total"])
@@ -149,7 +164,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _find_terms(batches: Iterator[pa.RecordBatch], wanted: pa.Array) -> Iterator[pa.RecordBatch]:
     for _, texts in arrays.slices(batches):
-        terms, owners, places = Tokens.split(texts).term_sets()
+        terms, owners, places = Tokens.split(texts).term_uses()
         numbers = pc.index_in(terms, wanted).fill_null(-1).to_numpy()[places]
         offsets = np.searchsorted(owners[numbers >= 0], np.arange(len(texts) + 1))
         found = arrays.list_array(numbers[numbers >= 0].astype(np.int16), offsets)
@@ -160,9 +175,9 @@ def _fit_noisy_or(toxic_texts: pa.Array, totals: np.ndarray) -> np.ndarray:
     """Expectation maximisation: the terms of each toxic text share the blame for it."""
     terms = toxic_texts.flatten().to_numpy()
     owners = arrays.owners_of(arrays.list_offsets(toxic_texts))
-    strengths = np.full(len(totals), 0.5)
+    chances = np.full(len(totals), 0.5)
     for _ in range(_FIT_STEPS):
-        chance = -np.expm1(np.bincount(owners, np.log1p(-strengths)[terms]))
-        blame = np.bincount(terms, strengths[terms] / chance[owners], len(totals))
-        strengths = blame / (totals + _CLEAN_PRIOR)
-    return strengths
+        explained = -np.expm1(np.bincount(owners, np.log1p(-chances)[terms]))
+        blame = np.bincount(terms, chances[terms] / explained[owners], len(totals))
+        chances = blame / (totals + _CLEAN_PRIOR)
+    return chances
