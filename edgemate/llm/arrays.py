@@ -216,3 +216,34 @@ class Words:
         """The first word and the text of every run of ``width`` words that lies in one text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+
+class WordList:
+    """A growing list of byte strings, in which many can be looked up at once by their hashes."""
+
+    def __init__(self):
+        self.words = pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def extend(self, words: pa.Array) -> None:
+        hashes, order = self._sorted_hashes(words)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words])
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or -1. Bytes are compared, so a hash collision only hides one."""
+        places = np.full(len(words), -1)
+        if not self.words:
+            return places
+        hashes, order = self._sorted_hashes(words)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.words.take(places), words), places, -1)
+
+    @staticmethod
+    def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, edges = buffers(words)
+        hashes = Words(data, edges[:-1], edges[1:], np.array([0, len(words)])).hashes()
+        order = np.argsort(hashes)
+        return hashes[order], order

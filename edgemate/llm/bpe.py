@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from edgemate.llm import arrays
 from edgemate.llm.frames import KEY, Corpus, per_document, short_lived_shuffles
-from edgemate.llm.tokenizing import cut_at_words, keep_whole
+from edgemate.llm.tokenizing import cut_at_words
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.scratch import store
 
@@ -126,7 +126,8 @@ class BytePairCodec:
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A list of words, the place in it of each word of the texts, and each text's offsets."""
-    pieces, offsets = (cut_at_words if pattern == SPLIT_PATTERN else keep_whole)(texts)
+    uncut = (texts, np.arange(len(texts) + 1))
+    pieces, offsets = cut_at_words(texts) if pattern == SPLIT_PATTERN else uncut
     coded = pieces.dictionary_encode()
     distinct, used = coded.dictionary, coded.indices.to_numpy()
     whole = pc.match_substring_regex(distinct, _ONE_WORD).to_numpy(zero_copy_only=False)

@@ -84,7 +84,7 @@ def token_pieces(
 def _cut(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(tokenizer.value)
+    encoder = Encoder.of(tokenizer)
     for rows, texts in arrays.slices(batches, 2 * arrays.SLICE_BYTES):
         ids, offsets = encoder.encode(texts, end_id)
         counts = -(-np.diff(offsets) // capacity)

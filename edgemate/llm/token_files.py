@@ -104,7 +104,7 @@ def _write_range(
     file_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
     system, path = _locate(folder)
-    encoder = Encoder(tokenizer.value)
+    encoder = Encoder.of(tokenizer)
     id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
     documents = _encoded(batches, encoder, end_id)
     for number, first in enumerate(documents):

@@ -1,15 +1,16 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per task."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
 
 import json
 import os
-from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from edgemate.llm import arrays
 
@@ -33,8 +34,10 @@ _LATIN_LEAD_BYTE = 0xC3
 _IS_LETTER = arrays.byte_set(bytes([*range(65, 91), *range(97, 123)]))
 _IS_STOP = arrays.byte_set(".,")
 
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
+# ``cut_at_words`` would cut this string, so no piece holds it and it can stand between pieces.
+_SEPARATOR = "q.Q"
+_JOINED_PIECES = 256
+_CACHE_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +47,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a tokenizer file, so that only the submitting machine needs to have it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
 
 def cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -64,11 +67,6 @@ def cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.binary_array(data, edges).view(pa.string()), np.searchsorted(edges, offsets)
 
 
-def keep_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The counterpart of ``cut_at_words`` for tokenizers that may look across words."""
-    return texts, np.arange(len(texts) + 1)
-
-
 def _steps(component, sequence_field: str) -> list[dict]:
     settings = json.loads(component.__getstate__()) if component is not None else {}
     return settings.get(sequence_field, [settings] if settings else [])
@@ -90,41 +88,65 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    The spelling of a special token in a text is ordinary text. The cache of words is bounded.
+    The spelling of a special token in a text is ordinary text. The cache of words is bounded; once
+    full it keeps those that it met first, which include all the frequent ones.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut = cut_at_words if _works_word_by_word(self._tokenizer) else keep_whole
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._separator_id = None
+        if _works_word_by_word(self._tokenizer):
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
+        self._pieces, self._piece_ids = arrays.WordList(), pa.array([], pa.binary())
+
+    @classmethod
+    def of(cls, shared: Broadcast) -> "Encoder":
+        """The encoder for ``share_tokenizer``, kept with this worker's copy of the broadcast."""
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = cls(shared.value["definition"])
+        return shared.value["encoder"]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and each text's offsets into them."""
-        pieces, piece_offsets = self._cut(texts)
-        coded = pieces.dictionary_encode()
-        known = pa.array(self._ids_of(arrays.objects(coded.dictionary)), pa.large_binary())
-        data, byte_offsets = arrays.buffers(known.take(coded.indices))
+        if self._separator_id is None:
+            encoded = pa.array((self._ids(text).tobytes() for text in texts.tolist()), pa.binary())
+            piece_offsets = np.arange(len(texts) + 1)
+        else:
+            pieces, piece_offsets = cut_at_words(texts)
+            encoded = self._look_up(pieces)
+        data, byte_offsets = arrays.buffers(encoded)
         offsets = byte_offsets[piece_offsets] // 4
-        ids = np.insert(data.view(np.uint32), offsets[1:], end_id)
-        return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
-
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encode = self._tokenizer.encode
-        for place in missing:
-            piece = pieces[place]
-            ids = array("I", encode(piece, add_special_tokens=False).ids).tobytes()
-            found[place] = self._cache[piece] = ids
-            self._cache_bytes += _CACHE_ENTRY_BYTES + len(piece) + len(ids)
-        return found
+        return np.insert(data.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids."""
+        coded = pieces.view(pa.binary()).dictionary_encode()
+        places = self._pieces.find(coded.dictionary)
+        new = coded.dictionary.filter(places < 0)
+        new_ids = self._encode_pieces(new.view(pa.string()))
+        old_then_new = pa.concat_arrays([self._piece_ids.take(places[places >= 0]), new_ids])
+        if self._pieces.words.nbytes + self._piece_ids.nbytes < _CACHE_BYTES:
+            self._pieces.extend(new)
+            self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
+        rows = np.empty_like(places)
+        rows[np.argsort(places < 0, kind="stable")] = np.arange(len(places))
+        return old_then_new.take(rows[coded.indices.to_numpy()])
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Many pieces go into each call of the library, which costs more than a short word does."""
+        ended = arrays.objects(pc.binary_join_element_wise(pieces, _SEPARATOR, ""))
+        calls = (self._ids("".join(some)) for some in batched(ended, _JOINED_PIECES))
+        ids = np.concatenate([np.empty(0, "<u4"), *calls])
+        ends = np.flatnonzero(ids == self._separator_id)
+        return arrays.binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
