@@ -73,6 +73,8 @@ def slices(
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of rows with about ``limit`` bytes of text: their other columns, and their texts."""
     for batch in batches:
+        # Workers are reused, and Arrow's allocator would keep the peak of any earlier task.
+        pa.default_memory_pool().release_unused()
         others = batch.drop_columns(["text"])
         for start, stop in bounded_runs(row_sizes(batch["text"]), limit):
             yield others[start:stop], batch["text"][start:stop].fill_null("")

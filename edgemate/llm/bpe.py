@@ -34,11 +34,12 @@ from edgemate.plans.scratch import store
 
 # The pre-token pattern that byte-level vocabularies of about 50,000 ranks were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BROADCAST_WORDS = 250_000
 
 # Pieces that this pattern surely matches whole, told apart without a Python call.
 _ONE_WORD = r"^(?: ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,])$"
 _LONGEST_BROADCAST_WORD = 32
-_SLICE_BYTES = 2 * arrays.SLICE_BYTES
+_SLICE_WORDS = 200_000
 _SHUFFLED = 0
 
 
@@ -70,6 +71,7 @@ class BytePairCodec:
     """Encodes and decodes by a table of ranks, as ``tiktoken`` does without special tokens."""
 
     ranks: Broadcast
+    token_bytes: Broadcast
     pattern: str = SPLIT_PATTERN
 
     @classmethod
@@ -79,14 +81,33 @@ class BytePairCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError(f"{path} lacks a rank for some single byte")
-        return cls(spark.sparkContext.broadcast(ranks), pattern)
+        tokens = {rank: token for token, rank in ranks.items()}
+        token_bytes = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+        return cls(*map(spark.sparkContext.broadcast, (ranks, token_bytes)), pattern)
 
-    def encode(self, docs: DataFrame, broadcast_words: int = 250_000) -> DataFrame:
+    def encode(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
         """Each row's ``doc_id`` and its list of ``ids``, which is empty for a null or empty text.
 
         The ids do not depend on ``broadcast_words``. It bounds the broadcast (at 160 bytes a word)
         and with it the share of the corpus that any short word of the shuffled join can have.
         """
+        return self._encode(docs, broadcast_words, decode=False)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that a list of ids stands for. A null list is empty; an unknown id raises."""
+        token_bytes = self.token_bytes
+
+        def run(lists: pa.Array) -> pa.Array:
+            runs = arrays.bounded_runs(np.diff(arrays.list_offsets(lists)), arrays.SLICE_BYTES)
+            return pa.concat_arrays(_join_tokens(lists[a:b], token_bytes) for a, b in runs)
+
+        return F.arrow_udf(run, "binary")(ids)
+
+    def round_trip(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+        """``encode`` plus the ``decoded`` ids, in one Python worker per task instead of two."""
+        return self._encode(docs, broadcast_words, decode=True)
+
+    def _encode(self, docs: DataFrame, broadcast_words: int, decode: bool) -> DataFrame:
         spark, corpus = docs.sparkSession, Corpus.of(docs)
         with short_lived_shuffles(spark), store(self._distinct_words(corpus.texts())) as words:
             short = words.df.where(f"length(word) <= {_LONGEST_BROADCAST_WORD}")
@@ -100,21 +121,9 @@ class BytePairCodec:
         schema = keyed_schema(corpus.rows, [*KEY, "doc_id"], "n_words BIGINT, outline BINARY")
         outlines = corpus.rows.select(*KEY, "doc_id", "text").mapInArrow(outline, schema)
         joined = outlines.join(patches.df, KEY, "left").drop(*KEY)
-        reassemble = partial(_reassemble, frequent=frequent)
-        return joined.mapInArrow(reassemble, "doc_id BIGINT, ids ARRAY<INT>")
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that a list of ids stands for. A null list is empty; an unknown id raises."""
-        ranks = self.ranks
-
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-            for lists in batches:
-                runs = arrays.bounded_runs(np.diff(arrays.list_offsets(lists)), arrays.SLICE_BYTES)
-                yield pa.concat_arrays(_join_tokens(lists[start:end], table) for start, end in runs)
-
-        return F.arrow_udf(run, "binary")(ids)
+        token_bytes, added = (self.token_bytes, ", decoded BINARY") if decode else (None, "")
+        reassemble = partial(_reassemble, frequent=frequent, token_bytes=token_bytes)
+        return joined.mapInArrow(reassemble, f"doc_id BIGINT, ids ARRAY<INT>{added}")
 
     def _distinct_words(self, texts: DataFrame) -> DataFrame:
         """Each ``word`` of the corpus once, with its ``count`` and the bytes of its ``ids``."""
@@ -146,7 +155,7 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndar
 def _count_words(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = []
-        for _, texts in arrays.slices([batch], _SLICE_BYTES):
+        for _, texts in arrays.slices([batch], 2 * arrays.SLICE_BYTES):
             words, places, _ = _split(texts, pattern)
             counts.append(pa.table({"word": words, "n": np.bincount(places, minlength=len(words))}))
         totals = pa.concat_tables(counts).group_by("word", False).aggregate([("n", "sum")])
@@ -160,18 +169,25 @@ def _merge_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterato
         yield arrays.with_columns(batch, ids=pa.array(ids, pa.binary()))
 
 
-def _codes(words: pa.Array, frequent: Broadcast) -> np.ndarray:
-    """Each word's place among the frequent ones, from 1, or else ``_SHUFFLED``."""
-    places = pc.index_in(words, frequent.value["word"].combine_chunks())
-    return places.fill_null(_SHUFFLED - 1).to_numpy() + 1
+def _coded(
+    batches: Iterator[pa.RecordBatch], pattern: str, frequent: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, tuple[pa.Array, np.ndarray, np.ndarray], np.ndarray]]:
+    """Slices as their other columns, their ``_split``, and the code of each word of the texts.
+
+    A code is the word's place among the frequent ones, from 1, or else ``_SHUFFLED``.
+    """
+    known = arrays.WordList()
+    known.extend(frequent.value["word"].combine_chunks())
+    for keys, texts in arrays.slices(batches):
+        words, places, offsets = _split(texts, pattern)
+        yield keys, (words, places, offsets), (known.find(words) + 1).astype("<u4")[places]
 
 
 def _explode_rare_words(
     batches: Iterator[pa.RecordBatch], pattern: str, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    for keys, texts in arrays.slices(batches, _SLICE_BYTES):
-        words, places, offsets = _split(texts, pattern)
-        rare = np.flatnonzero((_codes(words, frequent) == _SHUFFLED)[places])
+    for keys, (words, places, offsets), codes in _coded(batches, pattern, frequent):
+        rare = np.flatnonzero(codes == _SHUFFLED)
         owners = np.searchsorted(offsets, rare, "right") - 1
         positions = (rare - offsets[owners]).astype(np.int32)
         yield arrays.with_columns(
@@ -184,19 +200,20 @@ def _outline(
 ) -> Iterator[pa.RecordBatch]:
     """Each text as the codes of its words, which is a third of its size to shuffle."""
     compress = zstandard.ZstdCompressor(1).compress
-    for keys, texts in arrays.slices(batches, _SLICE_BYTES):
-        words, places, offsets = _split(texts, pattern)
+    for keys, (_, _, offsets), codes in _coded(batches, pattern, frequent):
         # All low bytes come first and all high bytes last, where they make long runs of zeros.
-        planes = _codes(words, frequent).astype("<u4")[places].view(np.uint8).reshape(-1, 4)
+        planes = codes.view(np.uint8).reshape(-1, 4)
         outlines = [compress(own.T.tobytes()) for own in np.split(planes, offsets[1:-1])]
         yield arrays.with_columns(keys, n_words=np.diff(offsets), outline=outlines)
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _reassemble(
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast, token_bytes: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
     known = pa.concat_arrays([pa.array([b""]), frequent.value["ids"].combine_chunks()])
     for batch in batches:
-        for start, stop in arrays.bounded_runs(batch["n_words"].to_numpy(), _SLICE_BYTES // 4):
+        for start, stop in arrays.bounded_runs(batch["n_words"].to_numpy(), _SLICE_WORDS):
             rows = batch[start:stop]
             outlines = map(decompress, arrays.objects(rows["outline"]))
             planes = np.hstack([np.frombuffer(own, np.uint8).reshape(4, -1) for own in outlines])
@@ -207,11 +224,12 @@ def _reassemble(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Itera
             codes[patched] = len(known) + np.arange(len(patches))
             data, edges = arrays.buffers(pa.concat_arrays([known, patches.field("ids")]).take(codes))
             ids = arrays.list_array(data.view(np.int32), edges[offsets] // 4)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            decoded = {"decoded": _join_tokens(ids, token_bytes)} if token_bytes else {}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids} | decoded)
 
 
-def _join_tokens(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
-    tokens = token_bytes.take(lists.flatten())
+def _join_tokens(lists: pa.Array, token_bytes: Broadcast) -> pa.Array:
+    tokens = token_bytes.value.take(lists.flatten())
     if tokens.null_count:
         raise ValueError("an id is null or has no token")
     data, edges = arrays.buffers(tokens)

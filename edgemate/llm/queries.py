@@ -109,11 +109,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report digests of the ids and of the decoded bytes."""
     codec = BytePairCodec.load(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return codec.encode(read_documents(spark, data_dir)).select(
+    return codec.round_trip(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -42,19 +43,19 @@ def test_splitting_and_merging_equal_the_library(codec, encoding, text):
 
 def check_round_trip(codec, encoded):
     encode = library(codec).encode_ordinary
-    rows = encoded.select("doc_id", "ids", codec.decode("ids")).collect()
+    rows = encoded.collect()
     expected = [(doc_id, *encode(text or ""), (text or "").encode()) for doc_id, text in ROWS]
     assert Counter((doc_id, *ids, bytes(data)) for doc_id, ids, data in rows) == Counter(expected)
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 50, 250_000])
 def test_the_round_trip_is_the_same_whatever_is_broadcast(codec, documents, broadcast_words):
-    check_round_trip(codec, codec.encode(documents(ROWS), broadcast_words))
+    check_round_trip(codec, codec.round_trip(documents(ROWS), broadcast_words))
 
 
 def test_a_pattern_whose_matches_span_spaces(codec, documents):
-    by_line = bpe.BytePairCodec(codec.ranks, r"([^\n]+)|\n")
-    check_round_trip(by_line, by_line.encode(documents(ROWS)))
+    by_line = replace(codec, pattern=r"([^\n]+)|\n")
+    check_round_trip(by_line, by_line.encode(documents(ROWS)).select("*", by_line.decode("ids")))
 
 
 def test_null_lists_decode_to_nothing_and_unknown_ids_raise(codec, frame):
