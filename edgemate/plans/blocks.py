@@ -30,12 +30,6 @@ def _with_sort_keys(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, lis
     return df.selectExpr("*", *(f"{e} AS {name}" for name, e in names.items())), list(names)
 
 
-def sort_partitions(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort each partition by the SQL expressions ``order``."""
-    keyed, names = _with_sort_keys(df, order)
-    return keyed.sortWithinPartitions(*names).drop(*names)
-
-
 def sort_globally(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition and sort by the SQL expressions ``order``.
 

@@ -1,8 +1,9 @@
 """Submitting independent Spark actions side by side, so that one's stragglers idle no cores."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,3 +16,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         inherit = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """``action`` of every item, a few at a time, as suits slow calls to a file system."""
+    return side_by_side(spark, *(partial(action, item) for item in items))

@@ -4,14 +4,16 @@ A table that is proven small is broadcast. A larger one is shuffled, and the key
 overload a task (hubs, giant components, a dominant graph) are salted over several tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate import settings
-from edgemate.plans.scratch import Sized, store
+from edgemate.plans.scratch import Sized, Stored, store
 
 _SAMPLE_FRACTION = 0.01
 # A key must be sampled at least this often before it counts as hot.
@@ -29,6 +31,12 @@ def broadcast_if_small(table: Sized) -> DataFrame:
     return F.broadcast(table.df) if small else table.df
 
 
+def lookup_table(df: DataFrame, most_rows: int) -> Sized:
+    """Prepare a frame for lookups. It is stored and counted unless ``most_rows`` is small anyway."""
+    small = most_rows <= settings.broadcast_rows(df.sparkSession)
+    return Sized(df, most_rows) if small else store(df)
+
+
 def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` on the columns ``on``; ``how`` is inner, left, semi or anti."""
     return _join(rows, table, list(on), [{}], how)
@@ -63,7 +71,11 @@ def _join(
             joined = joined.join(F.broadcast(_renamed(table.df, naming)), columns, how)
     else:
         tasks = settings.shuffle_partitions(rows.sparkSession)
-        hot = F.broadcast(_hot_keys(rows, on, join_columns, tasks))
+        probes = [
+            F.struct(*(F.col(column).alias(name) for column, name in zip(columns, on, strict=True)))
+            for columns in join_columns
+        ]
+        hot = F.broadcast(_hot_keys(sample_for_skew(rows).select(F.inline(F.array(*probes))), on))
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
         replicas = table.df.join(hot, on, "left").withColumn("_salt", salts).drop("_ways")
         if table.rows <= limit * tasks:
@@ -87,23 +99,56 @@ def _renamed(df: DataFrame, naming: dict[str, str]) -> DataFrame:
     return df.toDF(*(naming.get(column, column) for column in df.columns))
 
 
-def _hot_keys(
-    rows: DataFrame, on: list[str], join_columns: list[list[str]], tasks: int
-) -> DataFrame:
+def with_totals(
+    rows: DataFrame,
+    on: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
+    keep: str = "true",
+    sampled: DataFrame | None = None,
+) -> Stored:
+    """Give each row aggregates over its group, in one shuffle where a join would take two.
+
+    ``totals`` maps each new column to ``min``, ``max`` or ``sum`` and a SQL expression, and rows
+    that then fail ``keep`` are dropped. A hot group is split, and its partial results are merged.
+    Pass some rows as ``sampled`` if they are cheaper to get than by sampling all.
+    """
+    on = list(on)
+    hot = _hot_keys(sample_for_skew(rows) if sampled is None else sampled, on)
+    marked = rows.withColumn("_split", F.spark_partition_id()).join(F.broadcast(hot), on, "left")
+    salted = marked.selectExpr(*rows.columns, "_split % _ways AS _salt")
+    group = f"OVER (PARTITION BY {', '.join(on)}, _salt)"
+    partial = (f"{how}({what}) {group} AS {name}" for name, (how, what) in totals.items())
+    totalled = salted.selectExpr("*", *partial).where(f"_salt IS NOT NULL OR ({keep})")
+    stored = store(totalled, hot="count(_salt)")
+    result = stored.df
+    if stored.metrics["hot"]:
+        parts = result.where("_salt IS NOT NULL").select(*on, "_salt", *totals).distinct()
+        merges = (F.expr(f"{how}({name}) AS _{name}") for name, (how, _) in totals.items())
+        merged = F.broadcast(parts.groupBy(*on).agg(*merges))
+        whole = {name: F.coalesce(f"_{name}", name) for name in totals}
+        result = result.join(merged, on, "left").withColumns(whole).where(keep)
+    return replace(stored, df=result.select(*rows.columns, *totals))
+
+
+def sample_for_skew(rows: DataFrame) -> DataFrame:
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _hot_keys(sampled: DataFrame, on: list[str]) -> DataFrame:
     """Keys with more than half a task's share of the rows, and how many ways to split each.
 
     By that definition there are at most twice as many as there are shuffle partitions. The sample
-    only balances the load: a hot key that it misses is still joined in full.
+    only balances the load: a hot key that it misses is still handled in full.
     """
-    probes = [
-        F.struct(*(F.col(column).alias(name) for column, name in zip(columns, on, strict=True)))
-        for columns in join_columns
-    ]
-    sampled = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.inline(F.array(*probes)))
-    with store(sampled) as sample:
-        share = max(_LEAST_HOT_SAMPLES, sample.rows // (2 * tasks))
-        counts = sample.df.groupBy(*on).count().where(f"count > {share}")
-        hot = counts.selectExpr(*on, f"int(ceil(2 * count / {share})) AS _ways")
-        if sample.rows <= share:
-            return hot.limit(0)
-        return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+    tasks = settings.shuffle_partitions(sampled.sparkSession)
+    counts = sampled.groupingSets([on, []], *on).agg(
+        F.expr("count(*) AS _count"), F.expr("grouping_id() AS _is_total")
+    )
+    # The total of the sample comes first, followed by the most frequent keys.
+    top = counts.orderBy(F.desc("_is_total"), F.desc("_count")).limit(2 * tasks + 1).toArrow()
+    found = top["_count"].to_numpy()
+    share = max(_LEAST_HOT_SAMPLES, found[:1].sum() // (2 * tasks))
+    ways = np.ceil(2 * found / share).astype(np.int32)
+    hot = top.select(on).append_column("_ways", [ways]).filter(found > share)[1:]
+    frame = sampled.sparkSession.createDataFrame(hot)
+    return frame if hot else frame.limit(0)

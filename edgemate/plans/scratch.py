@@ -7,7 +7,7 @@ are counted during the write, and the counts decide later broadcasts.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -32,15 +32,11 @@ _roots_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-@dataclass(frozen=True)
-class Sized:
-    """A frame together with a proven upper bound on its number of rows."""
-
-    df: DataFrame
-    rows: int
+class Releasable:
+    """Something that may hold scratch space, which a ``with`` block frees at its end."""
 
     def release(self) -> None:
-        """Free any scratch space that the frame holds. It may not be used afterwards."""
+        """Free the scratch space. Frames that read from it may not be used afterwards."""
 
     def __enter__(self) -> Self:
         return self
@@ -49,6 +45,14 @@ class Sized:
         self.release()
 
 
+@dataclass(frozen=True)
+class Sized(Releasable):
+    """A frame together with a proven upper bound on its number of rows."""
+
+    df: DataFrame
+    rows: int
+
+
 @dataclass(frozen=True)
 class Stored(Sized):
     """A frame written to scratch space; ``rows`` is exact."""
@@ -96,13 +100,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_counted(
-    df: DataFrame, path: str, options: dict[str, str] | None = None, **metrics: str
+    df: DataFrame,
+    path: str,
+    options: dict[str, str] | None = None,
+    partition_by: Sequence[str] = (),
+    **metrics: str,
 ) -> dict[str, Any]:
     """Write a new Parquet folder; return ``rows`` and the given SQL aggregates over its rows."""
     observation = Observation()
     aggregates = {"rows": "count(*)"} | metrics
     observed = df.observe(observation, *(F.expr(f"{e} AS `{n}`") for n, e in aggregates.items()))
-    observed.write.options(**(options or {})).parquet(path)
+    observed.write.options(**(options or {})).parquet(path, partitionBy=partition_by or None)
     return observation.get
 
 

@@ -22,3 +22,11 @@ RECOMMENDED = STATE_ON_DISK | {
 def build_session(name: str = "edgemate", config: dict[str, str] | None = None) -> SparkSession:
     """Start a session; the master and shared folder come from ``spark-submit`` or ``config``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED | (config or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, changes: dict[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's as they are."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | changes).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

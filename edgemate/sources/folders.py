@@ -39,6 +39,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new name; the source stays and an existing target is an error."""
+    places = (*_locate(spark, source), *_locate(spark, target))
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+
+
 def make(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

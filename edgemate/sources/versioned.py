@@ -1,12 +1,15 @@
 """Parquet tables that take numbered batches exactly once.
 
 Each batch is a new subfolder, which counts once Spark has marked it finished. Nothing is renamed,
-overwritten or removed. So a job may stop at any point, readers always see whole batches, and a
-batch costs its own size rather than the table's.
+overwritten or removed. So a job may stop at any point, and readers always see whole batches. A
+large batch is split into buckets by a hash of the key, and a lookup opens only the buckets of its
+own keys. A batch thus writes its own size and reads at most one bucket per key and subfolder.
 """
 
+import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,26 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgemate.plans.joins import broadcast_if_small
-from edgemate.plans.scratch import Sized
+from edgemate import settings
+from edgemate.plans.joins import broadcast_if_small, lookup
+from edgemate.plans.scratch import Sized, scratch_folder, write_counted
 from edgemate.sources import folders
 
 # Every 16 batches are merged into one folder, every 16 of those again, and so on, which keeps
 # both the folders per read and the rewrites per row logarithmic in the number of batches.
 _MERGE_EVERY = 16
-_FINISHED = re.compile(rf"(.*/(\d+)-(\d+)-\w+)/{folders.SUCCESS_MARKER}")
+_FINISHED = re.compile(rf"(.*/(\d+)-(\d+)-(?:(\d+)x)?\w+)/{folders.SUCCESS_MARKER}")
+# Keys are hashed to so many slots, and a bucket holds the slots of one remainder.
+_SLOTS = 1 << 20
 
 
 class _Part(NamedTuple):
     first: int
     last: int
+    buckets: int
     folder: str
 
 
 class Table:
     """A table with one row per ``key``, in which later versions replace the rows of earlier ones.
 
-    ``append_only`` promises that no key is written twice, which saves reads from reconciling.
+    ``append_only`` promises that no row replaces another, which saves reads from reconciling.
+    Lookups go by the columns ``lookup_by``, which are all of the key or a part of it.
     """
 
     def __init__(
@@ -43,18 +51,20 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         append_only: bool = False,
+        lookup_by: Sequence[str] = (),
     ):
         self.spark, self.path, self.key = spark, path, list(key)
         self._schema = StructType.fromDDL(f"{schema}, _version BIGINT")
         self._columns = self._schema.names[:-1]
         self._values = [column for column in self._columns if column not in key]
         self._append_only = append_only or not key
+        self._lookup_by = list(lookup_by or key)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest finished folders that hold all versions below ``before``, oldest first."""
         markers = folders.glob(self.spark, f"{self.path}/*/{folders.SUCCESS_MARKER}")
         matches = filter(None, map(_FINISHED.fullmatch, markers))
-        finished = [_Part(int(match[2]), int(match[3]), match[1]) for match in matches]
+        finished = [_Part(int(m[2]), int(m[3]), int(m[4] or 1), m[1]) for m in matches]
         chosen = []
         for part in sorted(finished, key=lambda part: (-part.last, part.first)):
             if before is None or part.last < before:
@@ -63,7 +73,27 @@ class Table:
         return chosen[::-1]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*(part.folder for part in parts))
+        return self._scan_folders([part.folder for part in parts])
+
+    def _scan_folders(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _typed(self, columns: Sequence[str]) -> list[str]:
+        return [f"CAST({c} AS {self._schema[c].dataType.simpleString()})" for c in columns]
+
+    @property
+    def _slot(self) -> str:
+        return f"pmod(xxhash64({', '.join(self._typed(self._lookup_by))}), {_SLOTS})"
+
+    def _folders_with(self, wanted: DataFrame, parts: Sequence[_Part]) -> list[str]:
+        """The parts without buckets, and those buckets of the others that may hold wanted keys."""
+        paths = [part.folder for part in parts if part.buckets == 1]
+        if bucketed := [part for part in parts if part.buckets > 1]:
+            slots = wanted.selectExpr(self._slot).distinct().toArrow()[0].to_numpy()
+            for part in bucketed:
+                needed = {f"{part.folder}/_bucket={no}" for no in set(slots % part.buckets)}
+                paths += sorted(needed & set(folders.glob(self.spark, f"{part.folder}/_bucket=*")))
+        return paths
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self._append_only:
@@ -71,10 +101,16 @@ class Table:
         latest = (F.expr(f"max_by({c}, _version) AS {c}") for c in [*self._values, "_version"])
         return rows.groupBy(*self.key).agg(*latest)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema)
-        folder = f"{self.path}/{first:010d}-{last:010d}-{uuid4().hex}"
-        rows.selectExpr(*typed).write.options(**folders.MARK_SUCCESS).parquet(folder)
+    def _write(self, rows: DataFrame, first: int, last: int, buckets: int = 1) -> int:
+        buckets = min(buckets, settings.shuffle_partitions(self.spark)) if self.key else 1
+        folder = f"{self.path}/{first:010d}-{last:010d}-{buckets}x{uuid4().hex}"
+        typed, partition_by = rows.selectExpr(*self._typed(self._schema.names)), []
+        if buckets > 1:
+            partition_by = ["_bucket"]
+            # Unlike a repartition, a rebalance lets Spark split the bucket of a hot key.
+            bucketed = typed.withColumn("_bucket", F.expr(f"{self._slot} % {buckets}"))
+            typed = bucketed.hint("rebalance", "_bucket")
+        return write_counted(typed, folder, folders.MARK_SUCCESS, partition_by)["rows"]
 
     def next_version(self) -> int:
         parts = self._parts()
@@ -90,14 +126,11 @@ class Table:
         unchanged = self._scan(parts[:1]).join(self._scan(parts[1:]), self.key, "anti")
         return unchanged.unionByName(changed).select(*self._columns)
 
-    def read_some(self, narrow: Callable[[DataFrame], DataFrame], before: int) -> DataFrame:
-        """Like ``read``, for the keys that ``narrow`` keeps. It must look at key columns only."""
-        return self._newest(narrow(self._scan(self._parts(before)))).select(*self._columns)
-
     def read_keys(self, wanted: Sized, before: int) -> DataFrame:
-        """Like ``read``, for the distinct keys ``wanted``. Few keys cost a scan but no shuffle."""
-        keys = broadcast_if_small(wanted)
-        return self.read_some(lambda rows: rows.join(keys, self.key, "semi"), before)
+        """Like ``read``, for the keys ``wanted``. Few keys open few files and cause no shuffle."""
+        rows = self._scan_folders(self._folders_with(wanted.df, self._parts(before)))
+        keys = Sized(wanted.df.select(*self._lookup_by), wanted.rows)
+        return self._newest(lookup(rows, keys, self._lookup_by, "semi")).select(*self._columns)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -107,31 +140,52 @@ class Table:
     def beside_stored(self, rows: Sized, before: int) -> DataFrame:
         """Add each key's stored values to ``rows`` as ``old_<column>``, null for a new key."""
         old = (f"{column} AS old_{column}" for column in self._values)
-        stored = self.read_keys(rows, before).selectExpr(*self.key, *old)
-        return rows.df.join(stored, self.key, "left")
+        stored = Sized(self.read_keys(rows, before).selectExpr(*self.key, *old), rows.rows)
+        return rows.df.join(broadcast_if_small(stored), self.key, "left")
+
+    def upsert(self, version: int, rows: DataFrame | Sized) -> int:
+        """Write one row per key as ``version`` and count them, unless it has been written before.
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Write one row per key as ``version``; do nothing if that has been written before."""
+        Rows of known size get a bucket per task's worth, and others one per shuffle partition.
+        """
         if version < self.next_version():
-            return
-        self._write(rows.withColumn("_version", F.lit(version)), version, version)
+            return 0
+        buckets = _SLOTS
+        if isinstance(rows, Sized):
+            rows, buckets = rows.df, max(1, math.ceil(rows.rows / settings.task_rows(self.spark)))
+        written = self._write(rows.withColumn("_version", F.lit(version)), version, version, buckets)
         span = 1
         while version and version % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY
         if span > 1:
             recent = [part for part in self._parts() if part.first > version - span]
-            self._write(self._newest(self._scan(recent)), recent[0].first, version)
+            merged = self._newest(self._scan(recent))
+            buckets = math.ceil((self._scan(recent).count() + 1) / settings.task_rows(self.spark))
+            self._write(merged, recent[0].first, version, buckets)
+        return written
 
     def insert_new(self, version: int, rows: Sized) -> None:
         """Write those of ``rows`` whose key the table does not have yet."""
-        self.upsert(version, rows.df.join(self.read_keys(rows, version), self.key, "anti"))
+        new = rows.df.join(self.read_keys(rows, version), self.key, "anti")
+        self.upsert(version, Sized(new, rows.rows))
 
     def add(self, version: int, increments: Sized) -> None:
         """Add one row of increments per key to a table of counters."""
         sums = (f"{column} + coalesce(old_{column}, 0) AS {column}" for column in self._values)
-        self.upsert(version, self.beside_stored(increments, version).selectExpr(*self.key, *sums))
+        totals = self.beside_stored(increments, version).selectExpr(*self.key, *sums)
+        self.upsert(version, Sized(totals, increments.rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self.next_version()
-        self._write(rows.withColumn("_version", F.lit(version)), 0, version)
+        self._write(rows.withColumn("_version", F.lit(version)), 0, version, _SLOTS)
+
+
+@contextmanager
+def scratch_table(
+    spark: SparkSession, schema: StructType, key: Sequence[str], append_only: bool = False
+) -> Iterator[Table]:
+    """A table for the state of a loop that changes few rows per step; the block's end frees it."""
+    with scratch_folder(spark, "table") as path:
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+        yield Table(spark, path, columns, key, append_only)

@@ -1,15 +1,20 @@
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from edgemate import settings
-from edgemate.plans.scratch import scratch_scope
+from edgemate.plans import scratch
 from edgemate.session import build_session
+from edgemate.sources import versioned
 from edgemate.sources.tables import literal_table
 
 pytest.register_assert_rewrite("tests.brute", "tests.outcomes")
 
+# The tests run thousands of tiny jobs, on which the optimising compiler never pays for itself.
+JVM_OPTIONS = "-XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -26,12 +31,20 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
+def handmade_dir(tmp_path_factory):
     from tests import handmade
 
-    if request.param in ("handmade", "empty"):
-        folder = tmp_path_factory.mktemp(request.param)
-        return handmade.write_tables(folder, handmade.TABLES if request.param == "handmade" else {})
+    return handmade.write_tables(tmp_path_factory.mktemp("handmade"), handmade.TABLES)
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, handmade_dir, tmp_path_factory):
+    from tests import handmade
+
+    if request.param == "handmade":
+        return handmade_dir
+    if request.param == "empty":
+        return handmade.write_tables(tmp_path_factory.mktemp("empty"), {})
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
@@ -45,14 +58,14 @@ def session():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     return build_session("edgemate-tests", config)
 
 
 @pytest.fixture
 def spark(session):
-    with scratch_scope(session):
+    with scratch.scratch_scope(session):
         yield session
 
 
@@ -85,3 +98,25 @@ def cluster_sized(configure):
     configure(settings.TASK_ROWS, 25)
     configure(settings.BROADCAST_ROWS, 10)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """A list that gets the number of rows of every step and table version that is written."""
+    counts, write = [], scratch.write_counted
+
+    def counting(*arguments, **metrics):
+        observed = write(*arguments, **metrics)
+        counts.append(observed["rows"])
+        return observed
+
+    for module in (scratch, versioned):
+        monkeypatch.setattr(module, "write_counted", counting)
+    return counts
+
+
+@pytest.fixture
+def step_folders(spark):
+    """Count the folders of scratch space that the test holds."""
+    scope = Path(urlparse(scratch.scratch_folder(spark, "probe").path).path).parent
+    return lambda: len(list(scope.glob("*")))

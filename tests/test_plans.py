@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from edgemate.operators import edges
 from edgemate.operators.sparsify import sparsify_for_matching
 from edgemate.plans.blocks import map_blocks, number_rows
 from edgemate.plans.concurrent import side_by_side
-from edgemate.plans.joins import join_vertices
+from edgemate.plans.joins import join_vertices, with_totals
 from edgemate.plans.scratch import CHECKPOINT_DIR, Sized, scratch_scope, store
 
 ROWS = 90_000
@@ -63,6 +64,16 @@ def test_null_keys_are_kept_and_spread_over_tasks(spark, skewed, cluster_sized):
     assert joined.count() == ROWS and fullest_partition(joined) < ROWS / 3
 
 
+def test_the_totals_of_a_hot_group_are_merged_from_many_tasks(skewed):
+    totals = {"size": ("sum", "1"), "lowest": ("min", "dst")}
+    stored = with_totals(skewed, ["src"], totals, keep="lowest < 100")
+    groups = skewed.groupBy("src").agg(F.count("*").alias("size"), F.min("dst").alias("lowest"))
+    expected = skewed.join(groups, "src").where("lowest < 100")
+    assert sorted(stored.df.collect()) == sorted(expected.collect())
+    files = on_disk(stored).glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < ROWS / 3
+
+
 def test_equal_rows_are_numbered_by_many_tasks(skewed):
     numbered = number_rows(skewed, ["src", "dst"], "number").df
     rows = numbered.toArrow().sort_by("number")
