@@ -3,10 +3,8 @@
 They are sent to the executors by value, so those need NumPy and PyArrow but not this package.
 """
 
-import hashlib
-import itertools
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +12,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Picks the edges matched in one round: (block, src codes, dst codes, round) -> row mask.
-Chooser = Callable[[pa.Table, np.ndarray, np.ndarray, int], np.ndarray]
-
 _UNDECIDED, _FREE, _MATCHED = 0, 1, 2
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def vertex_codes(keys: Sequence[str], *columns: tuple[pa.Table, str]) -> list[np.ndarray]:
@@ -41,14 +37,6 @@ def local_graph(block: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.nd
     return u, v, pa.concat_tables(ends, promote_options="default").take(row_of_code)
 
 
-def adjacency(u: np.ndarray, v: np.ndarray) -> list[list[int]]:
-    """The neighbours of each vertex code."""
-    ends = np.concatenate([u, v])
-    others = np.concatenate([v, u])[np.argsort(ends, kind="stable")].tolist()
-    bounds = [0, *np.cumsum(np.bincount(ends)).tolist()]
-    return [others[start:stop] for start, stop in itertools.pairwise(bounds)]
-
-
 def first_fit(u: np.ndarray, v: np.ndarray, known_free: np.ndarray) -> np.ndarray:
     """Row numbers of the edges that a scan in row order is certain to take.
 
@@ -68,96 +56,43 @@ def first_fit(u: np.ndarray, v: np.ndarray, known_free: np.ndarray) -> np.ndarra
     return np.array(taken, np.int64)
 
 
-def scan_block(block: pa.Table, owned: pa.Table | None, keys: Sequence[str]) -> pa.Table:
-    """Scan a block in row order, matching only ``owned`` vertices (or any, if that is None)."""
-    own_ids = (block, "src") if owned is None else (owned, "id")
-    u, v, own = vertex_codes(keys, (block, "src"), (block, "dst"), own_ids)
-    known_free = np.full(2 * len(u), owned is None)
+def scan_block(block: pa.Table, owned: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Scan a block in row order, matching only ``owned`` vertices."""
+    u, v, own = vertex_codes(keys, (block, "src"), (block, "dst"), (owned, "id"))
+    known_free = np.zeros(2 * len(u), bool)
     known_free[own] = True
     return block.take(first_fit(u, v, known_free))
 
 
-def _first_at_both_ends(u: np.ndarray, v: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Mask of the edges that, in this ``order`` of the rows, come first at both their ends."""
-    rank = np.argsort(order)
-    best = np.full(max(u.max(), v.max()) + 1, len(rank))
-    np.minimum.at(best, u, rank)
-    np.minimum.at(best, v, rank)
-    return (best[u] == rank) & (best[v] == rank)
-
-
-def end_degrees(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smaller and the larger end degree of each edge."""
-    degree = np.bincount(np.concatenate([u, v]))
-    return np.minimum(degree[u], degree[v]), np.maximum(degree[u], degree[v])
+def relax_block(block: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Carry the labels that some sources have along the arcs; return each target's best offer.
 
-
-def choose_highest_draws(
-    block: pa.Table, u: np.ndarray, v: np.ndarray, round_no: int, seed: int | str
-) -> np.ndarray:
-    """Edges with the highest portable draw at both ends; ``seed`` is a number or a column name."""
-    seeds = block[seed].to_numpy().tolist() if isinstance(seed, str) else [seed] * len(u)
-    ends = (block[end].to_numpy().tolist() for end in ("src", "dst"))
-    digests = b"".join(
-        hashlib.md5(b"%d:%d:%d:%d" % (own_seed, round_no, src, dst), usedforsecurity=False).digest()
-        for own_seed, src, dst in zip(seeds, *ends, strict=True)
-    )
-    draws = np.frombuffer(digests, ">u8")[::2] >> 4
-    return _first_at_both_ends(u, v, np.argsort(draws, kind="stable")[::-1])
-
-
-def choose_lowest_degrees(block: pa.Table, u: np.ndarray, v: np.ndarray, _: int) -> np.ndarray:
-    """Edges with the lowest (smaller degree, larger degree, ``tie``) at both ends."""
-    smaller, larger = end_degrees(u, v)
-    return _first_at_both_ends(u, v, np.lexsort((block["tie"].to_numpy(), larger, smaller)))
-
-
-def choose_leaves(block: pa.Table, u: np.ndarray, v: np.ndarray, _: int) -> np.ndarray:
-    """The edges that leaves take, including the leaves that those pairs make."""
-    neighbors = adjacency(u, v)
-    degree, mate = [len(own) for own in neighbors], [-1] * len(neighbors)
-    leaves = [vertex for vertex, count in enumerate(degree) if count == 1]
-    for leaf in leaves:
-        if mate[leaf] < 0 and degree[leaf] == 1:
-            partner = next(other for other in neighbors[leaf] if mate[other] < 0)
-            mate[leaf], mate[partner] = partner, leaf
-            for other in neighbors[partner]:
-                degree[other] -= 1
-                if degree[other] == 1:
-                    leaves.append(other)
-    return np.array(mate)[u] == v
-
-
-def finish_rounds(
-    block: pa.Table,
-    keys: Sequence[str],
-    choose: Chooser,
-    first_round: int,
-    last_round: float,
-    spare_edges: int,
-) -> pa.Table:
-    """Play rounds on all remaining edges; return the pairs, and the leftovers with a null round."""
-
-    def labelled(rows: pa.Table, round_no: int | None) -> pa.Table:
-        label = pa.repeat(pa.scalar(round_no, pa.int32()), rows.num_rows)
-        return rows.append_column("matched_round", label)
-
-    # Choosers sort stably, so this order breaks their ties.
-    block = block.sort_by([("src", "ascending"), ("dst", "ascending")])
-    u, v = vertex_codes(keys, (block, "src"), (block, "dst"))
-    pairs = []
-    for round_no in itertools.count(first_round):
-        if round_no > last_round or block.num_rows <= spare_edges:
-            break
-        chosen = choose(block, u, v, round_no)
-        if not chosen.any():
-            break
-        pairs.append(labelled(block.filter(chosen), round_no))
-        free = np.ones(max(u.max(), v.max()) + 1, bool)
-        free[u[chosen]] = free[v[chosen]] = False
-        stays = free[u] & free[v]
-        block, u, v = block.filter(stays), u[stays], v[stays]
-    return pa.concat_tables([*pairs, labelled(block, None)]).combine_chunks()
+    An offer is the source's ``depth`` plus the arc's ``weight``, its ``tree``, and the source as
+    ``parent``. The least one in that order is the best.
+    """
+    block = block.sort_by([(column, "ascending") for column in (*keys, "src")])
+    u, v, vertices = local_graph(block, keys)
+    weight, seeded = block["weight"].to_numpy(), block["src_depth"].is_valid().to_numpy()
+    depth, tree = np.full(len(vertices), _UNREACHED), np.zeros(len(vertices), np.int64)
+    depth[u[seeded]], tree[u[seeded]] = block["src_depth"].drop_null(), block["src_tree"].drop_null()
+    arc_count, first_arc = np.bincount(u, minlength=len(vertices)), np.full(len(vertices), len(u))
+    np.minimum.at(first_arc, u, np.arange(len(u)))
+
+    def best_offers(arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        arcs = arcs[np.lexsort((tree[u[arcs]], depth[u[arcs]] + weight[arcs], v[arcs]))]
+        arcs = arcs[np.diff(v[arcs], prepend=-1) != 0]
+        return arcs, depth[u[arcs]] + weight[arcs], tree[u[arcs]]
+
+    arcs = np.flatnonzero(seeded)
+    while len(arcs):
+        arcs, depths, trees = best_offers(arcs)
+        better = (depths < depth[v[arcs]]) | (depths == depth[v[arcs]]) & (trees < tree[v[arcs]])
+        improved = v[arcs[better]]
+        depth[improved], tree[improved], counts = depths[better], trees[better], arc_count[improved]
+        arcs = np.arange(counts.sum()) + (first_arc[improved] + counts - counts.cumsum()).repeat(counts)
+    arcs, depths, trees = best_offers(np.flatnonzero(depth[u] < _UNREACHED))
+    offers = vertices.take(v[arcs]).append_column("depth", [depths]).append_column("tree", [trees])
+    return offers.append_column("parent", block["src"].take(arcs))
 
 
 def smallest_reachable(u: np.ndarray, v: np.ndarray, size: int) -> np.ndarray:

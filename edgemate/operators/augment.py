@@ -10,7 +10,7 @@ from edgemate.operators.edges import SMALLER_FIRST, edge_ends
 from edgemate.operators.graph import Graph
 from edgemate.operators.proposals import first_for_both
 from edgemate.operators.staged import extend_matching
-from edgemate.plans.joins import broadcast_if_small, join_vertices, union_all
+from edgemate.plans.joins import broadcast_if_small, join_vertices
 from edgemate.plans.scratch import Sized, store
 
 
@@ -34,25 +34,21 @@ def augment_short_paths(graph: Graph, pairs: Sized) -> Sized:
         )
         .selectExpr(*keys, "least(id, mate) AS src", "greatest(id, mate) AS dst", "id", "free")
     )
-    swaps = []
+    done = Sized(_wishes(options.df, keys, 0).limit(0), 0)
     for round_no in itertools.count(1):
-        wishes = store(_wishes(options.df, keys, round_no))
-        if not wishes.rows:
-            break
-        draw = f"xxhash64({round_no}, src)"
-        granted = store(first_for_both(wishes.df, keys, ("for_src", "for_dst"), draw))
-        swaps.append(granted)
-        if granted.rows == wishes.rows:
-            break
-        waiting = Sized(wishes.df.selectExpr(*keys, "src AS id"), wishes.rows)
-        spent = granted.df.selectExpr(*keys, "explode(array(src, for_src, for_dst)) AS id")
-        rest = join_vertices(options.df, waiting, keys, "semi", ["src"])
-        options = store(
-            join_vertices(rest, Sized(spent, 3 * granted.rows), keys, "anti", ["src", "free"])
-        )
-    if not swaps:
-        return Sized(maximal.df.select(*pair), maximal.rows)
-    done = Sized(union_all([swap.df for swap in swaps]), sum(swap.rows for swap in swaps))
+        with options, store(_wishes(options.df, keys, round_no)) as wishes:
+            draw = f"xxhash64({round_no}, src)"
+            granted = first_for_both(wishes.df, keys, ("for_src", "for_dst"), draw)
+            with done as before:
+                done = store(before.df.unionByName(granted))
+            if done.rows == before.rows + wishes.rows:
+                break
+            waiting = Sized(wishes.df.selectExpr(*keys, "src AS id"), wishes.rows)
+            spent = done.df.selectExpr(*keys, "explode(array(src, for_src, for_dst)) AS id")
+            rest = join_vertices(options.df, waiting, keys, "semi", ["src"])
+            options = store(
+                join_vertices(rest, Sized(spent, 3 * done.rows), keys, "anti", ["src", "free"])
+            )
     added = done.df.selectExpr(*keys, "stack(2, src, for_src, dst, for_dst) AS (src, dst)")
     kept = maximal.df.select(*pair).join(broadcast_if_small(done), pair, "anti")
     return Sized(kept.union(added.selectExpr(*keys, *SMALLER_FIRST)), maximal.rows + done.rows)

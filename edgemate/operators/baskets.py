@@ -8,13 +8,11 @@ offer leaves a task. Large baskets are cut into tiles, which spread their draws
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate import settings
 from edgemate.functions.draws import DEFAULT_SEED, portable_draw
 from edgemate.operators.edges import edge_ends
-from edgemate.operators.luby import MAX_ROUNDS, random_proposals
-from edgemate.operators.proposals import best_offer, mutual_pairs
-from edgemate.operators.rounds import match_in_rounds
-from edgemate.plans.joins import lookup, union_all
+from edgemate.operators.luby import MAX_ROUNDS
+from edgemate.operators.proposals import highest_offer, mutual_pairs
+from edgemate.plans.joins import lookup, lookup_table, union_all
 from edgemate.plans.scratch import Sized, store
 
 # Expected number of items along one side of a tile.
@@ -31,21 +29,17 @@ def match_within_baskets(
     live = store(members.select("basket", "id").dropna().distinct())
     found = [live.df.limit(0).selectExpr("id AS src", "id AS dst", "0 AS matched_round")]
     for round_no in range(1, max_rounds + 1):
-        baskets = store(
-            live.df.groupBy("basket").agg(F.expr("count(*) AS items")).where("items > 1"),
-            edges="coalesce(sum(items / 2 * (items - 1)), 0)",
-        )
-        tiles = _tiles(lookup(live.df, baskets, ["basket"]))
-        if round_no > 1 and baskets.metrics["edges"] <= settings.task_rows(members.sparkSession):
-            rest = Sized(_last_edges(tiles), int(baskets.metrics["edges"]))
-            rule = random_proposals((), seed)
-            found.append(match_in_rounds(rest, (), rule, round_no - 1, max_rounds).pairs)
-            break
-        winners = store(mutual_pairs(best_offer(_offers(tiles, seed, round_no), "draw")))
-        found.append(winners.df.withColumn("matched_round", F.lit(round_no)))
-        matched = Sized(edge_ends(winners.df), 2 * winners.rows)
-        previous, live = live, store(lookup(live.df, matched, ["id"], "anti"))
-        previous.release()
+        sizes = live.df.groupBy("basket").agg(F.expr("count(*) AS items")).where("items > 1")
+        with lookup_table(sizes, live.rows) as baskets:
+            shared = lookup(live.df, baskets, ["basket"])
+            winners = store(mutual_pairs(highest_offer(_offers(_tiles(shared), seed, round_no))))
+            found.append(winners.df.withColumn("matched_round", F.lit(round_no)))
+            if not winners.rows:
+                break
+            matched = Sized(edge_ends(winners.df), 2 * winners.rows)
+            with live:
+                live = store(lookup(shared.drop("items"), matched, ["id"], "anti"))
+    live.release()
     return union_all(found)
 
 
@@ -76,9 +70,3 @@ def _offers(tiles: DataFrame, seed: int, round_no: int) -> DataFrame:
         .selectExpr("id", f"array_max(transform(array_remove(others, id), {offer})) AS best")
         .select("id", "best.*")
     )
-
-
-def _last_edges(tiles: DataFrame) -> DataFrame:
-    """The edges that are left, once they are known to be within the task limit."""
-    askers = tiles.selectExpr("explode(askers) AS src", "others")
-    return askers.selectExpr("src", "explode(others) AS dst").where("src < dst").distinct()

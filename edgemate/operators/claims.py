@@ -159,7 +159,9 @@ def claim_leaderboard(claims: Claims) -> DataFrame:
 
     That is ``place`` (shared on ties), ``share_of_best`` and the number of ``addable_edges``.
     """
-    verdicts = store(verify_matching(claims.graph.edges.df, claims.rows, BY_CLAIM)).df
+    checked = store(verify_matching(claims.graph.edges.df, claims.rows, BY_CLAIM))
+    verdicts, passed = checked.df, Sized(checked.df.where("valid"), checked.rows)
+    valid = Claims(lookup(claims.rows, passed, BY_CLAIM, "semi"), claims.graph)
     # N rows make at most sqrt(2N) different sizes, so one task can rank those.
     downward = "OVER (ORDER BY size DESC)"
     standings = (
@@ -173,7 +175,7 @@ def claim_leaderboard(claims: Claims) -> DataFrame:
             f"size / max(size) {downward} AS share_of_best",
         )
     )
-    addable = uncovered_edges(claims).groupBy("claim").agg(F.expr("count(*) AS addable"))
+    addable = uncovered_edges(valid).groupBy("claim").agg(F.expr("count(*) AS addable"))
     return (
         verdicts.join(standings, ["valid", "size"], "left")
         .join(addable, "claim", "left")

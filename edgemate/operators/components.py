@@ -26,7 +26,7 @@ from edgemate.plans.blocks import (
     sort_globally,
 )
 from edgemate.plans.joins import join_vertices, lookup, union_all
-from edgemate.plans.scratch import Sized, Stored, store
+from edgemate.plans.scratch import Releasable, Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ _STAR = "id BIGINT, root BIGINT, flip BOOLEAN, odd BOOLEAN"
 
 
 @dataclass(frozen=True)
-class Components:
+class Components(Releasable):
     """The components of a graph.
 
     ``members`` gives each vertex an arbitrary ``root`` of its component, and ``flip`` if it is on
@@ -46,6 +46,10 @@ class Components:
     summary: Sized
     keys: tuple[str, ...]
 
+    def release(self) -> None:
+        self.members.release()
+        self.summary.release()
+
     def labels(self) -> DataFrame:
         """Each vertex's ``component``, ``component_size`` and ``side``.
 

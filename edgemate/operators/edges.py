@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgemate import settings
 from edgemate.functions.draws import DEFAULT_SEED, uniform_draw
 from edgemate.plans.blocks import number_rows
 from edgemate.plans.joins import join_vertices, union_all
@@ -16,6 +17,8 @@ from edgemate.plans.scratch import store
 
 HAS_BOTH_ENDS = "src IS NOT NULL AND dst IS NOT NULL"
 SMALLER_FIRST = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
+# A list is short if it has at most this share of the rows that may be broadcast.
+_SHORT_LIST_SHARE = 1 / 8
 
 
 def complete_rows(edges: DataFrame) -> DataFrame:
@@ -141,7 +144,19 @@ def tally_pairs(pairs: DataFrame, list_key: str) -> DataFrame:
     )
 
 
+def pairs_worth_joining(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of one graph, among them all that ``pairs`` names.
+
+    For short lists these are no others, so that checking them does not shuffle the whole graph.
+    """
+    rows = canonical_edges(edges)
+    if pairs.count() <= _SHORT_LIST_SHARE * settings.broadcast_rows(edges.sparkSession):
+        rows = rows.join(F.broadcast(canonical_edges(pairs)), ["src", "dst"], "semi")
+    return rows.distinct()
+
+
 def common_edges(pairs: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of each list (told apart by ``keys``) that one graph has too."""
-    common = distinct_pairs(pairs, keys).join(distinct_pairs(edges), ["src", "dst"], "semi")
+    known = pairs_worth_joining(edges, pairs)
+    common = distinct_pairs(pairs, keys).join(known, ["src", "dst"], "semi")
     return common.select(*keys, "src", "dst")

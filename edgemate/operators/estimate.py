@@ -1,64 +1,70 @@
-"""Estimating the size of a random-proposal matching from pilot runs that stop early."""
+"""Estimating the size of a random-proposal matching from its opening and the degrees it leaves.
 
+Two rounds are played on the raw rows with a cheap draw. They settle the small and sparse corners,
+where degrees say little. The rest is priced as a fractional matching: every edge starts with weight
+one, which is twice divided by the heavier total of its two ends. That is exact for stars, regular
+graphs and lopsided blocks. While the second division still changes much, more rounds are played.
+"""
+
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.operators.edges import degrees, for_every_graph
-from edgemate.operators.graph import Graph
-from edgemate.operators.luby import random_proposals
-from edgemate.operators.rounds import match_in_rounds
-from edgemate.plans.joins import join_vertices, lookup, union_all
+from edgemate.operators.edges import SMALLER_FIRST, edge_ends, for_every_graph
+from edgemate.operators.graph import drop_matched
+from edgemate.operators.proposals import mutual_pairs
+from edgemate.plans.joins import join_vertices, lookup_table, union_all
 from edgemate.plans.scratch import Sized, Stored, store
 
-_ROUNDS_PER_LOOK = 3
-# A pilot stops once no more than this share of its estimate is extrapolated.
-_GUESSED_SHARE = 0.06
-# Random proposals typically reach this share of the fractional matching used for extrapolation.
-_YIELD = 0.93
-# One run varies by about a third of the square root of its size. Below this size that is no longer
-# small against five percent, so several runs are averaged.
-_STEADY_SIZE = 1000
-_SEEDS = 8
+_ROUNDS_PER_LOOK = 2
+# An estimate stands once the second division moves it by at most this share plus so many pairs.
+_DOUBT_SHARE, _DOUBT_PAIRS = 0.04, 2
 
 
 def estimate_matching_size(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each graph's expected number of pairs, as ``size_estimate``, good to a few percent."""
-    graph = Graph.from_rows(edges, keys)
-    first = _pilot(graph.edges, keys, [1])
-    pilots = [first.df]
-    if first.metrics["unsteady"]:
-        unsteady = Sized(first.df.where(f"size < {_STEADY_SIZE}"), first.rows)
-        again = store(lookup(graph.edges.df, unsteady, keys, "semi")) if keys else graph.edges
-        pilots.append(_pilot(again, keys, list(range(2, _SEEDS + 1))).df)
-    mean = F.expr("bigint(round(avg(size))) AS size_estimate")
-    return for_every_graph(union_all(pilots).groupBy(*keys).agg(mean), edges, keys)
+    rows, found, live = edges.where("src <> dst").selectExpr(*keys, *SMALLER_FIRST), [], None
+    for round_no in itertools.count(1):
+        found.append(store(_cheap_round(rows, keys, round_no)))
+        rows = drop_matched(rows, found[-1], keys)
+        if round_no % _ROUNDS_PER_LOOK:
+            continue
+        previous, live = live, store(rows.distinct())
+        if previous:
+            previous.release()
+        rows, sizes = live.df, _extrapolate(union_all([part.df for part in found]), live, keys)
+        if not sizes.metrics["doubtful"]:
+            break
+        sizes.release()
+    for step in (live, *found):
+        step.release()
+    return for_every_graph(sizes.df.select(*keys, "size_estimate"), edges, keys)
 
 
-def _pilot(edges: Sized, keys: Sequence[str], seeds: list[int]) -> Stored:
-    """The ``size`` per graph and seed: the pairs of the first rounds plus a guess at the rest."""
-    keys = [*keys, "seed"]
-    live = Sized(edges.df.withColumn("seed", F.explode(F.lit(seeds))), edges.rows * len(seeds))
-    rule, found, rounds = random_proposals(keys, "seed"), [], 0
-    while True:
-        run = match_in_rounds(live, keys, rule, rounds, rounds + _ROUNDS_PER_LOOK)
-        live, rounds = run.remaining, run.rounds
-        found.append(run.pairs.selectExpr(*keys, "1 AS found", "0D AS guessed"))
-        guess = f"floor({_YIELD} * sum(guessed))"
-        sizes = store(
-            union_all([*found, _fractional_matching(live.df, keys)] if live.rows else found)
-            .groupBy(*keys)
-            .agg(F.expr(f"sum(found) + {guess} AS size"), F.expr(f"{guess} AS guessed")),
-            unsure=f"count_if(guessed > {_GUESSED_SHARE} * size)",
-            unsteady=f"count_if(size < {_STEADY_SIZE})",
-        )
-        if not sizes.metrics["unsure"]:
-            return sizes
+def _cheap_round(rows: DataFrame, keys: Sequence[str], round_no: int) -> DataFrame:
+    """Copies of an edge get one draw, so the rows need not be distinct. Ties may fall either way."""
+    drawn = edge_ends(rows.withColumn("draw", F.xxhash64(F.lit(round_no), "src", "dst")), "*")
+    proposals = drawn.groupBy(*keys, "id").agg(F.expr("max_by(neighbor, draw) AS neighbor"))
+    return mutual_pairs(proposals, keys)
+
 
+def _extrapolate(pairs: DataFrame, live: Sized, keys: Sequence[str]) -> Stored:
+    def totals(weighted: DataFrame) -> Sized:
+        ends = edge_ends(weighted, *keys, "weight").groupBy(*keys, "id")
+        return lookup_table(ends.agg(F.expr("sum(weight) AS total")), 2 * live.rows)
 
-def _fractional_matching(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Weights that add up to at most 1 at each vertex; exact for stars and lopsided blocks."""
-    counted = join_vertices(edges, store(degrees(edges, keys)), keys)
-    weight = "1 / greatest(src_degree, dst_degree)"
-    return counted.selectExpr(*keys, "0 AS found", f"{weight} AS guessed")
+    def divided(weighted: DataFrame, by: Sized) -> DataFrame:
+        weight = "weight / greatest(src_total, dst_total) AS weight"
+        return join_vertices(weighted, by, keys).selectExpr(*live.df.columns, "weight before", weight)
+
+    whole = live.df.withColumn("weight", F.lit(1.0))
+    with totals(whole) as degrees, totals(once := divided(whole, degrees)) as loads:
+        facts = union_all([pairs.withColumn("weight", F.lit(1.0)), divided(once, loads)], True)
+        sizes = facts.groupBy(*keys).agg(
+            F.expr("floor(round(sum(weight), 3)) AS size_estimate"),
+            F.expr("sum(weight - before) AS doubt"),
+        )
+        limit = f"{_DOUBT_SHARE} * size_estimate + {_DOUBT_PAIRS}"
+        return store(sizes, doubtful=f"count_if(doubt > {limit})")

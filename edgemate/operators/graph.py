@@ -1,7 +1,7 @@
 """A cleaned graph that several steps of a job can share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from edgemate.operators.edges import SMALLER_FIRST, complete_rows, edge_ends, with_mates
 from edgemate.plans.joins import join_vertices, lookup
-from edgemate.plans.scratch import Sized, Stored, store
+from edgemate.plans.scratch import Releasable, Sized, Stored, store
 
 
 @dataclass(frozen=True)
-class Graph:
+class Graph(Releasable):
     """The distinct unordered pairs of an edge table, stored once.
 
     ``pairs`` has ``src <= dst``, the number of ``copies`` of the pair, and ``forward``, which says
@@ -45,7 +45,12 @@ class Graph:
     def from_simple(cls, edges: Sized, keys: Sequence[str] = ()) -> "Graph":
         """Wrap counted edges that are already distinct and have ``src < dst``."""
         pairs = edges.df.selectExpr(*keys, "src", "dst", "1L AS copies", "true AS forward")
-        return cls(Sized(pairs, edges.rows), edges.rows, tuple(keys))
+        return cls(replace(edges, df=pairs), edges.rows, tuple(keys))
+
+    def release(self) -> None:
+        self.pairs.release()
+        if counts := vars(self).get("_vertex_counts"):
+            counts.release()
 
     @property
     def spark(self) -> SparkSession:

@@ -7,15 +7,16 @@ vertices leave, and the next pass scans the rest.
 
 A pass settles the whole first block and every edge that comes first at both its ends. So the
 passes are limited both by the number of blocks and by the order's longest chain of dependencies,
-which is polylogarithmic for a random order (Blelloch, Fineman and Shun, 2012). On a large graph the
-first passes take only the head of the order, whose pairs remove most other edges unsorted.
+which is polylogarithmic for a random order (Blelloch, Fineman and Shun, 2012). Where a long chain
+stalls the passes, the edges are settled slice by slice, so those that wait are not read again and
+again. A large graph starts with the head of the order, whose pairs remove most edges unsorted.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +28,21 @@ from edgemate.functions.draws import DEFAULT_SEED, portable_draw
 from edgemate.operators.edges import SMALLER_FIRST, ranked_rows
 from edgemate.operators.graph import Graph, as_graph, drop_matched
 from edgemate.operators.rounds import Matching
-from edgemate.plans.blocks import (
-    first_block_rows,
-    fits_one_task,
-    map_blocks,
-    sort_partitions,
-    with_position,
-)
+from edgemate.plans.blocks import first_block_rows, with_position
 from edgemate.plans.joins import join_vertices, union_all
 from edgemate.plans.scratch import Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
-# The head doubles with each pass, and is only cut off while it would fill a task.
+# The head doubles each time, and is only cut off while it would fill a task.
 _FIRST_HEAD_SHARE = 1 / 8
 _SAMPLE_ROWS = 10_000
+# A pass has stalled if it leaves more than this share of its edges.
+_STALLED_SHARE = 3 / 4
+_MOST_SLICES = 32
+# Blocks that have thinned out to this share are cut anew.
+_THIN_SHARE = 1 / 4
+_ALL_POSITIONS = 2**63 - 1
 
 
 def ordered_matching(
@@ -50,34 +51,66 @@ def ordered_matching(
     """The ``keys``, ends and ``carried`` columns of the rows that a scan in ``order`` takes.
 
     ``order`` lists SQL expressions, and any ties that it leaves fall either way. Rows may repeat
-    and have any direction; self-loops and rows with a null end are never taken. ``rounds`` counts
-    the passes, which depend on the task limit. The pairs do not.
+    and have any direction; self-loops and rows with a null end are never taken. The scan counts as
+    one of ``rounds``, or none without edges, however many passes the task limit makes of it.
     """
     if isinstance(edges, Sized):
         live = Sized(edges.df.where("src <> dst"), edges.rows)
     else:
         live = store(edges.where("src <> dst"))
     columns, limit = [*keys, "src", "dst", *carried], settings.task_rows(live.df.sparkSession)
+    nothing = live.df.limit(0).select(*columns)
+
+    def settle(rows: DataFrame) -> list[Stored]:
+        in_order = store(with_position(rows, [*keys, *order]).select(*columns, "position"))
+        return _settle(in_order, keys, first_block_rows(in_order))
+
     taken, head_share = [], _FIRST_HEAD_SHARE
-    while live.rows:
-        if taken and fits_one_task(live):
-            taken.append(store(_scan_in_task(live, order, keys, columns)))
-            break
-        block_rows = limit if taken else first_block_rows(live)
-        whole = head_share >= 1 or head_share * live.rows < limit
-        if not whole and not isinstance(live, Stored):
-            live = store(live.df)
-        head = live.df if whole else _head(live, order[0], head_share)
-        blocks = store(with_position(head, [*keys, *order]))
-        taken.append(store(_scan_blocks(blocks.df.select(*columns, "position"), keys, block_rows)))
-        rest = blocks.df.drop("position") if whole else live.df
-        previous, live = live, store(drop_matched(rest, taken[-1], keys))
-        previous.release()
-        blocks.release()
-        head_share *= 2
-        log.info("pass %d took %d edges and left %d", len(taken), taken[-1].rows, live.rows)
-    pairs = union_all([part.df for part in taken] or [live.df]).select(*columns)
-    return Matching(pairs, sum(part.rows for part in taken), len(taken), Sized(pairs.limit(0), 0))
+    while head_share < 1 and head_share * live.rows >= limit:
+        with live if isinstance(live, Stored) else store(live.df) as whole:
+            found = settle(_head(whole, order[0], head_share))
+            live = store(_beside(whole.df, found, keys))
+        taken, head_share = taken + found, 2 * head_share
+    with live:
+        taken += settle(live.df) if live.rows else []
+    pairs, size = union_all([nothing, *(part.df for part in taken)]), sum(p.rows for p in taken)
+    return Matching(pairs, size, min(size, 1), Sized(nothing, 0), tuple(taken))
+
+
+def _beside(edges: DataFrame, taken: list[Stored], keys: Sequence[str]) -> DataFrame:
+    """The edges that touch none of the ``taken`` ones."""
+    if not taken:
+        return edges
+    pairs = Sized(union_all([part.df for part in taken]), sum(part.rows for part in taken))
+    return drop_matched(edges, pairs, keys)
+
+
+def _settle(live: Stored, keys: Sequence[str], block_rows: int) -> list[Stored]:
+    """The edges taken from ``live``, which has its ``position`` in the order and is used up."""
+    limit, taken, cut_rows = settings.task_rows(live.df.sparkSession), [], live.rows
+    while live.rows > block_rows:
+        with live as scanned:
+            taken.append(store(_scan_blocks(live.df, keys, block_rows)))
+            live, block_rows = store(_beside(live.df, taken[-1:], keys)), limit
+        log.info("a pass took %d edges and left %d", taken[-1].rows, live.rows)
+        if live.rows > max(limit, _STALLED_SHARE * scanned.rows):
+            return taken + _settle_in_slices(live, keys, limit)
+        if limit < live.rows < _THIN_SHARE * cut_rows:
+            with live:
+                live, cut_rows = store(with_position(live.df, ["position"])), live.rows
+    with live:
+        return [*taken, store(_scan_blocks(live.df, keys, _ALL_POSITIONS))] if live.rows else taken
+
+
+def _settle_in_slices(live: Stored, keys: Sequence[str], limit: int) -> list[Stored]:
+    count, taken = min(_MOST_SLICES, math.ceil(live.rows / limit)), []
+    shares = [part / count for part in range(1, count)]
+    with live:
+        cuts = live.df.agg(F.percentile_approx("position", shares)).first()[0]
+        for low, high in pairwise([-1, *cuts, _ALL_POSITIONS]):
+            rows = live.df.where(f"position > {low} AND position <= {high}")
+            taken += _settle(store(_beside(rows, taken, keys)), keys, limit)
+    return taken
 
 
 def _head(edges: Sized, leading: str, share: float) -> DataFrame:
@@ -105,14 +138,6 @@ def _scan_blocks(edges: DataFrame, keys: Sequence[str], block_rows: int) -> Data
     return grouped.applyInArrow(scan, blocks.schema).drop("block", "position")
 
 
-def _scan_in_task(
-    edges: Sized, order: Sequence[str], keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    in_order = sort_partitions(edges.df.coalesce(1), order).select(*columns)
-    routine = partial(kernels.scan_block, owned=None, keys=keys)
-    return map_blocks(in_order, routine, in_order.schema, edges.rows)
-
-
 def priority_matching(
     edges: DataFrame, priority: str = "priority", keys: Sequence[str] = ()
 ) -> Matching:
@@ -147,3 +172,13 @@ def greedy_matching(
     as_given = ("if(forward, src, dst) AS src", "if(forward, dst, src) AS dst")
     ends = as_given if keep_orientation else ("src", "dst")
     return replace(matching, pairs=matching.pairs.selectExpr(*graph.keys, *ends, "priority"))
+
+
+def scarcest_first_matching(graph: Graph) -> Matching:
+    """Greedy matching by the smaller and then the larger number of neighbours of an edge's ends.
+
+    It finds a few more pairs than ``greedy_matching``, but no other engine can repeat its ties.
+    """
+    counted = Sized(join_vertices(graph.edges.df, graph.degrees, graph.keys), graph.edge_count)
+    degrees = ("least(src_degree, dst_degree)", "greatest(src_degree, dst_degree)")
+    return ordered_matching(counted, [*degrees, "xxhash64(src, dst)", "src", "dst"], graph.keys)

@@ -1,16 +1,14 @@
 """Maximal matching by rounds of random proposals (Luby, 1986)."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions import kernels
 from edgemate.functions.draws import DEFAULT_SEED, portable_draw
 from edgemate.operators.edges import edge_ends
 from edgemate.operators.graph import Graph, as_graph
-from edgemate.operators.proposals import locally_best
+from edgemate.operators.proposals import highest_offer, mutual_pairs
 from edgemate.operators.rounds import Matching, Rule, match_in_rounds
 from edgemate.plans.joins import join_vertices
 from edgemate.plans.scratch import Sized, store
@@ -23,20 +21,18 @@ def highest_draws(
     edges: DataFrame, round_no: int, seed: int | str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """One round's pairs: the edges whose fresh draw is the highest at both their ends."""
-    return locally_best(edges, portable_draw(seed, round_no), keys, highest=True)
+    drawn = edges.withColumn("draw", F.expr(portable_draw(seed, round_no)))
+    return mutual_pairs(highest_offer(edge_ends(drawn, *keys, "draw"), keys), keys)
 
 
 def random_proposals(keys: Sequence[str], seed: int | str = DEFAULT_SEED) -> Rule:
     """Rounds of ``highest_draws``; ``seed`` may name a key column."""
-    return Rule(
-        lambda live, round_no: store(highest_draws(live.df, round_no, seed, keys)),
-        partial(kernels.choose_highest_draws, seed=seed),
-    )
+    return lambda live, round_no: store(highest_draws(live.df, round_no, seed, keys))
 
 
 def luby_matching(
     edges: DataFrame | Graph,
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: float = MAX_ROUNDS,
     seed: int = DEFAULT_SEED,
     spare_edges: int = 0,
 ) -> Matching:

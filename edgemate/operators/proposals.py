@@ -47,6 +47,15 @@ def locally_best(edges: DataFrame, rank: str, keys: Sequence[str], *, highest: b
     return mutual_pairs(best_offer(edge_ends(ranked, *keys, "rank"), "rank", highest, keys), keys)
 
 
+def highest_offer(offers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """As ``best_offer`` for a ``draw`` of at most 60 bits, but as a hash aggregate without a sort.
+
+    The draw and the neighbour that breaks its ties fit one decimal, which has a fixed width.
+    """
+    rank = f"CAST(draw AS DECIMAL(19, 0)) * {2**64}BD + neighbor"
+    return offers.groupBy(*keys, "id").agg(F.expr(f"max_by(neighbor, {rank}) AS neighbor"))
+
+
 def first_for_both(
     bids: DataFrame, keys: Sequence[str], wanted: tuple[str, str], rank: str
 ) -> DataFrame:

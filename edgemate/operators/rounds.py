@@ -1,31 +1,35 @@
-"""The loop that proposal and peeling algorithms share: pick pairs, remove them, repeat."""
+"""The outcome of a run, and the loop of the proposal algorithms: pick pairs, remove them, repeat."""
 
 import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions import kernels
 from edgemate.operators.graph import drop_matched
-from edgemate.plans.blocks import fits_one_task, keyed_schema, map_blocks
 from edgemate.plans.joins import union_all
-from edgemate.plans.scratch import Sized, Stored, store
+from edgemate.plans.scratch import Releasable, Sized, Stored, store
 
 log = logging.getLogger(__name__)
 
+# Picks the pairs of a round from the edges that are left and the round's number.
+Rule = Callable[[Sized, int], Stored]
+
 
 @dataclass(frozen=True)
-class Matching:
-    """The outcome of a run: its ``pairs``, and the edges ``remaining`` with two free ends."""
+class Matching(Releasable):
+    """The outcome of a run: its ``pairs``, and the edges ``remaining`` with two free ends.
+
+    ``steps`` is the scratch space that the two are read from.
+    """
 
     pairs: DataFrame
     size: int
     rounds: int
     remaining: Sized
+    steps: tuple[Sized, ...] = ()
 
     @property
     def converged(self) -> bool:
@@ -36,72 +40,30 @@ class Matching:
     def sized(self) -> Sized:
         return Sized(self.pairs, self.size)
 
-
-@dataclass(frozen=True)
-class Rule:
-    """How a round picks its pairs: as Spark jobs, and as an array routine for the last edges."""
-
-    on_cluster: Callable[[Sized, int], Stored]
-    in_task: kernels.Chooser
+    def release(self) -> None:
+        for step in self.steps:
+            step.release()
 
 
 def match_in_rounds(
     edges: Sized,
     keys: Sequence[str],
     rule: Rule,
-    rounds_done: int = 0,
     max_rounds: float = math.inf,
     spare_edges: int = 0,
 ) -> Matching:
     """Play rounds on a simple graph; each pair gets its ``matched_round``.
 
-    The run ends after round ``max_rounds``, when at most ``spare_edges`` edges remain, or when a
-    round picks nothing. Once earlier rounds have shrunk the graph to the task limit, the last
-    rounds are played in one task, because by then a Spark job costs more than the work it does.
+    The run ends after round ``max_rounds``, or when at most ``spare_edges`` edges remain.
     """
-    columns = [*keys, "src", "dst", "matched_round"]
-    found = [edges.df.limit(0).withColumn("matched_round", F.lit(0)).select(*columns)]
-    live, size, round_no = edges, 0, rounds_done
-    while live.rows > spare_edges and round_no < max_rounds:
-        if round_no and fits_one_task(live):
-            last = _finish_in_task(live, keys, rule, round_no, max_rounds, spare_edges)
-            pairs = union_all([*found, last.pairs.select(*columns)])
-            return Matching(pairs, size + last.size, last.rounds, last.remaining)
-        winners = rule.on_cluster(live, round_no + 1)
-        if not winners.rows:
-            break
-        round_no, size = round_no + 1, size + winners.rows
-        found.append(winners.df.withColumn("matched_round", F.lit(round_no)))
-        previous, live = live, store(drop_matched(live.df, winners, keys))
-        if previous is not edges:
-            previous.release()
-        log.info("round %d matched %d pairs and left %d edges", round_no, winners.rows, live.rows)
-    return Matching(union_all(found), size, round_no, live)
-
-
-def _finish_in_task(
-    live: Sized,
-    keys: Sequence[str],
-    rule: Rule,
-    rounds_done: int,
-    max_rounds: float,
-    spare_edges: int,
-) -> Matching:
-    routine = partial(
-        kernels.finish_rounds,
-        keys=keys,
-        choose=rule.in_task,
-        first_round=rounds_done + 1,
-        last_round=max_rounds,
-        spare_edges=spare_edges,
-    )
-    schema = keyed_schema(live.df, live.df.columns, "matched_round INT")
-    outcome = store(
-        map_blocks(live.df.coalesce(1), routine, schema, live.rows),
-        size="count(matched_round)",
-        rounds=f"coalesce(max(matched_round), {rounds_done})",
-    )
-    size = outcome.metrics["size"]
-    left = outcome.df.where("matched_round IS NULL").drop("matched_round")
-    pairs = outcome.df.where("matched_round IS NOT NULL")
-    return Matching(pairs, size, outcome.metrics["rounds"], Sized(left, outcome.rows - size))
+    nothing = edges.df.limit(0).selectExpr(*keys, "src", "dst", "0 AS matched_round")
+    live, won = Sized(edges.df, edges.rows), []
+    while live.rows > spare_edges and len(won) < max_rounds:
+        with live:
+            won.append(rule(live, len(won) + 1))
+            rest = drop_matched(live.df, won[-1], keys)
+            live = store(rest) if won[-1].rows < live.rows else Sized(edges.df.limit(0), 0)
+        log.info("round %d matched %d pairs and left %d edges", len(won), won[-1].rows, live.rows)
+    found = (part.df.withColumn("matched_round", F.lit(no)) for no, part in enumerate(won, 1))
+    size = sum(part.rows for part in won)
+    return Matching(union_all([nothing, *found]), size, len(won), live, (*won, live))

@@ -1,5 +1,7 @@
 """Matchings that are built in stages or under side conditions."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def luby_then_greedy(
     Returns each vertex's ``mate`` and ``matched_round``, which is 0 for a finishing pair.
     """
     graph = as_graph(edges)
-    first = luby_matching(graph, seed=seed, spare_edges=graph.edge_count // shrink_by)
+    first = luby_matching(graph, math.inf, seed, spare_edges=graph.edge_count // shrink_by)
     finish = greedy_matching(Graph.from_simple(first.remaining, graph.keys), seed)
     finishing = finish.pairs.selectExpr(*graph.keys, "src", "dst", "0 AS matched_round")
     return graph.mates(first.pairs.unionByName(finishing), "matched_round")

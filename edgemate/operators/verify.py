@@ -14,6 +14,7 @@ from edgemate.operators.edges import (
     degrees,
     distinct_pairs,
     pair_counts,
+    pairs_worth_joining,
     remove_vertices,
     simple_edges,
     vertices,
@@ -31,7 +32,8 @@ def duplicate_edges(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def foreign_edges(edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of each list that the graph has in neither direction."""
-    foreign = distinct_pairs(pairs, keys).join(distinct_pairs(edges), ["src", "dst"], "anti")
+    known = pairs_worth_joining(edges, pairs)
+    foreign = distinct_pairs(pairs, keys).join(known, ["src", "dst"], "anti")
     return foreign.select(*keys, "src", "dst")
 
 
@@ -47,7 +49,7 @@ def uncovered_edges(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def count_faults(edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per list, the columns ``FAULT_COUNTS``: its rows, and what each single check finds."""
-    known = distinct_pairs(edges).withColumn("known", F.lit(True))
+    known = pairs_worth_joining(edges, pairs).withColumn("known", F.lit(True))
     per_pair = pair_counts(pairs, keys).join(known, ["src", "dst"], "left")
     return (
         union_all([per_pair, overmatched_vertices(pairs, keys)], fill_missing=True)

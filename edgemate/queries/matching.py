@@ -138,7 +138,7 @@ SELECT src, dst, r AS matched_round, if(r <= 2, 1, 2) AS attempt FROM luby WHERE
 def luby_best_seed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the social graph under the seeds 1 to 5, report each run and save the largest."""
     report, pairs = luby.best_of_seeds(read_table(spark, data_dir, "social_edges"), range(1, 6))
-    write_matching(pairs, f"{output_folder(spark, output_dir)}/best")
+    write_matching(pairs, f"{output_folder(spark, output_dir)}/best", single_file=False)
     return report
 
 
@@ -162,7 +162,7 @@ def compare_algorithms(
     results = runs.compare_algorithms(read_table(spark, data_dir, "suite_edges"), BY_GRAPH)
     path = f"{output_folder(spark, output_dir)}/results"
     results.write.parquet(path)
-    return spark.read.schema(results.schema).parquet(path).drop("seconds")
+    return spark.read.schema(results.schema).parquet(path).drop("batch_seconds")
 
 
 _SUITE_DEGREE_PRIORITIES = """
@@ -186,14 +186,14 @@ FROM sizes LEFT JOIN greedy ON g = graph_name GROUP BY graph_name, edge_rows"""
 
 
 def matching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, rounds and seconds of each algorithm on the social graph."""
-    graph = social_graph(spark, data_dir)
-    return runs.matching_summary(*(runs.run_algorithm(graph, name) for name in runs.ALGORITHMS))
+    """Size, rounds and seconds of each algorithm on the social graph, its scan included."""
+    rows = read_table(spark, data_dir, "social_edges")
+    return runs.matching_summary(*(runs.run_algorithm(rows, name) for name in runs.ALGORITHMS))
 
 
 def matching_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each algorithm gets to the largest possible matching of each suite graph."""
-    return runs.matching_accuracy(suite_graphs(spark, data_dir))
+    return runs.matching_accuracy(read_table(spark, data_dir, "suite_edges"), BY_GRAPH)
 
 
 def match_unblocked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

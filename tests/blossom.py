@@ -1,40 +1,18 @@
-"""A largest matching of one bounded block of whole components (Edmonds, 1965)."""
-
-import sys
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-
-from edgemate.functions.kernels import adjacency, end_degrees, first_fit, local_graph
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""An exact single-machine matcher (Edmonds, 1965), as the yardstick for the tests."""
 
 _FREE = -1
 
 
-def match_components(block: pa.Table, keys: Sequence[str]) -> pa.Table:
-    """Each vertex's ``mate``, and whether it is ``inner`` in a tree that found no path."""
-    u, v, vertices = local_graph(block, keys)
-    size = vertices.num_rows
-    smaller, larger = end_degrees(u, v)
-    order = np.lexsort((block["dst"].to_numpy(), block["src"].to_numpy(), larger, smaller))
-    u, v = u[order], v[order]
-    taken = first_fit(u, v, np.ones(size, bool))
-    start = np.full(size, _FREE)
-    start[u[taken]], start[v[taken]] = v[taken], u[taken]
-
-    mate, neighbors = start.tolist(), adjacency(u, v)
-    settled: dict[int, bool] = {}
-    for root in np.argsort(vertices["id"].to_numpy()).tolist():
+def largest_matching(adjacent: dict) -> dict:
+    """The mate, or None, of each vertex of a map from vertices to their neighbours."""
+    names = list(adjacent)
+    number = {name: place for place, name in enumerate(names)}
+    neighbors = [[number[other] for other in adjacent[name]] for name in names]
+    mate, settled = [_FREE] * len(names), {}
+    for root in sorted(range(len(names)), key=lambda vertex: len(neighbors[vertex])):
         if mate[root] == _FREE:
             settled |= _augment(root, neighbors, mate, settled)
-
-    partners = np.array(mate)
-    mates = vertices["id"].take(pa.array(partners, mask=partners == _FREE))
-    inner = pa.array([settled.get(vertex, False) for vertex in range(size)])
-    return vertices.append_column("mate", mates).append_column("inner", inner)
+    return {name: None if own == _FREE else names[own] for name, own in zip(names, mate, strict=True)}
 
 
 def _augment(

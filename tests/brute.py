@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from edgemate.functions.blossom import match_components
+from tests.blossom import largest_matching
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -91,6 +91,18 @@ def peel(edges, allowed=None):
     return taken
 
 
+def least_offers(arcs, seeds):
+    """Each target's least (depth, tree, parent), given weighted arcs and each seed's first two."""
+    labels, offers = dict(seeds), {}
+    for _ in arcs:
+        for src, dst, weight in arcs:
+            if src in labels:
+                offer = (labels[src][0] + weight, labels[src][1], src)
+                offers[dst] = min(offer, offers.get(dst, offer))
+                labels[dst] = min(offer[:2], labels.get(dst, offer[:2]))
+    return offers
+
+
 def sides(edges):
     """Each vertex's (smallest id of its component, side or None)."""
     adjacent, found = neighbors(edges), {}
@@ -129,7 +141,7 @@ def as_block(edges):
 
 def largest_size(edges):
     """As ``tutte_size`` for larger graphs, by the exact search that is tested against it."""
-    return len(match_components(as_block(edges), [])["mate"].drop_null()) // 2 if edges else 0
+    return len(simple(largest_matching(neighbors(edges)).items()))
 
 
 def random_rows(seed, vertices, rows):

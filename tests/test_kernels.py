@@ -1,7 +1,6 @@
 """The in-task array routines against brute force, on generated graphs."""
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgemate.functions import kernels
-from edgemate.functions.blossom import match_components
 from edgemate.functions.fitting import fit_chance_by_degree, ridge_fit
 from tests import brute
-from tests.outcomes import by_id, ends, records
+from tests.blossom import largest_matching
+from tests.outcomes import ends, records
 
 ids = st.sampled_from([brute.LOWEST, brute.HIGHEST, *range(-4, 14)])
 graphs = st.lists(st.tuples(ids, ids), max_size=45).map(brute.simple).filter(bool).map(list)
 thorough = settings(max_examples=300, deadline=None, database=None)
 
 
-def play(edges, choose):
-    block = brute.as_block(edges).append_column("tie", pa.array([0] * len(edges)))
-    rows = records(kernels.finish_rounds(block, [], choose, 1, math.inf, 0))
-    return {(row.src, row.dst): row.matched_round for row in rows if row.matched_round}
-
-
 @thorough
 @given(graphs, st.integers(1, 8))
 def test_passes_over_blocks_equal_one_sequential_scan(edges, block_rows):
@@ -45,18 +38,14 @@ def test_passes_over_blocks_equal_one_sequential_scan(edges, block_rows):
 
 
 @thorough
-@given(graphs, st.integers(-5, 5))
-def test_highest_draws_replay_the_plain_rounds(edges, seed):
-    assert play(edges, partial(kernels.choose_highest_draws, seed=seed)) == brute.luby(edges, seed)
-
-
-@thorough
-@given(graphs)
-def test_leaf_peeling_loses_no_pair(edges):
-    pairs = set(play(edges, kernels.choose_leaves))
-    core = brute.without(edges, pairs)
-    assert core == brute.without(edges, brute.peel(edges))
-    assert len(pairs) + brute.tutte_size(core) == brute.tutte_size(edges)
+@given(graphs, st.dictionaries(ids, st.tuples(st.integers(0, 3), ids), max_size=4))
+def test_relaxing_a_block_finds_the_least_offers(edges, seeds):
+    arcs = [(a, b, 1 + (a + b) % 2) for edge in edges for a, b in (edge, edge[::-1])]
+    rows = [(*arc, *seeds.get(arc[0], (None, None))) for arc in arcs]
+    columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+    block = pa.table(columns, ["src", "dst", "weight", "src_depth", "src_tree"])
+    found = {r.id: (r.depth, r.tree, r.parent) for r in records(kernels.relax_block(block, []))}
+    assert found == brute.least_offers(arcs, seeds)
 
 
 @thorough
@@ -73,7 +62,7 @@ def test_contraction_finds_components_and_sides(edges):
 @thorough
 @given(graphs)
 def test_blossom_search_finds_a_largest_matching(edges):
-    mates = by_id(records(match_components(brute.as_block(edges), [])))
+    mates = largest_matching(brute.neighbors(edges))
     assert len(brute.check_mates(set(edges), mates)) == brute.tutte_size(edges)
 
 
@@ -81,13 +70,14 @@ def test_blossom_search_finds_a_largest_matching(edges):
 def test_blossom_search_on_graphs_with_nested_odd_cycles(rows):
     for seed in range(150):
         edges = brute.simple(brute.random_rows(seed, vertices=80, rows=rows))
-        mates = by_id(records(match_components(brute.as_block(edges), [])))
+        mates = largest_matching(brute.neighbors(edges))
         assert len(brute.check_mates(edges, mates)) == brute.tutte_size(edges)
 
 
 def test_equal_ids_of_different_graphs_are_different_vertices():
     block = pa.table({"g": ["a", "b", "a"], "src": [1, 1, 2], "dst": [2, 2, 3]})
-    assert kernels.scan_block(block, None, ["g"]) == block.slice(0, 2)
+    owned = pa.table({"g": list("aaabb"), "id": [1, 2, 3, 1, 2]})
+    assert kernels.scan_block(block, owned, ["g"]) == block.slice(0, 2)
 
 
 def fit(vertices, matched):
@@ -109,5 +99,5 @@ def test_separable_classes_have_no_fit(matched):
 
 
 def test_ridge_recovers_a_line_beside_a_constant_feature():
-    features = np.column_stack([np.arange(20.0), np.ones(20)])
-    assert ridge_fit(features, 3 + 2 * features[:, 0], 1e-9) == pytest.approx([3, 2, 0], abs=1e-6)
+    rows = np.column_stack([np.ones(20), np.arange(20), np.ones(20), 3 + 2 * np.arange(20)])
+    assert ridge_fit(rows.T @ rows, 1e-9) == pytest.approx([3, 2, 0], abs=1e-6)

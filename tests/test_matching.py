@@ -9,9 +9,10 @@ from edgemate.functions.draws import portable_draw
 from edgemate.operators import augment, baskets, maximum, peeling
 from edgemate.operators.forest import grow_forest
 from edgemate.operators.graph import Graph
-from edgemate.operators.greedy import greedy_matching, ordered_matching, priority_matching
+from edgemate.operators.greedy import greedy_matching, priority_matching
 from edgemate.operators.luby import luby_matching, round_trace
 from edgemate.operators.runs import compare_algorithms, run_algorithm
+from edgemate.operators.search import enlarge
 from edgemate.plans.scratch import Sized
 from tests import brute
 from tests.outcomes import by_id, ends, grouped
@@ -73,12 +74,19 @@ def test_greedy_keeps_a_direction_of_the_input_and_widens_ids(frame):
     assert sorted(ends(pairs.collect())) == [(2, 1), (3, 4)]
 
 
-def test_a_chain_in_scan_order_takes_a_pass_per_block_not_per_pair(frame, configure):
+def test_a_chain_in_scan_order_takes_a_pass_per_block_and_linear_work(
+    frame, configure, rows_written
+):
     configure(settings.TASK_ROWS, 100)
-    chain = brute.path(range(800))
-    matching = ordered_matching(frame(chain), ["src"])
-    assert sorted(ends(matching.pairs.collect())) == chain[::2]
-    assert matching.rounds <= 9
+    work = []
+    for blocks in (6, 12):
+        rows_written.clear()
+        chain = brute.path(range(100 * blocks))
+        matching = priority_matching(frame(chain).selectExpr("*", "0 AS priority"))
+        assert sorted(ends(matching.pairs.collect())) == chain[::2] and matching.rounds == 1
+        assert len(rows_written) <= 2 * blocks + 3
+        work.append(sum(rows_written))
+    assert work[1] <= 2.2 * work[0]
 
 
 def test_any_sortable_priority_will_do(frame):
@@ -98,19 +106,15 @@ def test_a_round_limit_leaves_edges_to_do(frame):
     assert round_trace(graph, matching).collect() == trace
 
 
-def test_residual_degrees_give_the_same_pairs_on_the_cluster_and_in_a_task(frame, configure):
-    graph = Graph.from_rows(frame(DIRTY + brute.path(range(100, 112))))
-    finished_in_a_task = rounds_of(peeling.residual_degree_matching(graph).pairs)
-    configure(settings.TASK_ROWS, 1)
-    assert rounds_of(peeling.residual_degree_matching(graph).pairs) == finished_in_a_task
-
-
-def test_a_slow_cascade_is_followed_beside_a_large_core(frame, configure):
+def test_a_slow_cascade_does_not_rewrite_the_core_beside_it(frame, configure, rows_written):
     configure(settings.TASK_ROWS, 100)
-    edges = brute.simple([*itertools.combinations(range(30), 2), *brute.path(range(29, 37))])
+    edges = brute.simple([*itertools.combinations(range(30), 2), *brute.path(range(29, 45))])
     peeled = peeling.leaf_peeling_matching(frame(edges))
     assert set(ends(peeled.pairs.collect())) == brute.peel(edges)
-    assert (peeled.rounds, peeled.remaining.rows) == (4, 29 * 28 // 2)
+    assert (peeled.rounds, peeled.remaining.rows) == (8, 29 * 28 // 2)
+    _, neighbors, degrees, *rounds, pairs, core = rows_written
+    assert (neighbors, degrees, pairs, core) == (2 * len(edges), 45, 8, peeled.remaining.rows)
+    assert rounds == [3] * 7 + [31, 0]
 
 
 def test_long_chains_are_peeled_in_few_rounds(frame, configure, monkeypatch):
@@ -145,13 +149,26 @@ def test_short_paths_are_exhausted_when_pairs_compete_for_free_vertices(frame, c
     assert len(found) == grown.rows == 13
 
 
+def test_the_search_swaps_a_long_path_in_few_steps_and_frees_them(
+    frame, configure, rows_written, step_folders
+):
+    configure(settings.TASK_ROWS, 300)
+    chain = brute.path(range(1000))
+    graph = Graph.from_rows(frame(chain))
+    found = enlarge(graph, frame(chain[1::2]))
+    assert sorted(ends(found.pairs.collect())) == chain[::2] and found.upper_bound == 500
+    assert len(rows_written) < 40
+    graph.release()
+    assert step_folders() == 1
+
+
 def test_the_forest_swaps_a_long_augmenting_path(frame):
     chain = brute.path(range(10))
     forest = grow_forest(Graph.from_rows(frame(chain)), frame(chain[1::2]))
     assert sorted(ends(forest.pairs.df.collect())) == chain[::2]
 
 
-def test_the_forest_finds_paths_that_lead_round_odd_cycles(frame):
+def test_the_search_finds_paths_that_lead_round_odd_cycles(frame):
     # Each free vertex lies on a five-cycle, and can only leave it the long way round.
     edges = [*brute.cycle(range(5)), *brute.cycle(range(10, 15)), (1, 11)]
     graphs = {"two cycles": (edges, [(1, 2), (3, 4), (11, 12), (13, 14)])}
@@ -159,9 +176,10 @@ def test_the_forest_finds_paths_that_lead_round_odd_cycles(frame):
         edges = sorted(brute.simple(brute.random_rows(seed, vertices=14, rows=17)))
         graphs[str(seed)] = (edges, brute.scan(edges))
     rows, start = ([(n, *e) for n, given in graphs.items() for e in given[at]] for at in (0, 1))
-    forest = grow_forest(Graph.from_rows(frame(rows, KEYED), ["name"]), frame(start, KEYED))
-    assert forest.exhausted
-    found = grouped(forest.vertices.df.collect(), "name")
+    graph = Graph.from_rows(frame(rows, KEYED), ["name"])
+    largest = enlarge(graph, frame(start, KEYED))
+    assert largest.size == largest.upper_bound
+    found = grouped(graph.mates(largest.pairs).collect(), "name")
     for name, (edges, _) in graphs.items():
         pairs = brute.check_mates(brute.simple(edges), by_id(found[name]))
         assert len(pairs) == brute.tutte_size(edges)
