@@ -32,16 +32,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgemate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    compute = commands.add_parser("compute", help="match an edge file and save the pairs")
-    compute.add_argument("input", help="file, folder or pattern of src,dst lines")
-    compute.add_argument("output", help="folder to create")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("input", help="file, folder or pattern of src,dst lines")
+    paths.add_argument("output", help="folder to create")
+    paths.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    paths.add_argument("--id-bits", type=int, choices=(32, 64), default=64)
+    paths.add_argument("--min-partitions", type=int, help="scan with at least so many tasks")
+    paths.add_argument("--many-files", action="store_true", help="write in parallel")
+
+    compute = commands.add_parser("compute", parents=[paths], help="match a file, save the pairs")
     compute.add_argument("algorithm", nargs="?", type=str.lower, choices=ALGORITHMS, default=GREEDY)
-    compute.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    compute.add_argument("--id-bits", type=int, choices=(32, 64), default=64)
     compute.add_argument("--skip-empty", action="store_true", help="make no folder for no pairs")
-    compute.add_argument("--many-files", action="store_true", help="write in parallel")
     compute.set_defaults(action=_compute)
 
+    strict = "as compute, but the algorithm is required and no pairs make no folder"
+    match = commands.add_parser("match", parents=[paths], help=strict)
+    match.add_argument("algorithm", type=str.lower, choices=ALGORITHMS)
+    match.set_defaults(action=_compute, skip_empty=True)
+
     verify = commands.add_parser("verify", help="check a matching file against its graph file")
     verify.add_argument("graph")
     verify.add_argument("matching")

@@ -41,13 +41,17 @@ class MatchRequest:
 
 @dataclass(frozen=True)
 class MatchOptions:
-    """How requests are treated. Without a ``default_algorithm`` each must name one."""
+    """How requests are treated. Without a ``default_algorithm`` each must name one.
+
+    ``min_partitions`` can raise the number of tasks that scan the input, but never lowers it.
+    """
 
     id_bits: int = 64
     default_algorithm: str | None = GREEDY
     skip_empty: bool = False
     single_file: bool = True
     seed: int = DEFAULT_SEED
+    min_partitions: int | None = None
 
 
 STANDARD = MatchOptions()
@@ -57,8 +61,9 @@ STANDARD = MatchOptions()
 class MatchReport:
     """What became of one request.
 
-    ``seconds``, and for greedy ``rounds``, describe the run that it shared with the other requests
-    for the same algorithm. The time includes reading but not saving.
+    Times run from the start of the scan until the pairs are counted. ``batch_seconds`` covers all
+    the requests that were served together. ``seconds`` is the request's own time, which it has only
+    if it was served alone.
     """
 
     input_path: str
@@ -69,6 +74,7 @@ class MatchReport:
     size: int | None = None
     rounds: int | None = None
     seconds: float | None = None
+    batch_seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -93,7 +99,7 @@ class MatchBatch:
             self.scan.edges.sparkSession,
             map(astuple, self.reports),
             "input_path STRING, output_path STRING, algorithm STRING, status STRING, "
-            "edge_rows BIGINT, size BIGINT, rounds INT, seconds DOUBLE",
+            "edge_rows BIGINT, size BIGINT, rounds INT, seconds DOUBLE, batch_seconds DOUBLE",
         )
 
 
@@ -102,7 +108,8 @@ def match_files(
 ) -> MatchBatch:
     """Serve requests as if in order. One that fails writes nothing and stops no other."""
     started = time.perf_counter()
-    scan = scan_files(spark, (r.input_path for r in requests), LineFormat(options.id_bits))
+    paths = (request.input_path for request in requests)
+    scan = scan_files(spark, paths, LineFormat(options.id_bits), options.min_partitions)
     reports = _admit(spark, requests, scan, options)
     admitted = [report for report in reports if report.status == WRITTEN]
     graphs, runs = {}, {}
@@ -124,17 +131,18 @@ def match_files(
     targets = {report.output_path: key(report) for report in admitted}
     counted, _ = side_by_side(
         spark,
-        pairs.groupBy(*keys).agg(F.count("*"), F.max("matched_round")).collect,
+        # Greedy's pairs have no round, because its one scan takes them all.
+        pairs.groupBy(*keys).agg(F.count("*"), F.expr("coalesce(max(matched_round), 1)")).collect,
         partial(write_matchings, pairs, keys, targets, options.single_file),
     )
     totals = {(number, algorithm): rest for number, algorithm, *rest in counted}
 
     def measured(report: MatchReport) -> MatchReport:
-        shared = runs[report.algorithm]
+        shared = runs[report.algorithm].seconds
+        own = shared if len(requests) == 1 else None
         size, rounds = totals.get(key(report), (0, 0))
-        rounds = shared.matching.rounds if rounds is None else rounds
         log.info("saved %d %s pairs in %s", size, report.algorithm, report.output_path)
-        return replace(report, size=size, rounds=rounds, seconds=shared.seconds)
+        return replace(report, size=size, rounds=rounds, seconds=own, batch_seconds=shared)
 
     reports = [measured(report) if report.status == WRITTEN else report for report in reports]
     return MatchBatch(reports, scan, graphs, runs)

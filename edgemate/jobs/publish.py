@@ -17,6 +17,7 @@ from edgemate.plans.concurrent import side_by_side
 from edgemate.plans.joins import lookup, union_all
 from edgemate.plans.scratch import Sized, store
 from edgemate.sources import folders
+from edgemate.sources.tables import literal_table
 from edgemate.sources.text import as_targets, folder_per_name, read_saved_lines, write_matchings
 
 log = logging.getLogger(__name__)
@@ -35,13 +36,14 @@ def publish_missing(
     missing = {name: paths[name] for name in names[:limit]}
     if not missing:
         return []
-    graph = Graph.from_rows(edges.where(F.col(key).isin(list(missing))), [key])
+    wanted = Sized(literal_table(spark, zip(missing), f"{key} STRING"), len(missing))
+    graph = Graph.from_rows(lookup(edges, wanted, [key], "semi"), [key])
     run = run_algorithm(graph, GREEDY)
     for path in missing.values():
         if folders.exists(spark, path):
             kept = folders.set_aside(spark, path)
             log.warning("%s was half-written and is kept as %s", path, kept)
-    write_matchings(run.matching.pairs, [key], as_targets(missing))
+    write_matchings(run.matching.pairs, [key], as_targets(missing), single_file=False)
     return list(missing)
 
 
@@ -77,7 +79,7 @@ def profile_choose_match(
     )
     pairs = union_all([finished.labelled_pairs([key]) for finished in runs])
     require_maximal_matching(graph, Sized(pairs, sum(finished.matching.size for finished in runs)))
-    write_matchings(pairs, [key], as_targets(paths))
+    write_matchings(pairs, [key], as_targets(paths), single_file=False)
     return lookup(graph.mates(pairs), advice, [key]).select(key, "id", "algorithm", "mate")
 
 

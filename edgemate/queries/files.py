@@ -98,7 +98,11 @@ def _serve(
 
 
 def _match_every_file(
-    spark: SparkSession, data_dir: str, output_dir: str | None, algorithms: list[str]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    algorithms: list[str],
+    options: MatchOptions = match_files.STANDARD,
 ) -> tuple[_RestoredFiles, MatchBatch]:
     paths, folder = _graph_files(spark, data_dir), output_folder(spark, output_dir)
     requests = [
@@ -106,7 +110,7 @@ def _match_every_file(
         for name, path in paths.items()
         for algorithm in algorithms
     ]
-    return paths, _serve(spark, requests, folder, match_files.STANDARD)
+    return paths, _serve(spark, requests, folder, options)
 
 
 def greedy_match_files(
@@ -131,7 +135,8 @@ def match_save_verify(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save both matchings of every edge file, and pass each saved file through the verifier."""
-    paths, batch = _match_every_file(spark, data_dir, output_dir, list(ALGORITHMS))
+    in_parallel = MatchOptions(single_file=False)
+    paths, batch = _match_every_file(spark, data_dir, output_dir, list(ALGORITHMS), in_parallel)
     saved = [report for report in batch.reports if report.status == match_files.WRITTEN]
     verdicts = verify_files(spark, [(report.input_path, report.output_path) for report in saved])
     outcomes = {

@@ -4,8 +4,10 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.functions.lines import (
@@ -16,8 +18,10 @@ from edgemate.functions.lines import (
     parse_lines,
 )
 from edgemate.operators.edges import canonical_edges, complete_rows
+from edgemate.plans.concurrent import for_each, side_by_side
 from edgemate.plans.joins import lookup
-from edgemate.plans.scratch import Sized, store
+from edgemate.plans.scratch import Sized, scratch_folder, store
+from edgemate.session import session_with
 from edgemate.sources import folders
 from edgemate.sources.tables import literal_table
 
@@ -27,6 +31,8 @@ log = logging.getLogger(__name__)
 # three bytes that no line accounts for, or two if the last line has no line feed.
 _LOST_BYTE_ORDER_MARK = "max(file_size) - sum(line_bytes) IN (2, 3)"
 _COMPRESSED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_HIDDEN_PREFIXES = (".", "_")
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 class MalformedFileError(ValueError):
@@ -47,7 +53,7 @@ class InputReport:
     @property
     def error(self) -> Exception | None:
         if not self.found:
-            return FileNotFoundError(f"{self.path} does not exist")
+            return FileNotFoundError(f"{self.path} does not exist or holds no data file")
         if self.bad_lines:
             return MalformedFileError(f"{self.path} has {self.bad_lines} malformed line(s)")
         return None
@@ -61,7 +67,7 @@ class Scan:
     inputs: dict[str, InputReport]
 
     def edges_of(self, paths: Iterable[str]) -> DataFrame:
-        return self.edges.where(F.col("input_no").isin([self.inputs[p].input_no for p in paths]))
+        return _of_inputs(self.edges, [self.inputs[path] for path in paths], "semi")
 
     def named(self, df: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
         """Replace ``input_no`` in ``df`` by ``column``, the name that ``paths`` has for it."""
@@ -75,35 +81,86 @@ def _arguments(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Sized
     return Sized(literal_table(spark, rows, schema), len(rows))
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, int]) -> DataFrame:
-    """The lines under existing files, folders or patterns, each marked with its ``input_no``.
+def _of_inputs(edges: DataFrame, reports: Sequence[InputReport], how: str) -> DataFrame:
+    numbers = sorted({(report.input_no,) for report in reports})
+    return lookup(edges, _arguments(edges.sparkSession, numbers, "input_no INT"), ["input_no"], how)
 
-    Only LF ends a line. ``file_no`` and ``file_size`` describe the data file, with no size for a
-    compressed one.
+
+def _data_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """What to hand to Spark's reader for a file, folder or pattern, each with its data files.
+
+    The reader skips a file whose name starts with a dot or an underscore even if it is asked for by
+    that name, so such a file is read from a copy. Inside a folder they are markers and stay unread.
     """
-    columns = ("input_no", "file_no", "if(plain, file_size, NULL) AS file_size", "raw_line")
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    listed = [(file, no) for path, no in paths.items() for file in reader.text(path).inputFiles()]
+    matches = folders.glob(spark, path)
+    if path.rstrip("/").rpartition("/")[2].startswith(_HIDDEN_PREFIXES):
+        sources = [_visible_copy(spark, match) for match in matches]
+    else:
+        sources = [path] if matches else []
+    listed = {source: _reader(spark).text(source).inputFiles() for source in sources}
+    return {source: files for source, files in listed.items() if files}
+
+
+def _visible_copy(spark: SparkSession, path: str) -> str:
+    if not folders.is_file(spark, path):
+        return path
+    copy = f"{scratch_folder(spark, 'copy').path}/copy{path.rpartition('/')[2]}"
+    folders.copy_file(spark, path, copy)
+    return copy
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(lineSep="\n", recursiveFileLookup=True)
+
+
+def _finely_split(spark: SparkSession, sources: Iterable[str], partitions: int) -> SparkSession:
+    """A session whose splits are small enough for so many partitions, and never larger than now."""
+    matches = [match for source in sources for match in folders.glob(spark, source)]
+    total = sum(for_each(spark, partial(folders.total_bytes, spark), matches))
+    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return session_with(spark, {_SPLIT_BYTES: min(largest, max(1, total // partitions))})
+
+
+def read_lines(
+    spark: SparkSession, paths: Mapping[str, int], min_partitions: int | None = None
+) -> tuple[DataFrame, set[str]]:
+    """The lines under files, folders or patterns, and those of the paths that hold any data file.
+
+    Only LF ends a line. Each is marked with the ``input_no`` of its path, and with the ``file_no``
+    and ``file_size`` of its data file, which has no size if it is compressed. ``min_partitions`` can
+    raise the number of tasks that read splittable files, but never lowers it.
+    """
+    listings = dict(zip(paths, for_each(spark, partial(_data_files, spark), paths), strict=True))
+    listed = [(f, paths[path]) for path, own in listings.items() for f in chain(*own.values())]
+    sources = list(dict.fromkeys(chain(*listings.values())))
+    session = _finely_split(spark, sources, min_partitions) if min_partitions else spark
     files = _arguments(
-        spark,
+        session,
         [(f, no, n, not f.endswith(_COMPRESSED_SUFFIXES)) for n, (f, no) in enumerate(listed)],
         "file STRING, input_no INT, file_no INT, plain BOOLEAN",
     )
-    lines = reader.text(list(paths)).selectExpr(
-        "value AS raw_line", "input_file_name() AS file", "_metadata.file_size"
-    )
-    return lookup(lines, files, ["file"]).selectExpr(*columns)
+    lines = _reader(session).text(sources)
+    lines = lines.selectExpr("value AS raw_line", "input_file_name() AS file", "_metadata.file_size")
+    columns = ("input_no", "file_no", "if(plain, file_size, NULL) AS file_size", "raw_line")
+    found = {path for path, own in listings.items() if own}
+    return lookup(lines, files, ["file"]).selectExpr(*columns), found
 
 
 def scan_files(
-    spark: SparkSession, paths: Iterable[str], line_format: LineFormat = MATCHER_FORMAT
+    spark: SparkSession,
+    paths: Iterable[str],
+    line_format: LineFormat = MATCHER_FORMAT,
+    min_partitions: int | None = None,
 ) -> Scan:
-    """Parse many inputs at once. One that is missing or malformed is logged and gives no rows."""
+    """Parse many inputs at once. One that is missing or malformed is logged and gives no rows.
+
+    A path without any data file, such as the folder of a crashed job, counts as missing.
+    """
     numbers = {path: number for number, path in enumerate(dict.fromkeys(paths))}
-    found = {path: number for path, number in numbers.items() if folders.glob(spark, path)}
-    lines = parse_lines(read_lines(spark, found), "raw_line", line_format)
+    raw_lines, found = read_lines(spark, numbers, min_partitions)
     measures = (f"{line_format.is_bad} AS bad", "octet_length(raw_line) + 1 AS line_bytes")
-    parsed = store(lines.selectExpr("input_no", "file_no", "file_size", "src", "dst", *measures)).df
+    columns = ("input_no", "file_no", "file_size", "src", "dst", *measures)
+    parsed = store(parse_lines(raw_lines, "raw_line", line_format).selectExpr(*columns), spark).df
     per_file = parsed.groupBy("input_no", "file_no").agg(
         F.expr("count(src) AS edge_rows"),
         F.expr("count_if(src = dst) AS loop_rows"),
@@ -118,12 +175,14 @@ def scan_files(
     failed = [report for report in inputs.values() if report.error]
     for report in failed:
         log.error("cannot read edges: %s", report.error)
-    accepted = ~F.col("input_no").isin([report.input_no for report in failed])
-    return Scan(complete_rows(parsed).where(accepted).select("input_no", "src", "dst"), inputs)
+    edges = complete_rows(parsed).select("input_no", "src", "dst")
+    return Scan(_of_inputs(edges, failed, "anti") if failed else edges, inputs)
 
 
-def _read_strictly(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
-    scan = scan_files(spark, [path], line_format)
+def _read_strictly(
+    spark: SparkSession, path: str, line_format: LineFormat, min_partitions: int | None = None
+) -> DataFrame:
+    scan = scan_files(spark, [path], line_format, min_partitions)
     if error := scan.inputs[path].error:
         raise error
     return scan.edges.drop("input_no")
@@ -133,8 +192,7 @@ def read_edges(
     spark: SparkSession, path: str, id_bits: int = 64, min_partitions: int | None = None
 ) -> DataFrame:
     """The ``src, dst`` of each non-empty line. Any line that is not two integers is an error."""
-    edges = _read_strictly(spark, path, LineFormat(id_bits))
-    return edges.repartition(min_partitions) if min_partitions else edges
+    return _read_strictly(spark, path, LineFormat(id_bits), min_partitions)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -156,8 +214,9 @@ def write_lines(
     """
     spark, made = lines.sparkSession, []
     by_parent = defaultdict(list)
-    for target in targets:
-        if folders.exists(spark, target):
+    occupied = for_each(spark, partial(folders.exists, spark), targets)
+    for target, exists in zip(targets, occupied, strict=True):
+        if exists:
             raise FileExistsError(f"{target} already exists")
         by_parent[folders.qualify(spark, target).rpartition("/")[0]].append(target)
     keys = {name: kind for name, kind in lines.dtypes if name != "value"}
@@ -170,9 +229,11 @@ def write_lines(
             writer = routed.repartition("slot").write.option("maxRecordsPerFile", 0)
         with folders.TemporaryFolder(spark, parent, "_staging") as staging:
             writer.partitionBy("slot").text(staging)
-            for slot, target in enumerate(siblings):
-                if _publish(spark, f"{staging}/slot={slot}", target, skip_empty):
-                    made.append(target)
+            moves = (
+                partial(_publish, spark, f"{staging}/slot={slot}", target, skip_empty)
+                for slot, target in enumerate(siblings)
+            )
+            made += compress(siblings, side_by_side(spark, *moves))
     return made
 
 
@@ -227,6 +288,6 @@ def export_lines(lines: DataFrame, column: str, parent: str) -> dict[str, str]:
 
 def read_saved_lines(spark: SparkSession, column: str, paths: Mapping[str, str]) -> DataFrame:
     """The ``raw_line`` of the files in a folder per name, with that name as ``column``."""
-    lines = read_lines(spark, {path: number for number, path in enumerate(paths.values())})
+    lines, _ = read_lines(spark, {path: number for number, path in enumerate(paths.values())})
     names = _arguments(spark, list(enumerate(paths)), f"input_no INT, {column} STRING")
     return lookup(lines, names, ["input_no"]).select(column, "raw_line")

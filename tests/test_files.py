@@ -1,25 +1,31 @@
 """Edge files and the jobs on them. The broken lines and folders are made up for the tests."""
 
 import gzip
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgemate import (
     Graph,
     MalformedFileError,
+    MatchRequest,
     match_file,
+    match_files,
     read_edges,
     read_pairs,
     verify_file,
+    verify_files,
     write_matching,
 )
-from edgemate.cli import main
+from edgemate.cli import main, ready_made_jobs
 from edgemate.functions.lines import MATCHER_FORMAT, VERIFIER_FORMAT, LineFormat, parse_lines
 from edgemate.jobs import publish
 from edgemate.jobs.resume import ResumableLuby
 from edgemate.plans.scratch import Sized
 from edgemate.sources import folders
+from edgemate.sources.text import read_lines
 from tests import brute, handmade
 
 # Line: its status for the matcher, with 32-bit ids, and for the verifier.
@@ -88,6 +94,53 @@ def test_patterns_and_compressed_files(spark, file, tmp_path):
     assert sorted(edges.collect()) == [(1, 2), (3, 4)]
 
 
+def test_nothing_passes_the_verifier_unread(spark, file, tmp_path):
+    graph, stray = file(b"1,2\n2,3\n", "_g.csv"), b"1,2\n8,9\n"
+    (tmp_path / "crashed" / "_temporary").mkdir(parents=True)
+    file(stray, "crashed/_temporary/part-00000")
+    reasons = {
+        file(stray, "_m.csv"): "not_in_graph",
+        file(stray, ".m.csv"): "not_in_graph",
+        f"{tmp_path}/crashed": "malformed_matching",
+        file(b"", "empty.csv"): "ok",
+    }
+    verdicts = verify_files(spark, [(graph, matching) for matching in reasons])
+    assert [verdict.reason for verdict in verdicts] == list(reasons.values())
+    assert match_file(spark, graph, f"{tmp_path}/out").size == 1
+
+
+def test_a_minimum_of_partitions_splits_the_scan_and_never_merges_it(spark, file, configure):
+    paths = {file(b"10,20\n" * 1000): 0}
+    configure("spark.sql.files.maxPartitionBytes", 1500)
+    for wanted, expected in ((None, 4), (1, 4), (30, 30)):
+        lines, _ = read_lines(spark, paths, wanted)
+        counts = lines.groupBy(F.spark_partition_id()).count().collect()
+        assert len(counts) == expected and sum(count for _, count in counts) == 1000
+
+
+def test_a_shared_time_is_not_shown_as_one_graphs_own(spark, file, tmp_path):
+    large = "".join(f"{a},{b}\n" for a, b in brute.path(range(3000))).encode()
+    inputs = [file(b"1,2\n", "tiny"), file(large, "large")]
+    requests = [MatchRequest(path, f"{path}.out", "luby") for path in inputs]
+    reports = match_files(spark, requests).reports
+    assert [report.seconds for report in reports] == [None, None]
+    assert reports[0].batch_seconds == reports[1].batch_seconds > 0
+    assert [r.rounds for r in reports] == [1, max(brute.luby(brute.path(range(3000))).values())]
+
+
+@pytest.mark.parametrize(
+    "job", ["luby_best_seed", "greedy_batch_resume", "profile_choose_match", "match_save_verify"]
+)
+def test_jobs_that_promise_no_single_file_write_several(spark, configure, tmp_path, job):
+    edges = brute.path(range(80))[::2]
+    lines = [(a, "g", f"{a},{b}") for a, b in edges]
+    given = {"social_edges": edges, "suite_edges": [("g", *e) for e in edges], "edge_lines": lines}
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ready_made_jobs()[job](spark, handmade.write_tables(tmp_path, given), f"{tmp_path}/out")
+    per_folder = Counter(path.parent for path in (tmp_path / "out").rglob("part-*.txt"))
+    assert min(per_folder.values()) > 1
+
+
 def test_writing_makes_one_file_in_a_new_folder(frame, tmp_path):
     pairs, target = frame([(2, 1), (-3, 4), (5, None)]).repartition(3), tmp_path / "deep" / "out"
     assert write_matching(pairs, str(target))
@@ -133,7 +186,9 @@ def test_a_failed_run_writes_nothing(spark, file, tmp_path):
 
 def test_the_command_line(spark, file, tmp_path, capsys):
     graph, output = file(b"1,2\n2,3\n"), f"{tmp_path}/out"
-    assert main(["compute", graph, output, "LUBY"], spark) == 0
+    with pytest.raises(SystemExit):
+        main(["match", graph, output], spark)
+    assert main(["match", graph, output, "LUBY", "--min-partitions", "3"], spark) == 0
     assert main(["compute", graph, output], spark) == 1
     assert main(["verify", graph, output], spark) == 0
     assert main(["verify", graph, graph], spark) == 1
