@@ -80,7 +80,7 @@ class ChangingGraph:
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting graph, unless there already is one."""
         state = ("true AS present", "false AS was_present", "NULL AS event_ts", "NULL AS event_id")
-        self.table.upsert(0, simple_edges(rows).selectExpr(*PAIR, *state))
+        self.table.upsert(0, Sized(simple_edges(rows).selectExpr(*PAIR, *state), rows.count()))
 
     def merge(self, batch_no: int, changes: Sized) -> None:
         """Write the pairs for which a batch has a newer decision. A replay changes nothing."""
@@ -88,7 +88,8 @@ class ChangingGraph:
         newer = self.table.beside_stored(latest, batch_no).where(
             "old_event_id IS NULL OR (event_ts, event_id) > (old_event_ts, old_event_id)"
         )
-        self.table.upsert(batch_no, newer.withColumn("was_present", F.expr("old_present IS TRUE")))
+        decided = newer.withColumn("was_present", F.expr("old_present IS TRUE"))
+        self.table.upsert(batch_no, Sized(decided, changes.rows))
 
     def flips(self, batch_no: int) -> DataFrame:
         """The edges that a batch made ``present`` or absent."""

@@ -1,7 +1,8 @@
 """Jobs that load and update stored tables, in batches or from streams.
 
 The streaming jobs replay their input table in several deliveries, stopping after each and resuming
-from stored progress. They return what their stored table holds at the end.
+from stored progress. They return what their stored table holds at the end. A job that was stopped
+carries on when it is called again with the same ``output_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from edgemate.streaming.changes import DailyChanges, EdgeState, LiveDegrees
 from edgemate.streaming.claims import VerifyClaims
 from edgemate.streaming.ingest import IngestEdgeLines
 from edgemate.streaming.matching import FirstFitMatching, MaintainedMatching
-from edgemate.streaming.replay import DELIVERIES, replay, with_delivery
+from edgemate.streaming.replay import replay, with_delivery
 
 _ARRIVAL = "unix_micros(arrived_ts)"
 
@@ -57,10 +58,11 @@ def merge_edge_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the social graph and merge the change feed into it, batch by batch as it arrived."""
-    graph = ChangingGraph(spark, f"{output_folder(spark, output_dir)}/graph")
+    folder, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "edge_changes")
+    graph = ChangingGraph(spark, f"{folder}/graph")
     graph.start_from(read_table(spark, data_dir, "social_edges"))
-    changes = with_delivery(read_table(spark, data_dir, "edge_changes"), DELIVERIES, _ARRIVAL)
-    for delivery in range(DELIVERIES):
+    changes, deliveries = with_delivery(feed, folder, arrival=_ARRIVAL)
+    for delivery in range(deliveries):
         batch = changes.where(f"delivery = {delivery}")
         graph.merge(delivery + 1, Sized(batch, batch.count()))
     return graph.edges()

@@ -38,7 +38,7 @@ class EdgeState(StreamJob):
             f"greatest(decision, struct({stored})) AS decision",
             "changes + coalesce(old_changes, 0) AS changes",
         )
-        self.state.upsert(version, merged.select(*PAIR, "decision.*", "changes"))
+        self.state.upsert(version, Sized(merged.select(*PAIR, "decision.*", "changes"), batch.rows))
 
 
 class LiveDegrees(StreamJob):
@@ -52,7 +52,7 @@ class LiveDegrees(StreamJob):
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting graph and its degrees, unless that has been done."""
         self.graph.start_from(rows)
-        self.degrees.upsert(0, degrees(self.graph.edges()))
+        self.degrees.upsert(0, Sized(degrees(self.graph.edges()), 2 * rows.count()))
 
     def apply(self, batch: Sized, version: int) -> None:
         self.graph.merge(version, batch)

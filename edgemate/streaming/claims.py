@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.operators.edges import HAS_BOTH_ENDS, canonical_edges
+from edgemate.operators.edges import HAS_BOTH_ENDS, distinct_pairs
 from edgemate.operators.verify import FAULT_COUNTS
-from edgemate.plans.joins import lookup, union_all
+from edgemate.plans.joins import union_all
 from edgemate.plans.scratch import Sized, store
 from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob
 
 _ROW_COUNTS, _FAULTS = FAULT_COUNTS[:2], FAULT_COUNTS[2:]
+_ENDS = ["src", "dst"]
 
 
 class VerifyClaims(StreamJob):
@@ -18,11 +19,13 @@ class VerifyClaims(StreamJob):
 
     Spark's state store counts how often each pair and vertex of a claim has occurred, so a fault is
     found even when its rows come in different batches. A faulty vertex has its id at both ends.
+    The graph is stored by pair when the job is first set up, so a batch need not scan it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         super().__init__(spark, folder)
-        self._graph = canonical_edges(edges)
+        self._graph = Table(spark, f"{folder}/graph", "src BIGINT, dst BIGINT", _ENDS, True)
+        self._graph.upsert(0, Sized(distinct_pairs(edges), edges.count()))
         self.faults = Table(
             spark,
             f"{folder}/faults",
@@ -62,16 +65,14 @@ class VerifyClaims(StreamJob):
             *(f"{c} + coalesce(old_{c}, 0) AS {c}" for c in _FAULTS),
         )
         valid = F.expr(f"null_rows + {' + '.join(_FAULTS)} = 0")
-        self.verdicts.upsert(version, updated.withColumn("valid", valid))
+        self.verdicts.upsert(version, Sized(updated.withColumn("valid", valid), batch.rows))
 
     def _faults_among(self, totals: Sized) -> DataFrame:
-        ends = ["src", "dst"]
         pairs = totals.df.where("kind = 'pair'")
-        asked = Sized(pairs.select(*ends).distinct(), totals.rows)
-        known = lookup(self._graph, asked, ends, "semi").distinct()
+        known = self._graph.read_keys(Sized(pairs.select(*_ENDS).distinct(), totals.rows), 1)
         offenders = {
             "duplicate_pairs": pairs.where("total > 1"),
-            "foreign_pairs": pairs.join(known, ends, "anti"),
+            "foreign_pairs": pairs.join(known, _ENDS, "anti"),
             "shared_vertices": totals.df.where("kind = 'vertex' AND total > 1"),
         }
         faults = [rows.withColumn("kind", F.lit(kind)) for kind, rows in offenders.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.jobs.graph_tables import PAIR, ChangingGraph
-from edgemate.operators.edges import edge_ends, vertices
+from edgemate.operators.edges import SMALLER_FIRST, edge_ends, vertices
 from edgemate.operators.graph import Graph
 from edgemate.operators.greedy import greedy_matching, ordered_matching
 from edgemate.plans.joins import join_vertices
@@ -35,8 +35,8 @@ class FirstFitMatching(StreamJob):
         named = _vertices(batch)
         taken = Sized(self.accepted.read_keys(named, version).select("id"), named.rows)
         offers = Sized(join_vertices(batch.df, taken, how="anti"), batch.rows)
-        pairs = ordered_matching(offers, ["arrived_ts", "event_id"], (), "event_id").pairs
-        self.accepted.upsert(version, edge_ends(pairs, "event_id", *PAIR))
+        new = ordered_matching(offers, ["arrived_ts", "event_id"], (), "event_id")
+        self.accepted.upsert(version, Sized(edge_ends(new.pairs, "event_id", *PAIR), 2 * new.size))
 
     def pairs(self) -> DataFrame:
         """The accepted edges: ``event_id``, with ``src`` and ``dst`` as they came."""
@@ -54,18 +54,22 @@ class MaintainedMatching(StreamJob):
         super().__init__(spark, folder)
         self.graph = ChangingGraph(spark, f"{folder}/graph")
         self.mates = Table(spark, f"{folder}/mates", "id BIGINT, mate BIGINT", ["id"])
+        schema, arc = "id BIGINT, neighbor BIGINT, present BOOLEAN", ["id", "neighbor"]
+        self._neighbors = Table(spark, f"{folder}/neighbors", schema, arc, lookup_by=["id"])
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting graph and its greedy matching, unless that has been done."""
         self.graph.start_from(rows)
         if not self.mates.next_version():
-            edges = self.graph.edges()
-            matching = greedy_matching(Graph.from_simple(Sized(edges, edges.count())))
-            self.mates.upsert(0, edge_ends(matching.pairs, other="mate"))
+            edges = Sized(self.graph.edges(), self.graph.edges().count())
+            self._neighbors.upsert(0, Sized(edge_ends(edges.df, "true AS present"), 2 * edges.rows))
+            matching = greedy_matching(Graph.from_simple(edges))
+            self.mates.upsert(0, Sized(edge_ends(matching.pairs, other="mate"), 2 * matching.size))
 
     def apply(self, batch: Sized, version: int) -> None:
         self.graph.merge(version, batch)
         flips = self.graph.flips(version)
+        self._neighbors.upsert(version, Sized(edge_ends(flips, "present"), 2 * batch.rows))
         cut = edge_ends(flips.where("NOT present"), other="mate")
         at_risk = self.mates.read_keys(_vertices(Sized(flips, batch.rows)), version)
         freed = store(at_risk.join(cut, ["id", "mate"], "semi"))
@@ -79,17 +83,13 @@ class MaintainedMatching(StreamJob):
         added = ordered_matching(Sized(free_ended, candidates.rows), ["xxhash64(src, dst)", *PAIR])
         unpaired = freed.df.selectExpr("id", "NULL AS mate")
         updates = edge_ends(added.pairs, other="mate").union(unpaired)
-        self.mates.upsert(version, updates.groupBy("id").agg(F.expr("max(mate) AS mate")))
+        updates = updates.groupBy("id").agg(F.expr("max(mate) AS mate"))
+        self.mates.upsert(version, Sized(updates, 2 * added.size + freed.rows))
 
     def _edges_at(self, ids: Sized, version: int) -> DataFrame:
         """The edges that are present after ``version`` and touch one of the ``ids``."""
-
-        def touching(rows: DataFrame) -> DataFrame:
-            marked = join_vertices(rows, ids, how="left")
-            return marked.where("src_mate IS NOT NULL OR dst_mate IS NOT NULL")
-
-        rows = self.graph.table.read_some(touching, version + 1)
-        return rows.where("present").select(*PAIR, "present")
+        arcs = self._neighbors.read_keys(ids, version + 1)
+        return arcs.where("present").toDF(*PAIR, "present").selectExpr(*SMALLER_FIRST, "present")
 
     def current(self) -> DataFrame:
         """Every vertex that has an edge, with its ``mate``."""

@@ -4,26 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate import settings
-from edgemate.session import STATE_ON_DISK
+from edgemate.session import STATE_ON_DISK, session_with
 from edgemate.sources import folders
+from edgemate.sources.versioned import Table
 from edgemate.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def with_delivery(table: DataFrame, deliveries: int, arrival: str | None = None) -> DataFrame:
-    """Add ``delivery``, counted from 0, which splits the rows into parts of about equal size.
+def with_delivery(
+    table: DataFrame, folder: str, deliveries: int = DELIVERIES, arrival: str = "xxhash64(*)"
+) -> tuple[DataFrame, int]:
+    """Add ``delivery``, which numbers parts of about equal size from 0; also return their count.
 
-    With a numeric SQL expression ``arrival``, no row comes in a later part than a row that arrived
-    after it.
+    The parts follow the integer SQL expression ``arrival``. Their bounds are stored in ``folder``
+    by the first call, so that a job which is started again splits the table the same way.
     """
-    if arrival is None:
-        turn = f"int(monotonically_increasing_id() % {deliveries})"
-    else:
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        ends = table.agg(F.percentile_approx(F.expr(arrival), shares)).first()[0] or []
-        turn = " + ".join(["0", *(f"int({arrival} > {end})" for end in ends[:-1])])
-    return table.withColumn("delivery", F.expr(turn))
+    bounds = Table(table.sparkSession, f"{folder}/delivery_bounds", "ends ARRAY<BIGINT>")
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    arrivals = table.withColumn("arrival", F.expr(arrival))
+    bounds.upsert(0, arrivals.agg(F.percentile_approx("arrival", shares).alias("ends")))
+    ends = bounds.read().first().ends or []
+    turn = " + ".join(["0", *(f"int(arrival > {end})" for end in ends[:-1])])
+    return arrivals.withColumn("delivery", F.expr(turn)).drop("arrival"), len(ends)
 
 
 def _stream_session(spark: SparkSession, rows: int) -> SparkSession:
@@ -31,29 +34,31 @@ def _stream_session(spark: SparkSession, rows: int) -> SparkSession:
 
     Spark never coalesces these, and each one commits its own files in every batch.
     """
-    session = spark.newSession()
-    for key, value in (STATE_ON_DISK | spark.conf.getAll).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
     needed = max(spark.sparkContext.defaultParallelism, rows // settings.task_rows(spark))
-    session.conf.set(settings.SHUFFLE_PARTITIONS, min(needed, settings.shuffle_partitions(spark)))
-    return session
+    partitions = {settings.SHUFFLE_PARTITIONS: min(needed, settings.shuffle_partitions(spark))}
+    return session_with(spark, STATE_ON_DISK | spark.conf.getAll | partitions)
 
 
 def replay(
-    job: StreamJob, table: DataFrame, arrival: str | None = None, deliveries: int = DELIVERIES
+    job: StreamJob, table: DataFrame, arrival: str = "xxhash64(*)", deliveries: int = DELIVERIES
 ) -> None:
-    """Land a table in the job's new ``inbox`` folder part by part.
+    """Land a table in the job's ``inbox`` folder part by part.
 
     The job is started after each delivery and stops when it has caught up, so every batch but the
-    first resumes from stored progress.
+    first resumes from stored progress. A replay that was stopped anywhere can be called again: it
+    finishes the batch that was under way and lands only the deliveries that are missing.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
     folders.make(spark, inbox)
     reader = _stream_session(spark, table.count()).readStream.schema(table.schema)
     stream = reader.parquet(inbox, recursiveFileLookup=True)
+    parts, count = with_delivery(table, job.folder, deliveries, arrival)
+    missing = [no for no in range(count) if not folders.exists(spark, f"{inbox}/{no:05d}")]
+    if len(missing) < count:
+        job.catch_up(stream)
     with folders.TemporaryFolder(spark, job.folder, "_deliveries") as waiting:
-        with_delivery(table, deliveries, arrival).write.partitionBy("delivery").parquet(waiting)
-        for delivery in range(deliveries):
+        parts.where(F.col("delivery").isin(missing)).write.partitionBy("delivery").parquet(waiting)
+        for delivery in missing:
             if folders.exists(spark, part := f"{waiting}/delivery={delivery}"):
                 folders.move(spark, part, f"{inbox}/{delivery:05d}")
                 job.catch_up(stream)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgemate import settings
 from edgemate.jobs.graph_tables import ChangingGraph, LineLoader, SimpleGraphTable
 from edgemate.plans.scratch import Sized
 from edgemate.sources import versioned
@@ -81,6 +82,16 @@ def test_merged_folders_keep_every_version_readable(counters, frame, monkeypatch
     assert counters.written_in(4).collect() == [(1, 4)]
 
 
+def test_a_small_batch_reads_only_some_files_of_a_table(spark, counters, frame, configure):
+    configure(settings.TASK_ROWS, 100)
+    counters.upsert(0, Sized(spark.range(800).selectExpr("id AS src", "1 AS dst"), 800))
+    batch = Sized(frame([(5, 10), (900, 10)], "src INT, dst INT"), 2)
+    assert len(counters.read().inputFiles()) == 8
+    assert 1 <= len(counters.beside_stored(batch, 1).inputFiles()) <= 2
+    counters.add(1, batch)
+    assert sorted(counters.read().where("dst > 1").collect()) == [(5, 11), (900, 10)]
+
+
 def test_a_rerun_replaces_the_simple_graph_and_its_quarantine(spark, frame, tmp_path):
     tables = SimpleGraphTable(spark, str(tmp_path))
     tables.load(frame([(8, 9), (7, 7)]))
