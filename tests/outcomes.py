@@ -204,16 +204,19 @@ def compute_entry_64bit(tables, rows):
 
 @check
 def matching_summary(tables, rows):
-    expected = [(name, run_size(tables.social, name), True) for name in ("greedy", "luby")]
-    assert sorted((row.algorithm, row.size, row.converged) for row in rows) == expected
+    luby_rounds = max(brute.luby(tables.social).values(), default=0)
+    rounds = {"greedy": min(luby_rounds, 1), "luby": luby_rounds}
+    expected = [(name, run_size(tables.social, name), rounds[name], True) for name in rounds]
+    assert sorted((row.algorithm, row.size, row.rounds, row.converged) for row in rows) == expected
+    assert 0 < rows[0].seconds != rows[1].seconds > 0
 
 
 @check
 def matching_accuracy(tables, rows):
     for given, result in each_graph(tables.suite, rows, "graph_name"):
         largest = brute.largest_size(simple(given))
-        sizes = {name: run_size(given, name) for name in ("greedy", "luby") if largest}
-        expected = [(name, size, largest, size / largest) for name, size in sizes.items()]
+        sizes = {name: run_size(given, name) for name in ("greedy", "luby")}
+        expected = [(n, s, largest, s / largest if largest else None) for n, s in sizes.items()]
         assert sorted((r.algorithm, r.size, r.largest_size, r.share) for r in result) == expected
 
 
@@ -460,8 +463,17 @@ def learn_edge_priority(tables, rows):
 @check
 def learn_algorithm_choice(tables, rows):
     graphs = {name: given for name, given in all_graphs(tables).items() if simple(given)}
-    for given, (row,) in each_graph(graphs, rows, "graph_name"):
+    whole = [row for row in rows if row.variant == "whole"]
+    for given, (row,) in each_graph(graphs, whole, "graph_name"):
         assert row.edges == len(simple(given))
         assert row.greedy_size == run_size(given, "greedy")
         assert row.luby_size == run_size(given, "luby")
-        assert row.predicted_algorithm == ("greedy" if row.predicted_advantage >= 0 else "luby")
+    assert len(rows) >= 4 * len(whole)
+    for row in rows:
+        worth = {
+            "greedy": math.log(row.greedy_size) - 0.05 * math.log(row.greedy_cost),
+            "luby": math.log(row.luby_size) - 0.05 * math.log(row.luby_cost),
+        }
+        choices = (row.predicted_algorithm, row.recommended_algorithm, "greedy", "luby")
+        regrets = [value for name, value in vars(row).items() if name.startswith("regret_")]
+        assert regrets == pytest.approx([max(worth.values()) - worth[name] for name in choices])

@@ -1,18 +1,20 @@
 """Components, profiles, estimates and models on graphs whose answers are known."""
 
 import itertools
+import os
 import random
 
 import numpy as np
 import pytest
 
 from edgemate import settings
-from edgemate.models.algorithm_choice import learn_algorithm_choice
+from edgemate.models.algorithm_choice import CHOICES, learn_algorithm_choice
 from edgemate.models.clusters import predict_vertex_clusters
 from edgemate.operators import components, profile
 from edgemate.operators.estimate import estimate_matching_size
 from edgemate.operators.graph import Graph
 from edgemate.operators.sparsify import sparsify_for_matching
+from edgemate.queries import learning
 from tests import brute
 
 
@@ -101,9 +103,25 @@ def test_the_learned_choice_finds_where_greedy_stops_paying(frame):
     timed = frame(
         runs,
         "name STRING, edges BIGINT, mean_degree DOUBLE, degree_spread DOUBLE, leaf_share DOUBLE, "
-        "greedy_size BIGINT, greedy_seconds DOUBLE, luby_size BIGINT, luby_seconds DOUBLE",
-    )
+        "greedy_size BIGINT, greedy_cost DOUBLE, luby_size BIGINT, luby_cost DOUBLE",
+    ).selectExpr("*", "if(mean_degree < 4, 'greedy', 'luby') AS recommended_algorithm")
     model, report = learn_algorithm_choice(timed, "name")
     expected = ["greedy"] * 4 + ["luby"] * 3
     for predictions in (report, model.predict(timed)):
         assert [row.predicted_algorithm for row in sorted(predictions.collect())] == expected
+    learned, *others = report.groupBy().sum(*(f"regret_{choice}" for choice in CHOICES)).first()
+    assert learned == 0 < min(others)
+
+
+def test_the_learned_edge_priority_gains_on_graphs_that_it_never_saw(spark):
+    report = learning.learn_edge_priority(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    unseen = report.where("split = 'test'").groupBy().sum("learned_size", "baseline_size")
+    learned, baseline = unseen.first()
+    assert learned > 1.02 * baseline
+
+
+def test_a_dense_graph_is_thinned_without_being_searched(frame, monkeypatch):
+    monkeypatch.delattr("edgemate.operators.sparsify.near_maximum_matching")
+    edges = list(itertools.product(range(60), range(100, 300)))
+    kept = sparsify_for_matching(frame(edges)).select("id", "neighbor").collect()
+    assert len(kept) == 4 * 260 and brute.largest_size(brute.simple(kept)) == 60
