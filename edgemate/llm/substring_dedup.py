@@ -28,18 +28,18 @@ from edgemate.llm.frames import (
     component_leaders,
     per_document,
     short_lived_shuffles,
-    with_repeated,
 )
 from edgemate.llm.minhash import Banding, similar_links
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.concurrent import side_by_side
-from edgemate.plans.joins import lookup, union_all
+from edgemate.plans.joins import lookup, sample_for_skew, union_all, with_totals
 from edgemate.plans.scratch import Sized, Stored, store
 
 # A unit is a paragraph or a run of windows: the words from ``start`` up to ``end``.
 _UNIT = "start INT, end INT, paragraph BOOLEAN, band BIGINT, digest BIGINT"
 _SPAN = [*KEY, "start", "end"]
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+_FIRST_ID = {"first_id": ("min", "id")}
 _BYTES_PER_ROW = 100
 
 
@@ -165,27 +165,23 @@ def _band(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa
 def _collisions(corpus: Corpus, rules: PassageRules) -> Stored:
     """The units that share a band key with another.
 
-    ``first_id`` is the first document with the very same words. ``pivot`` is the most copied digest
-    of the bucket, and null if the bucket has no other, in which case nothing is left to verify.
+    ``first_id`` is the first document with the very same words. A unit is ``contested`` if its
+    bucket holds other words too, against which it needs verifying.
     """
-    schema = keyed_schema(corpus.rows, KEY, _UNIT)
-    with store(corpus.texts().mapInArrow(partial(_band, rules=rules), schema)) as units:
-        colliding = with_repeated(units, "band")
-    wordings = colliding.df.groupBy("band", "digest").agg(
-        F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")
-    )
-    with colliding, store(wordings) as versions:
-        buckets = versions.df.groupBy("band").agg(
-            F.expr("max_by(digest, copies) AS pivot"), F.expr("count(*) AS size")
-        )
-        with store(buckets.where("size > 1").drop("size")) as pivots:
-            dated = lookup(colliding.df, versions, ["band", "digest"]).drop("copies")
-            return store(lookup(dated, pivots, ["band"], "left"))
+
+    def units(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(partial(_band, rules=rules), keyed_schema(texts, KEY, _UNIT))
+
+    buckets = {"size": ("sum", "1"), "low": ("min", "digest"), "high": ("max", "digest")}
+    some = units(sample_for_skew(corpus.texts()))
+    with with_totals(units(corpus.texts()), ["band"], buckets, "size > 1", some) as colliding:
+        rows = colliding.df.withColumn("contested", F.expr("low < high")).drop(*buckets)
+        return with_totals(rows, ["band", "digest"], _FIRST_ID, "contested OR id > first_id")
 
 
 def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Stored:
     """Each document's ``spans`` to remove. Of equal units, only the first need verifying."""
-    rivals = collisions.where("id = first_id AND pivot IS NOT NULL")
+    rivals = collisions.where("id = first_id AND contested")
     schema = keyed_schema(corpus.rows, KEY, f"{_UNIT}, shingles BINARY")
     with _merged_spans(rivals) as regions:
         suspects = attach(corpus.texts(), regions, "inner")
@@ -198,11 +194,11 @@ def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Sto
         windows, paragraphs = side_by_side(
             collisions.sparkSession,
             partial(_later_windows, details.df.where("NOT paragraph")),
-            partial(_later_paragraphs, rivals.where("paragraph"), details, rules.threshold),
+            partial(_later_paragraphs, collisions, details, rules.threshold),
         )
     with windows, paragraphs:
-        copies = collisions.where("id > first_id").select(*_SPAN)
-        return _merged_spans(union_all([copies, windows.df, paragraphs.df]))
+        parts = (collisions.where("id > first_id"), windows.df, paragraphs.df)
+        return _merged_spans(union_all([part.select(*_SPAN) for part in parts]))
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -230,27 +226,27 @@ def _spell_out(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterat
 
 def _later_windows(windows: DataFrame) -> Stored:
     """The windows whose words occur under a smaller id."""
-    holders = windows.groupBy("band", "digest").agg(
-        F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")
-    )
-    with store(holders.where("first_id < last_id").drop("last_id")) as shared:
-        dated = lookup(windows.drop("paragraph", "shingles"), shared, ["band", "digest"])
-        return store(dated.where("id > first_id").select(*_SPAN))
+    rows = windows.select(*_SPAN, "band", "digest")
+    return with_totals(rows, ["band", "digest"], _FIRST_ID, "id > first_id")
 
 
-def _later_paragraphs(rivals: DataFrame, details: Stored, threshold: float) -> Stored:
-    """The paragraphs whose component of similar ones reaches a smaller id."""
-    rivals = rivals.withColumnRenamed("digest", "node")
+def _later_paragraphs(collisions: DataFrame, details: Stored, threshold: float) -> Stored:
+    """The paragraphs whose component of similar ones reaches a smaller id.
+
+    A bucket's pivot is its most copied wording, which is the likeliest source of the others.
+    """
+    rivals = collisions.where("paragraph AND contested").withColumnRenamed("digest", "node")
+    wordings = rivals.groupBy("band", "node").count()
     sets = details.df.where("paragraph").selectExpr("digest AS id", "shingles")
     weight = details.metrics["paragraphs"] + details.metrics["bytes"] // _BYTES_PER_ROW
     with (
         store(sets.distinct()) as shingles,
-        store(rivals.select("band", "node", "pivot").distinct()) as members,
-        similar_links(members.df, Sized(shingles.df, weight), threshold) as links,
-        component_leaders(links, rivals) as leaders,
+        with_totals(wordings, ["band"], {"top": ("max", "struct(count, node)")}) as buckets,
     ):
-        led = lookup(rivals, leaders, ["node"])
-        return store(led.where("id > leader_id").select(*_SPAN))
+        members = buckets.df.selectExpr("band", "node", "top.node AS pivot")
+        links = similar_links(members, Sized(shingles.df, weight), threshold)
+    with links, component_leaders(links, rivals) as leaders:
+        return store(lookup(rivals, leaders, ["node"]).where("id > leader_id").select(*_SPAN))
 
 
 def _merged_spans(units: DataFrame) -> Stored:

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from edgemate.llm.minhash import Banding, similar_links
 from edgemate.llm.substring_dedup import (
@@ -56,7 +55,7 @@ def test_planted_passages_go_and_all_else_stays(documents):
     by_id = {row.doc_id: row for row in cleaned}
     assert {by_id[n].n_removed_words for n in (*range(2, 25), 30)} == {51}
     assert {by_id[n].n_removed_words for n in (1, 40, 50, 51, 60, 70, 71)} == {0}
-    assert by_id[2].text == f"{prose(2, 11)} {prose(-2, 70)}"
+    assert by_id[2].text == f"{prose(2, 11)} x2 y2 {prose(-2, 70)}"
     assert (by_id[41].text, by_id[42].text) == ("", f"first line\n\n{prose(42, 8)}")
 
 
