@@ -127,7 +127,8 @@ class BytePairCodec:
 
     def _distinct_words(self, texts: DataFrame) -> DataFrame:
         """Each ``word`` of the corpus once, with its ``count`` and the bytes of its ``ids``."""
-        counts = texts.mapInArrow(partial(_count_words, pattern=self.pattern), "word BINARY, n LONG")
+        count = partial(_count_words, pattern=self.pattern)
+        counts = texts.select("text").mapInArrow(count, "word BINARY, n BIGINT")
         words = counts.groupBy("word").agg(F.expr("sum(n) AS count"))
         merge = partial(_merge_words, ranks=self.ranks)
         return words.mapInArrow(merge, "word BINARY, count BIGINT, ids BINARY")
@@ -222,7 +223,8 @@ def _reassemble(
             owners = arrays.owners_of(arrays.list_offsets(rows["patches"]))
             patched = offsets[owners] + patches.field("position").to_numpy()
             codes[patched] = len(known) + np.arange(len(patches))
-            data, edges = arrays.buffers(pa.concat_arrays([known, patches.field("ids")]).take(codes))
+            word_ids = pa.concat_arrays([known, patches.field("ids")])
+            data, edges = arrays.buffers(word_ids.take(codes))
             ids = arrays.list_array(data.view(np.int32), edges[offsets] // 4)
             decoded = {"decoded": _join_tokens(ids, token_bytes)} if token_bytes else {}
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids} | decoded)

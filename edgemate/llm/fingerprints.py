@@ -64,8 +64,8 @@ class PrefixHashes:
     def span_hashes(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """The hashes of one span of each text, which must lie within it; one row per prime."""
         first = self._starts + starts
-        shifted = (self._prefixes[:, first + lengths] + _MODULI - self._prefixes[:, first]) % _MODULI
-        return shifted * self._falling[:, first] % _MODULI
+        shifted = self._prefixes[:, first + lengths] + _MODULI - self._prefixes[:, first]
+        return shifted % _MODULI * self._falling[:, first] % _MODULI
 
     def fingerprints(self) -> list[str]:
         whole = self.span_hashes(0, self.lengths).T.astype(">u4")
@@ -80,8 +80,8 @@ class PrefixHashes:
         while (low < high).any():
             middle = (low + high + 1) // 2
             back = middle * backward
-            own, theirs = self.span_hashes(at - back, middle), other.span_hashes(other_at - back, middle)
-            equal = (own == theirs).all(axis=0)
+            own = self.span_hashes(at - back, middle)
+            equal = (own == other.span_hashes(other_at - back, middle)).all(axis=0)
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
         return low
 

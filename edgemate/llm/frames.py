@@ -69,7 +69,7 @@ class Corpus:
         rows = docs.toDF(*own).withColumns({"doc_id": F.col("doc_id").cast("long"), "text": text})
         rows = rows.withColumn("id", F.coalesce("doc_id", F.lit(NO_ID)))
         unique = rows.selectExpr("count(*) = count(DISTINCT id)").first()[0]
-        variant = F.lit(0).cast("long") if unique else F.xxhash64(content(text) if content else text)
+        variant = F.expr("0L") if unique else F.xxhash64(content(text) if content else text)
         names = dict(zip(own, docs.columns, strict=True))
         return cls(rows.withColumn("variant", variant), names, unique)
 

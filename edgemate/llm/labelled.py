@@ -67,9 +67,7 @@ def calibrate(design: np.ndarray, labels: np.ndarray, prior: np.ndarray, pull: f
     return weights
 
 
-def text_function(
-    answer: Callable[[pa.Array], pa.Array], kind: str, text: Column | str
-) -> Column:
+def text_function(answer: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
     """A column that applies ``answer`` to bounded slices of texts, with null read as empty."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -77,7 +77,7 @@ def remove_repeated_lines(
     docs: DataFrame,
     min_chars: int = 40,
     min_documents: int = 5,
-    shard_keys: int = 1_000_000,
+    shard_keys: int = 100_000,
     broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """The documents without their common lines, plus ``n_lines`` (before) and ``n_dropped``.
@@ -93,14 +93,13 @@ def remove_repeated_lines(
     corpus = Corpus.of(docs)
     schema = keyed_schema(corpus.rows, KEY, "line INT, high BIGINT, low BIGINT")
     hash_lines = partial(_hash_lines, min_chars=min_chars)
-    with store(corpus.texts().mapInArrow(hash_lines, schema)) as hashed:
-        shards = max(1, math.ceil(hashed.rows / shard_keys))
-        probes = hashed.df.withColumn("shard", F.expr(f"int(pmod(high, {shards}))"))
-        with _build_index(probes) as index:
+    with store(corpus.texts().mapInArrow(hash_lines, schema)) as probes:
+        index, shards = _build_index(probes.df, shard_keys)
+        with index:
             if (index.metrics["bytes"] or 0) <= broadcast_bytes:
                 rows, find = corpus.rows, _probe_in_place(index, shards, min_documents)
             else:
-                verdicts = _probe_at_shards(index, probes, min_documents)
+                verdicts = _probe_at_shards(index, _with_shard(probes.df, shards), min_documents)
                 rows, find = attach(corpus.rows, verdicts), _listed_lines
     carried = [name for name in corpus.rows.columns if name != "text"]
     schema = keyed_schema(rows, carried, "text STRING, n_lines BIGINT, n_dropped BIGINT")
@@ -120,14 +119,23 @@ def _hashes_of(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows["high"], rows["low"]]).view(np.uint64)
 
 
-def _build_index(probes: DataFrame) -> Stored:
-    """One row per shard. A line of a single document needs no slot: not finding it says as much."""
-    lines = probes.groupBy("shard", "high", "low").agg(
+def _with_shard(hashes: DataFrame, shards: int) -> DataFrame:
+    return hashes.withColumn("shard", F.expr(f"int(pmod(high, {shards}))"))
+
+
+def _build_index(probes: DataFrame, shard_keys: int) -> tuple[Stored, int]:
+    """A row for each shard that has keys, and the number of shards.
+
+    A line of a single document needs no slot, since not finding it says as much.
+    """
+    counted = probes.groupBy("high", "low").agg(
         F.expr(f"least(count(DISTINCT id), {_LARGEST_COUNT}) AS documents"),
         F.expr("max(id) AS keeper"),
     )
-    shards = lines.where("documents > 1").groupBy("shard").applyInArrow(_build_shard, _SHARD)
-    return store(shards, bytes=f"sum({_SHARD_BYTES})")
+    with store(counted.where("documents > 1")) as lines:
+        shards = max(1, math.ceil(lines.rows / shard_keys))
+        dealt = _with_shard(lines.df, shards).groupBy("shard")
+        return store(dealt.applyInArrow(_build_shard, _SHARD), bytes=f"sum({_SHARD_BYTES})"), shards
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:

@@ -72,9 +72,9 @@ def token_pieces(
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the ids after every ``capacity`` tokens.
 
-    A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
-    and ``ids``, the bytes of little-endian unsigned 32-bit integers. A null or empty text is one
-    piece that holds the end id. Rows with a null or repeated id each get their own pieces.
+    A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it),
+    ``length`` and ``ids``, the bytes of little-endian unsigned 32-bit integers. A null or empty
+    text is one piece that holds the end id. Rows with a null or repeated id get their own pieces.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)

@@ -1,8 +1,8 @@
 """Near duplicates by SimHash, found with a byte-position inverted index and a count filter.
 
 Fingerprints that differ in at most k bits share at least 8 - k of their eight bytes. The index
-lists the fingerprints that have each byte at each position. Walking the lists tallies the bytes that
-each pair shares; pairs that reach 8 - k are retained, and their distance is then verified.
+lists the fingerprints that have each byte at each position. Walking the lists tallies the bytes
+that each pair shares; pairs that reach 8 - k are retained, and their distance is then verified.
 
 A single index has only 2,048 lists, and walking them would be quadratic in the corpus. So it is
 sharded: a shard holds the fingerprints that agree on the bits of some ``mask``, and the masks are

@@ -133,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules | None = None)
 
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> DataFrame:
-    """As ``remove_repeated_passages``, without its columns and the documents that lost all words."""
+    """As ``remove_repeated_passages``, less its columns and the documents that lose all words."""
     corpus = Corpus.of(docs)
     return corpus.restore(_cleaned(corpus, rules).where("n_removed_words = 0 OR text <> ''"))
 

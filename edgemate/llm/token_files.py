@@ -124,7 +124,8 @@ def _write_range(
 def _may_hold(file: dict, wanted: np.ndarray | None) -> bool:
     if wanted is None or file["min_doc_id"] is None:
         return wanted is None
-    return wanted.searchsorted(file["min_doc_id"]) < wanted.searchsorted(file["max_doc_id"], "right")
+    first_inside = wanted.searchsorted(file["min_doc_id"])
+    return first_inside < wanted.searchsorted(file["max_doc_id"], "right")
 
 
 def _read_files(

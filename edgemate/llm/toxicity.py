@@ -75,7 +75,8 @@ class ToxicityModel:
     def _evidence(self, texts: pa.Array) -> np.ndarray:
         tokens = Tokens.split(texts)
         ends, _, weights = self._match(tokens)
-        totals = np.bincount(np.searchsorted(tokens.offsets, ends, "right") - 1, weights, len(texts))
+        owners = np.searchsorted(tokens.offsets, ends, "right") - 1
+        totals = np.bincount(owners, weights, len(texts))
         lengths = np.diff(tokens.offsets) / _PARAGRAPH_TOKENS
         return np.column_stack([np.ones(len(texts)), np.log1p(totals), np.log1p(lengths)])
 

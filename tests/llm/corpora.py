@@ -11,7 +11,8 @@ def prose(seed, words):
     """Words that no other seed repeats in order."""
     chance = random.Random(str(seed))
     syllables = ["an", "ber", "ci", "dö", "el", "fa", "gui", "ho", "Ix", "ña", "tion", "ul"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text, *places):

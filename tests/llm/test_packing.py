@@ -37,10 +37,10 @@ def test_the_tree_finds_the_tightest_bin(case):
 
 def test_documents_are_cut_packed_and_found_again(documents, library_ids):
     packed = pack_pieces(token_pieces(documents(ROWS), tokenizer_file(VOCABULARY), 128), 128)
-    rows = packed.collect()
+    rows, encoded = packed.collect(), library_ids(VOCABULARY, [text for _, text in ROWS])
     expected = [
         (doc_id, start // 128, start, len(part), np.array(part, "<u4").tobytes())
-        for (doc_id, _), ids in zip(ROWS, library_ids(VOCABULARY, [t for _, t in ROWS]), strict=True)
+        for (doc_id, _), ids in zip(ROWS, encoded, strict=True)
         for start in range(0, len(ids), 128)
         if (part := ids[start : start + 128])
     ]

@@ -51,7 +51,8 @@ def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
 def test_unseen_texts_are_classified_and_odd_ones_scored(documents, frame):
     docs = documents([*ODD_ROWS, *((n, text_of(n)) for n in range(240))])
     labels = frame([(n, int(n % 3 > 0)) for n in range(150)], LABELS)
-    scores = docs.select("doc_id", quality.fit_quality(docs, labels, max_rows=100).score()).collect()
+    model = quality.fit_quality(docs, labels, max_rows=100)
+    scores = docs.select("doc_id", model.score()).collect()
     assert len(scores) == len(ODD_ROWS) + 240 and all(0 <= score <= 1 for _, score in scores)
     assert all((score >= 0.5) == (n % 3 > 0) for n, score in scores if n in range(150, 240))
 

@@ -69,7 +69,8 @@ def test_the_count_filter_retains_just_the_pairs_with_enough_equal_bytes(mask):
     nodes = clustered_fingerprints(150, centres=1, flips=6) & 2**56 - 1
     nodes, masks = np.unique(nodes), np.array([mask], np.uint64).view(np.int64)
     src, dst = simhash._count_filter(nodes, masks.repeat(len(nodes)), np.zeros_like(nodes), 5)
-    enough = [(a, b) for a, b in combinations(nodes.tolist(), 2) if (a ^ b).to_bytes(8).count(0) > 4]
+    pairs = combinations(nodes.tolist(), 2)
+    enough = [(a, b) for a, b in pairs if (a ^ b).to_bytes(8).count(0) > 4]
     assert sorted(zip(src.tolist(), dst.tolist(), strict=True)) == enough
 
 

@@ -59,7 +59,8 @@ def token_file(id_bytes=2):
 
 @pytest.mark.parametrize("id_bytes", [2, 4])
 def test_any_zstandard_reader_gets_the_plain_ids(id_bytes):
-    reader = zstandard.ZstdDecompressor().stream_reader(token_file(id_bytes), read_across_frames=True)
+    stored = token_file(id_bytes)
+    reader = zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True)
     assert reader.read() == np.concatenate(FRAMES).astype(f"<u{id_bytes}").tobytes()
 
 
