@@ -74,7 +74,8 @@ def relax_block(block: pa.Table, keys: Sequence[str]) -> pa.Table:
     u, v, vertices = local_graph(block, keys)
     weight, seeded = block["weight"].to_numpy(), block["src_depth"].is_valid().to_numpy()
     depth, tree = np.full(len(vertices), _UNREACHED), np.zeros(len(vertices), np.int64)
-    depth[u[seeded]], tree[u[seeded]] = block["src_depth"].drop_null(), block["src_tree"].drop_null()
+    depth[u[seeded]] = block["src_depth"].drop_null()
+    tree[u[seeded]] = block["src_tree"].drop_null()
     arc_count, first_arc = np.bincount(u, minlength=len(vertices)), np.full(len(vertices), len(u))
     np.minimum.at(first_arc, u, np.arange(len(u)))
 
@@ -89,7 +90,8 @@ def relax_block(block: pa.Table, keys: Sequence[str]) -> pa.Table:
         better = (depths < depth[v[arcs]]) | (depths == depth[v[arcs]]) & (trees < tree[v[arcs]])
         improved = v[arcs[better]]
         depth[improved], tree[improved], counts = depths[better], trees[better], arc_count[improved]
-        arcs = np.arange(counts.sum()) + (first_arc[improved] + counts - counts.cumsum()).repeat(counts)
+        shifts = first_arc[improved] - (counts.cumsum() - counts)
+        arcs = np.arange(counts.sum()) + shifts.repeat(counts)
     arcs, depths, trees = best_offers(np.flatnonzero(depth[u] < _UNREACHED))
     offers = vertices.take(v[arcs]).append_column("depth", [depths]).append_column("tree", [trees])
     return offers.append_column("parent", block["src"].take(arcs))

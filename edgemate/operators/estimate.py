@@ -44,7 +44,7 @@ def estimate_matching_size(edges: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 
 def _cheap_round(rows: DataFrame, keys: Sequence[str], round_no: int) -> DataFrame:
-    """Copies of an edge get one draw, so the rows need not be distinct. Ties may fall either way."""
+    """Copies of an edge get one draw, so rows need not be distinct. Ties fall either way."""
     drawn = edge_ends(rows.withColumn("draw", F.xxhash64(F.lit(round_no), "src", "dst")), "*")
     proposals = drawn.groupBy(*keys, "id").agg(F.expr("max_by(neighbor, draw) AS neighbor"))
     return mutual_pairs(proposals, keys)
@@ -57,7 +57,8 @@ def _extrapolate(pairs: DataFrame, live: Sized, keys: Sequence[str]) -> Stored:
 
     def divided(weighted: DataFrame, by: Sized) -> DataFrame:
         weight = "weight / greatest(src_total, dst_total) AS weight"
-        return join_vertices(weighted, by, keys).selectExpr(*live.df.columns, "weight before", weight)
+        joined = join_vertices(weighted, by, keys)
+        return joined.selectExpr(*live.df.columns, "weight AS before", weight)
 
     whole = live.df.withColumn("weight", F.lit(1.0))
     with totals(whole) as degrees, totals(once := divided(whole, degrees)) as loads:

@@ -1,4 +1,4 @@
-"""The outcome of a run, and the loop of the proposal algorithms: pick pairs, remove them, repeat."""
+"""The outcome of a run, and the loop of proposal algorithms: pick pairs, remove them, repeat."""
 
 import logging
 import math

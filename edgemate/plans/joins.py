@@ -32,7 +32,7 @@ def broadcast_if_small(table: Sized) -> DataFrame:
 
 
 def lookup_table(df: DataFrame, most_rows: int) -> Sized:
-    """Prepare a frame for lookups. It is stored and counted unless ``most_rows`` is small anyway."""
+    """Prepare a frame for lookups. It is stored and counted unless ``most_rows`` is small."""
     small = most_rows <= settings.broadcast_rows(df.sparkSession)
     return Sized(df, most_rows) if small else store(df)
 

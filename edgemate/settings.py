@@ -1,6 +1,6 @@
 """Size limits, read from the Spark session so that a cluster can tune them with ``--conf``.
 
-The limits choose between physical strategies. They never drop rows.
+The limits choose between physical strategies. They never change a result.
 """
 
 from functools import cache

@@ -127,8 +127,8 @@ def read_lines(
     """The lines under files, folders or patterns, and those of the paths that hold any data file.
 
     Only LF ends a line. Each is marked with the ``input_no`` of its path, and with the ``file_no``
-    and ``file_size`` of its data file, which has no size if it is compressed. ``min_partitions`` can
-    raise the number of tasks that read splittable files, but never lowers it.
+    and ``file_size`` of its data file, which has no size if it is compressed. ``min_partitions``
+    can raise the number of tasks that read splittable files, but never lowers it.
     """
     listings = dict(zip(paths, for_each(spark, partial(_data_files, spark), paths), strict=True))
     listed = [(f, paths[path]) for path, own in listings.items() for f in chain(*own.values())]
@@ -139,8 +139,8 @@ def read_lines(
         [(f, no, n, not f.endswith(_COMPRESSED_SUFFIXES)) for n, (f, no) in enumerate(listed)],
         "file STRING, input_no INT, file_no INT, plain BOOLEAN",
     )
-    lines = _reader(session).text(sources)
-    lines = lines.selectExpr("value AS raw_line", "input_file_name() AS file", "_metadata.file_size")
+    origin = ("input_file_name() AS file", "_metadata.file_size")
+    lines = _reader(session).text(sources).selectExpr("value AS raw_line", *origin)
     columns = ("input_no", "file_no", "if(plain, file_size, NULL) AS file_size", "raw_line")
     found = {path for path, own in listings.items() if own}
     return lookup(lines, files, ["file"]).selectExpr(*columns), found

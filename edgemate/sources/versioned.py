@@ -153,7 +153,8 @@ class Table:
         buckets = _SLOTS
         if isinstance(rows, Sized):
             rows, buckets = rows.df, max(1, math.ceil(rows.rows / settings.task_rows(self.spark)))
-        written = self._write(rows.withColumn("_version", F.lit(version)), version, version, buckets)
+        stamped = rows.withColumn("_version", F.lit(version))
+        written = self._write(stamped, version, version, buckets)
         span = 1
         while version and version % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY

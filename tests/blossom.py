@@ -12,7 +12,7 @@ def largest_matching(adjacent: dict) -> dict:
     for root in sorted(range(len(names)), key=lambda vertex: len(neighbors[vertex])):
         if mate[root] == _FREE:
             settled |= _augment(root, neighbors, mate, settled)
-    return {name: None if own == _FREE else names[own] for name, own in zip(names, mate, strict=True)}
+    return {names[at]: None if own == _FREE else names[own] for at, own in enumerate(mate)}
 
 
 def _augment(
