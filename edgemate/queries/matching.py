@@ -192,7 +192,7 @@ def matching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matching_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each algorithm gets to the largest possible matching of each suite graph."""
+    """How close each algorithm gets to each suite graph's largest matching, within a percent."""
     return runs.matching_accuracy(read_table(spark, data_dir, "suite_edges"), BY_GRAPH)
 
 

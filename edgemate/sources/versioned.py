@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgemate import settings
-from edgemate.plans.joins import broadcast_if_small, lookup
+from edgemate.plans.joins import lookup
 from edgemate.plans.scratch import Sized, scratch_folder, write_counted
 from edgemate.sources import folders
 
@@ -28,6 +28,7 @@ _MERGE_EVERY = 16
 _FINISHED = re.compile(rf"(.*/(\d+)-(\d+)-(?:(\d+)x)?\w+)/{folders.SUCCESS_MARKER}")
 # Keys are hashed to so many slots, and a bucket holds the slots of one remainder.
 _SLOTS = 1 << 20
+_FEW_PER_BUCKET = 8
 
 
 class _Part(NamedTuple):
@@ -85,12 +86,13 @@ class Table:
     def _slot(self) -> str:
         return f"pmod(xxhash64({', '.join(self._typed(self._lookup_by))}), {_SLOTS})"
 
-    def _folders_with(self, wanted: DataFrame, parts: Sequence[_Part]) -> list[str]:
-        """The parts without buckets, and those buckets of the others that may hold wanted keys."""
-        paths = [part.folder for part in parts if part.buckets == 1]
-        if bucketed := [part for part in parts if part.buckets > 1]:
-            slots = wanted.selectExpr(self._slot).distinct().toArrow()[0].to_numpy()
-            for part in bucketed:
+    def _folders_with(self, wanted: Sized, parts: Sequence[_Part]) -> list[str]:
+        """The buckets that may hold wanted keys, or whole parts where nearly all buckets would."""
+        pruned = [p for p in parts if p.buckets > 1 and wanted.rows < _FEW_PER_BUCKET * p.buckets]
+        paths = [part.folder for part in parts if part not in pruned]
+        if pruned:
+            slots = wanted.df.selectExpr(self._slot).distinct().toArrow()[0].to_numpy()
+            for part in pruned:
                 needed = {f"{part.folder}/_bucket={no}" for no in set(slots % part.buckets)}
                 paths += sorted(needed & set(folders.glob(self.spark, f"{part.folder}/_bucket=*")))
         return paths
@@ -128,7 +130,7 @@ class Table:
 
     def read_keys(self, wanted: Sized, before: int) -> DataFrame:
         """Like ``read``, for the keys ``wanted``. Few keys open few files and cause no shuffle."""
-        rows = self._scan_folders(self._folders_with(wanted.df, self._parts(before)))
+        rows = self._scan_folders(self._folders_with(wanted, self._parts(before)))
         keys = Sized(wanted.df.select(*self._lookup_by), wanted.rows)
         return self._newest(lookup(rows, keys, self._lookup_by, "semi")).select(*self._columns)
 
@@ -140,8 +142,11 @@ class Table:
     def beside_stored(self, rows: Sized, before: int) -> DataFrame:
         """Add each key's stored values to ``rows`` as ``old_<column>``, null for a new key."""
         old = (f"{column} AS old_{column}" for column in self._values)
-        stored = Sized(self.read_keys(rows, before).selectExpr(*self.key, *old), rows.rows)
-        return rows.df.join(broadcast_if_small(stored), self.key, "left")
+        # A table without buckets is small, and is joined faster than it is narrowed first.
+        parts = self._parts(before)
+        small = all(part.buckets == 1 for part in parts)
+        stored = self._newest(self._scan(parts)) if small else self.read_keys(rows, before)
+        return rows.df.join(stored.selectExpr(*self.key, *old), self.key, "left")
 
     def upsert(self, version: int, rows: DataFrame | Sized) -> int:
         """Write one row per key as ``version`` and count them, unless it has been written before.

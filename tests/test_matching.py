@@ -11,7 +11,7 @@ from edgemate.operators.forest import grow_forest
 from edgemate.operators.graph import Graph
 from edgemate.operators.greedy import greedy_matching, priority_matching
 from edgemate.operators.luby import luby_matching, round_trace
-from edgemate.operators.runs import compare_algorithms, run_algorithm
+from edgemate.operators.runs import compare_algorithms, matching_accuracy, run_algorithm
 from edgemate.operators.search import enlarge
 from edgemate.plans.scratch import Sized
 from tests import brute
@@ -112,7 +112,7 @@ def test_a_slow_cascade_does_not_rewrite_the_core_beside_it(frame, configure, ro
     peeled = peeling.leaf_peeling_matching(frame(edges))
     assert set(ends(peeled.pairs.collect())) == brute.peel(edges)
     assert (peeled.rounds, peeled.remaining.rows) == (8, 29 * 28 // 2)
-    _, neighbors, degrees, *rounds, pairs, core = rows_written
+    _, neighbors, _, degrees, *rounds, pairs, core = rows_written
     assert (neighbors, degrees, pairs, core) == (2 * len(edges), 45, 8, peeled.remaining.rows)
     assert rounds == [3] * 7 + [31, 0]
 
@@ -206,6 +206,13 @@ def test_near_maximum_proves_its_share_where_half_the_vertices_is_out_of_reach(f
     assert len(pairs) == found.size == brute.tutte_size(edges) == found.upper_bound
 
 
+def test_accuracy_without_tolerance_is_measured_against_a_largest_matching(frame):
+    edges = brute.simple([*brute.cycle(range(200)), *brute.cycle(range(300, 305))])
+    rows = matching_accuracy(frame(edges), tolerance=0).select("algorithm", "size", "largest_size")
+    sizes = {"greedy": len(brute.greedy(edges)), "luby": len(brute.luby(edges))}
+    assert sorted(rows.collect()) == [(name, size, 102) for name, size in sizes.items()]
+
+
 def test_comparison_of_a_single_graph(frame):
     sizes = compare_algorithms(frame(DIRTY)).select("algorithm", "size").collect()
     assert dict(sizes) == {"greedy": len(brute.greedy(DIRTY)), "luby": len(brute.luby(DIRTY))}
