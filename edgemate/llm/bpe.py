@@ -68,7 +68,10 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Encodes and decodes by a table of ranks, as ``tiktoken`` does without special tokens."""
+    """Encodes and decodes by a table of ranks, as ``tiktoken`` does without special tokens.
+
+    What counts as a letter follows the Unicode version of the ``regex`` library.
+    """
 
     ranks: Broadcast
     token_bytes: Broadcast
@@ -109,14 +112,16 @@ class BytePairCodec:
 
     def _encode(self, docs: DataFrame, broadcast_words: int, decode: bool) -> DataFrame:
         spark, corpus = docs.sparkSession, Corpus.of(docs)
-        with short_lived_shuffles(spark), store(self._distinct_words(corpus.texts())) as words:
-            short = words.df.where(f"length(word) <= {_LONGEST_BROADCAST_WORD}")
-            top = short.orderBy(F.desc("count"), "word").limit(broadcast_words)
-            frequent = spark.sparkContext.broadcast(top.select("word", "ids").toArrow())
-            explode = partial(_explode_rare_words, pattern=self.pattern, frequent=frequent)
-            schema = keyed_schema(corpus.rows, KEY, "position INT, word BINARY")
-            rare = corpus.texts().mapInArrow(explode, schema).join(words.df, "word")
-            patches = per_document(rare, "patches", F.collect_set(F.struct("position", "ids")))
+        with short_lived_shuffles(spark):
+            with store(self._distinct_words(corpus.texts())) as words:
+                frequent = spark.sparkContext.broadcast(_most_frequent(words.df, broadcast_words))
+                explode = partial(_explode_rare_words, pattern=self.pattern, frequent=frequent)
+                schema = keyed_schema(corpus.rows, KEY, "position INT, word BINARY")
+                exploded = corpus.texts().mapInArrow(explode, schema)
+                rare = store(exploded.join(words.df, "word").drop("word", "count"))
+            with rare:
+                placed = F.collect_set(F.struct("position", "ids"))
+                patches = per_document(rare.df, "patches", placed)
         outline = partial(_outline, pattern=self.pattern, frequent=frequent)
         schema = keyed_schema(corpus.rows, [*KEY, "doc_id"], "n_words BIGINT, outline BINARY")
         outlines = corpus.rows.select(*KEY, "doc_id", "text").mapInArrow(outline, schema)
@@ -134,6 +139,20 @@ class BytePairCodec:
         return words.mapInArrow(merge, "word BINARY, count BIGINT, ids BINARY")
 
 
+def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words with their ids, the most frequent first.
+
+    The cut comes from a histogram of the counts, of which n words have fewer than sqrt(2n). A plain
+    top-k would send ``limit`` rows from every partition to one task.
+    """
+    short = words.where(f"length(word) <= {_LONGEST_BROADCAST_WORD}")
+    histogram = short.groupBy("count").agg(F.expr("count(*) AS words"))
+    fits = F.expr(f"sum(words) OVER (ORDER BY count DESC) <= {limit}")
+    least = histogram.withColumn("fits", fits).where("fits").agg(F.min("count")).first()[0]
+    top = short.where(F.col("count") >= least).toArrow()
+    return top.sort_by([("count", "descending")]).drop_columns("count")
+
+
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A list of words, the place in it of each word of the texts, and each text's offsets."""
     uncut = (texts, np.arange(len(texts) + 1))
