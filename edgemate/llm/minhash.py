@@ -79,8 +79,9 @@ def similar_links(
             F.expr("count(*) AS size"),
         )
         with store(sizes.where("far_blocks > 0 AND size > 1")) as unsettled:
-            tiles = _tiles(lookup(marked, unsettled, ["band"]))
-            tiles = lookup(tiles, shingles, ["id"]).repartition(*_TILE).sortWithinPartitions(*_TILE)
+            tiles = lookup(_tiles(lookup(marked, unsettled, ["band"])), shingles, ["id"])
+            # The order is total so that a task which is run again picks the same links.
+            tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
             found = tiles.mapInArrow(partial(_check_tiles, threshold=threshold), _LINKS)
             return store(stars.df.unionByName(found).distinct())
 
