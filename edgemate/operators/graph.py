@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.operators.edges import SMALLER_FIRST, complete_rows, edge_ends, with_mates
-from edgemate.plans.joins import join_vertices, lookup
+from edgemate.plans.joins import Hubs, join_vertices, lookup
 from edgemate.plans.scratch import Releasable, Sized, Stored, store
 
 
@@ -121,7 +121,9 @@ def contract_pairs(graph: Graph, pairs: Sized) -> DataFrame:
     return between.groupBy(*keys, "src", "dst").agg(F.expr("count(*) AS weight"))
 
 
-def drop_matched(edges: DataFrame, pairs: Sized, keys: Sequence[str] = ()) -> DataFrame:
+def drop_matched(
+    edges: DataFrame, pairs: Sized, keys: Sequence[str] = (), hubs: Hubs | None = None
+) -> DataFrame:
     """The edges that touch no vertex of a matching."""
     matched = pairs.df.selectExpr(*keys, "explode(array(src, dst)) AS id")
-    return join_vertices(edges, Sized(matched, 2 * pairs.rows), keys, "anti")
+    return join_vertices(edges, Sized(matched, 2 * pairs.rows), keys, "anti", hubs=hubs)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.operators.graph import drop_matched
-from edgemate.plans.joins import union_all
+from edgemate.plans.joins import Hubs, union_all
 from edgemate.plans.scratch import Releasable, Sized, Stored, store
 
 log = logging.getLogger(__name__)
@@ -57,11 +57,11 @@ def match_in_rounds(
     The run ends after round ``max_rounds``, or when at most ``spare_edges`` edges remain.
     """
     nothing = edges.df.limit(0).selectExpr(*keys, "src", "dst", "0 AS matched_round")
-    live, won = Sized(edges.df, edges.rows), []
+    live, won, hubs = Sized(edges.df, edges.rows), [], Hubs()
     while live.rows > spare_edges and len(won) < max_rounds:
         with live:
             won.append(rule(live, len(won) + 1))
-            rest = drop_matched(live.df, won[-1], keys)
+            rest = drop_matched(live.df, won[-1], keys, hubs)
             live = store(rest) if won[-1].rows < live.rows else Sized(edges.df.limit(0), 0)
         log.info("round %d matched %d pairs and left %d edges", len(won), won[-1].rows, live.rows)
     found = (part.df.withColumn("matched_round", F.lit(no)) for no, part in enumerate(won, 1))

@@ -5,10 +5,9 @@ overload a task (hubs, giant components, a dominant graph) are salted over sever
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +30,16 @@ def broadcast_if_small(table: Sized) -> DataFrame:
     return F.broadcast(table.df) if small else table.df
 
 
+@dataclass
+class Hubs:
+    """Lets a loop over ever fewer rows look for hot keys once, in its first shuffled join.
+
+    A key that is not hot then cannot overload a task later, because its rows only dwindle.
+    """
+
+    found: DataFrame | None = None
+
+
 def lookup_table(df: DataFrame, most_rows: int) -> Sized:
     """Prepare a frame for lookups. It is stored and counted unless ``most_rows`` is small."""
     small = most_rows <= settings.broadcast_rows(df.sparkSession)
@@ -39,7 +48,7 @@ def lookup_table(df: DataFrame, most_rows: int) -> Sized:
 
 def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` on the columns ``on``; ``how`` is inner, left, semi or anti."""
-    return _join(rows, table, list(on), [{}], how)
+    return _join(rows, table, list(on), [{}], how, Hubs())
 
 
 def join_vertices(
@@ -48,6 +57,7 @@ def join_vertices(
     keys: Sequence[str] = (),
     how: str = "inner",
     ends: Sequence[str] = ("src", "dst"),
+    hubs: Hubs | None = None,
 ) -> DataFrame:
     """Look up each of the columns ``ends`` in a table with one row per ``keys`` and ``id``.
 
@@ -57,11 +67,11 @@ def join_vertices(
     on = [*keys, "id"]
     values = [column for column in table.df.columns if column not in on]
     namings = [{"id": end} | {value: f"{end}_{value}" for value in values} for end in ends]
-    return _join(rows, table, on, namings, how)
+    return _join(rows, table, on, namings, how, hubs or Hubs())
 
 
 def _join(
-    rows: DataFrame, table: Sized, on: list[str], namings: list[dict[str, str]], how: str
+    rows: DataFrame, table: Sized, on: list[str], namings: list[dict], how: str, hubs: Hubs
 ) -> DataFrame:
     """Join ``table`` once per naming, which maps its columns to their names in the result."""
     join_columns = [[naming.get(column, column) for column in on] for naming in namings]
@@ -75,7 +85,9 @@ def _join(
             F.struct(*(F.col(column).alias(name) for column, name in zip(columns, on, strict=True)))
             for columns in join_columns
         ]
-        hot = F.broadcast(_hot_keys(sample_for_skew(rows).select(F.inline(F.array(*probes))), on))
+        if hubs.found is None:
+            hubs.found = _hot_keys(sample_for_skew(rows).select(F.inline(F.array(*probes))), on)
+        hot = F.broadcast(hubs.found)
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
         replicas = table.df.join(hot, on, "left").withColumn("_salt", salts).drop("_ways")
         if table.rows <= limit * tasks:
@@ -141,14 +153,9 @@ def _hot_keys(sampled: DataFrame, on: list[str]) -> DataFrame:
     only balances the load: a hot key that it misses is still handled in full.
     """
     tasks = settings.shuffle_partitions(sampled.sparkSession)
-    counts = sampled.groupingSets([on, []], *on).agg(
-        F.expr("count(*) AS _count"), F.expr("grouping_id() AS _is_total")
-    )
-    # The total of the sample comes first, followed by the most frequent keys.
-    top = counts.orderBy(F.desc("_is_total"), F.desc("_count")).limit(2 * tasks + 1).toArrow()
-    found = top["_count"].to_numpy()
-    share = max(_LEAST_HOT_SAMPLES, found[:1].sum() // (2 * tasks))
-    ways = np.ceil(2 * found / share).astype(np.int32)
-    hot = top.select(on).append_column("_ways", [ways]).filter(found > share)[1:]
+    counts = sampled.groupBy(*on).agg(F.expr("count(*) AS _count"))
+    share = counts.agg(F.expr(f"greatest({_LEAST_HOT_SAMPLES}, sum(_count) DIV {2 * tasks})"))
+    ways = F.ceil(2 * F.col("_count") / share.scalar()).cast("int")
+    hot = counts.select(*on, ways.alias("_ways")).where("_ways > 2").toArrow()
     frame = sampled.sparkSession.createDataFrame(hot)
     return frame if hot else frame.limit(0)
