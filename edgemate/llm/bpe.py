@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.llm import arrays
-from edgemate.llm.frames import KEY, Corpus, per_document, short_lived_shuffles
+from edgemate.llm.frames import KEY, Corpus, short_lived_shuffles
 from edgemate.llm.tokenizing import cut_at_words
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.scratch import store
@@ -121,7 +121,7 @@ class BytePairCodec:
                 rare = store(exploded.join(words.df, "word").drop("word", "count"))
             with rare:
                 placed = F.collect_set(F.struct("position", "ids"))
-                patches = per_document(rare.df, "patches", placed)
+                patches = corpus.gather(rare.df, "patches", placed)
         outline = partial(_outline, pattern=self.pattern, frequent=frequent)
         schema = keyed_schema(corpus.rows, [*KEY, "doc_id"], "n_words BIGINT, outline BINARY")
         outlines = corpus.rows.select(*KEY, "doc_id", "text").mapInArrow(outline, schema)

@@ -84,18 +84,23 @@ class Corpus:
     def without(self, dropped: Sized) -> DataFrame:
         """The documents whose key is not in ``dropped``, with one row for each key."""
         kept = lookup(self.rows, Sized(dropped.df.select(*KEY), dropped.rows), KEY, "anti")
-        return self.restore(kept if self.unique else kept.dropDuplicates(KEY))
+        if self.unique:
+            return self.restore(kept)
+        repeated = store(self.rows.groupBy(*KEY).count().where("count > 1").drop("count"))
+        once = lookup(kept, repeated, KEY, "semi").dropDuplicates(KEY)
+        return self.restore(lookup(kept, repeated, KEY, "anti").unionByName(once))
 
-
-def per_document(items: DataFrame, name: str, gathered: Column) -> Stored:
-    """One row per document key, with the aggregate ``gathered`` as a list called ``name``."""
-    # A document's items come from many tasks, so gathering before the shuffle would merge none.
-    lists = items.repartition(*KEY).groupBy(*KEY).agg(gathered.alias(name))
-    return store(lists, items=f"sum(size({name}))")
+    def gather(self, items: DataFrame, name: str, gathered: Column) -> Stored:
+        """One row per key of ``items``, with the aggregate ``gathered`` as the list ``name``."""
+        # A flood of repeated rows has to shrink before its items meet in one task.
+        items = items if self.unique else items.distinct()
+        # A document's items come from many tasks, so gathering before the shuffle would merge none.
+        lists = items.repartition(*KEY).groupBy(*KEY).agg(gathered.alias(name))
+        return store(lists, items=f"sum(size({name}))")
 
 
 def attach(rows: DataFrame, sets: Stored, how: str = "left") -> DataFrame:
-    """Join the result of ``per_document``, whose items count toward the limit on broadcasts."""
+    """Join the result of ``Corpus.gather``, whose items count toward the limit on broadcasts."""
     weight = sets.rows + (sets.metrics["items"] or 0) // _ITEMS_PER_ROW
     return lookup(rows, Sized(sets.df, weight), KEY, how)
 

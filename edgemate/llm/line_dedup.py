@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from edgemate import settings
 from edgemate.llm import arrays
-from edgemate.llm.frames import KEY, Corpus, attach, per_document
+from edgemate.llm.frames import KEY, Corpus, attach
 from edgemate.llm.perfect_hash import PerfectHash
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.joins import lookup
@@ -99,7 +99,8 @@ def remove_repeated_lines(
             if (index.metrics["bytes"] or 0) <= broadcast_bytes:
                 rows, find = corpus.rows, _probe_in_place(index, shards, min_documents)
             else:
-                verdicts = _probe_at_shards(index, _with_shard(probes.df, shards), min_documents)
+                routed = _with_shard(probes.df, shards)
+                verdicts = _probe_at_shards(corpus, index, routed, min_documents)
                 rows, find = attach(corpus.rows, verdicts), _listed_lines
     carried = [name for name in corpus.rows.columns if name != "text"]
     schema = keyed_schema(rows, carried, "text STRING, n_lines BIGINT, n_dropped BIGINT")
@@ -172,7 +173,9 @@ def _probe_in_place(index: Stored, shards: int, min_documents: int) -> Callable:
     return find
 
 
-def _probe_at_shards(index: Stored, probes: DataFrame, min_documents: int) -> Stored:
+def _probe_at_shards(
+    corpus: Corpus, index: Stored, probes: DataFrame, min_documents: int
+) -> Stored:
     """Each document's ``dropped`` lines. A shard has one replica per task's worth of probes."""
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -192,7 +195,7 @@ def _probe_at_shards(index: Stored, probes: DataFrame, min_documents: int) -> St
         paired = asked.drop("ways").groupBy("shard", "replica")
         paired = paired.cogroup(replicas.groupBy("shard", "replica"))
         answers = paired.applyInArrow(probe, keyed_schema(probes, KEY, "line INT"))
-        return per_document(answers, "dropped", F.collect_set("line"))
+        return corpus.gather(answers, "dropped", F.collect_set("line"))
 
 
 def _listed_lines(rows: pa.RecordBatch, lines: _Lines) -> np.ndarray:

@@ -21,14 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.llm import arrays
-from edgemate.llm.frames import (
-    KEY,
-    Corpus,
-    attach,
-    component_leaders,
-    per_document,
-    short_lived_shuffles,
-)
+from edgemate.llm.frames import KEY, Corpus, attach, component_leaders, short_lived_shuffles
 from edgemate.llm.minhash import Banding, similar_links
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.concurrent import side_by_side
@@ -183,7 +176,7 @@ def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Sto
     """Each document's ``spans`` to remove. Of equal units, only the first need verifying."""
     rivals = collisions.where("id = first_id AND contested")
     schema = keyed_schema(corpus.rows, KEY, f"{_UNIT}, shingles BINARY")
-    with _merged_spans(rivals) as regions:
+    with _merged_spans(corpus, rivals) as regions:
         suspects = attach(corpus.texts(), regions, "inner")
         details = store(
             suspects.mapInArrow(partial(_spell_out, rules=rules), schema),
@@ -198,7 +191,7 @@ def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Sto
         )
     with windows, paragraphs:
         parts = (collisions.where("id > first_id"), windows.df, paragraphs.df)
-        return _merged_spans(union_all([part.select(*_SPAN) for part in parts]))
+        return _merged_spans(corpus, union_all([part.select(*_SPAN) for part in parts]))
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
@@ -249,11 +242,11 @@ def _later_paragraphs(collisions: DataFrame, details: Stored, threshold: float)
         return store(lookup(rivals, leaders, ["node"]).where("id > leader_id").select(*_SPAN))
 
 
-def _merged_spans(units: DataFrame) -> Stored:
+def _merged_spans(corpus: Corpus, units: DataFrame) -> Stored:
     """Each document's ``spans``: those of its units, merged wherever they touch."""
     packed = F.expr("shiftleft(bigint(start), 32) | end").alias("span")
     merged = F.arrow_udf(_merge_sorted, _SPANS)(F.sort_array(F.collect_set("span")))
-    return per_document(units.select(*KEY, packed), "spans", merged)
+    return corpus.gather(units.select(*KEY, packed), "spans", merged)
 
 
 def _merge_sorted(lists: pa.Array) -> pa.Array:
