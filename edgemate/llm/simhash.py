@@ -77,9 +77,9 @@ def simhashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray
     owners = np.repeat(np.arange(len(counts)), counts)
     firsts = arrays.ranges(words.offsets[:-1], counts)
     stops = np.minimum(firsts + shingle_words, words.offsets[1:][owners])
-    spans = zip(edges[firsts].tolist(), (edges[stops] - 1).tolist(), strict=True)
+    spans = zip(memoryview(edges[firsts]), memoryview(edges[stops] - 1), strict=True)
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[start:end], _SEED) for start, end in spans], "<u8")
+    hashes = np.fromiter((digest(joined[start:end], _SEED) for start, end in spans), "<u8")
     votes = [
         np.bincount(owners * 256 + column, minlength=256 * len(counts)).reshape(-1, 256)
         @ _BITS_OF_BYTE
