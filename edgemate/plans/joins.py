@@ -15,6 +15,7 @@ from edgemate import settings
 from edgemate.plans.scratch import Sized, Stored, store
 
 _SAMPLE_FRACTION = 0.01
+_SAMPLES_PER_TASK = 200
 # A key must be sampled at least this often before it counts as hot.
 _LEAST_HOT_SAMPLES = 20
 
@@ -112,7 +113,7 @@ def _renamed(df: DataFrame, naming: dict[str, str]) -> DataFrame:
 
 
 def with_totals(
-    rows: DataFrame,
+    rows: DataFrame | Sized,
     on: Sequence[str],
     totals: Mapping[str, tuple[str, str]],
     keep: str = "true",
@@ -126,8 +127,9 @@ def with_totals(
     """
     on = list(on)
     hot = _hot_keys(sample_for_skew(rows) if sampled is None else sampled, on)
+    rows = rows.df if isinstance(rows, Sized) else rows
     marked = rows.withColumn("_split", F.spark_partition_id()).join(F.broadcast(hot), on, "left")
-    salted = marked.selectExpr(*rows.columns, "_split % _ways AS _salt")
+    salted = marked.selectExpr(*rows.columns, "pmod(hash(*), _ways) AS _salt")
     group = f"OVER (PARTITION BY {', '.join(on)}, _salt)"
     partial = (f"{how}({what}) {group} AS {name}" for name, (how, what) in totals.items())
     totalled = salted.selectExpr("*", *partial).where(f"_salt IS NOT NULL OR ({keep})")
@@ -142,8 +144,12 @@ def with_totals(
     return replace(stored, df=result.select(*rows.columns, *totals))
 
 
-def sample_for_skew(rows: DataFrame) -> DataFrame:
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
+def sample_for_skew(rows: DataFrame | Sized) -> DataFrame:
+    """Enough rows for each task if their number is known, and else a fixed fraction."""
+    if not isinstance(rows, Sized):
+        return rows.sample(_SAMPLE_FRACTION, seed=0)
+    wanted = _SAMPLES_PER_TASK * settings.shuffle_partitions(rows.df.sparkSession)
+    return rows.df.sample(wanted / max(wanted, rows.rows), seed=0)
 
 
 def _hot_keys(sampled: DataFrame, on: list[str]) -> DataFrame:
