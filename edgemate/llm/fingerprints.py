@@ -5,7 +5,7 @@ are thus compared without being read, and the length of a common stretch is a bi
 32-bit primes make a chance collision negligible, but the hashes do not resist a crafted one.
 
 Positions and lengths count code points from 0. A null text is an empty one. Every row is handled
-by itself, so nothing is shuffled, and a task needs some 100 bytes per code point of its longest row.
+by itself, so nothing is shuffled, and a task needs 100 bytes per code point of its longest row.
 """
 
 from collections.abc import Callable

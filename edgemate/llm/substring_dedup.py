@@ -169,7 +169,8 @@ def _collisions(corpus: Corpus, rules: PassageRules) -> Stored:
     some = units(sample_for_skew(corpus.texts()))
     with with_totals(units(corpus.texts()), ["band"], buckets, "size > 1", some) as colliding:
         rows = colliding.df.withColumn("contested", F.expr("low < high")).drop(*buckets)
-        return with_totals(rows, ["band", "digest"], _FIRST_ID, "contested OR id > first_id")
+        matter = "contested OR id > first_id"
+        return with_totals(Sized(rows, colliding.rows), ["band", "digest"], _FIRST_ID, matter)
 
 
 def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Stored:
@@ -186,7 +187,7 @@ def _removals(corpus: Corpus, collisions: DataFrame, rules: PassageRules) -> Sto
     with details:
         windows, paragraphs = side_by_side(
             collisions.sparkSession,
-            partial(_later_windows, details.df.where("NOT paragraph")),
+            partial(_later_windows, details),
             partial(_later_paragraphs, collisions, details, rules.threshold),
         )
     with windows, paragraphs:
@@ -217,10 +218,10 @@ def _spell_out(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterat
         yield arrays.with_columns(paragraphs, shingles=shingles)
 
 
-def _later_windows(windows: DataFrame) -> Stored:
+def _later_windows(details: Stored) -> Stored:
     """The windows whose words occur under a smaller id."""
-    rows = windows.select(*_SPAN, "band", "digest")
-    return with_totals(rows, ["band", "digest"], _FIRST_ID, "id > first_id")
+    windows = details.df.where("NOT paragraph").select(*_SPAN, "band", "digest")
+    return with_totals(Sized(windows, details.rows), ["band", "digest"], _FIRST_ID, "id > first_id")
 
 
 def _later_paragraphs(collisions: DataFrame, details: Stored, threshold: float) -> Stored:
@@ -229,11 +230,11 @@ def _later_paragraphs(collisions: DataFrame, details: Stored, threshold: float)
     A bucket's pivot is its most copied wording, which is the likeliest source of the others.
     """
     rivals = collisions.where("paragraph AND contested").withColumnRenamed("digest", "node")
-    wordings = rivals.groupBy("band", "node").count()
     sets = details.df.where("paragraph").selectExpr("digest AS id", "shingles")
     weight = details.metrics["paragraphs"] + details.metrics["bytes"] // _BYTES_PER_ROW
     with (
         store(sets.distinct()) as shingles,
+        store(rivals.groupBy("band", "node").count()) as wordings,
         with_totals(wordings, ["band"], {"top": ("max", "struct(count, node)")}) as buckets,
     ):
         members = buckets.df.selectExpr("band", "node", "top.node AS pivot")
