@@ -1,24 +1,26 @@
 """MinHash bands for sets of shingles, and the exact verification of the sets that collide."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.llm import arrays
-from edgemate.plans.joins import join_vertices, lookup
+from edgemate.plans.joins import join_vertices, lookup, union_all
 from edgemate.plans.scratch import Sized, Stored, store
 
 BLOCK_ROWS = 512
 _LINKS = "src BIGINT, dst BIGINT"
+_PART = ("band", "shingle")
 _TILE = ("band", "low_block", "high_block")
 _COLUMNS_AT_ONCE = 4096
+_SHINGLES_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -65,27 +67,92 @@ def similar_links(
     of its nodes. ``shingles`` gives each node ``id`` the bytes of its sorted ``shingles``.
 
     Everyone is compared with the pivot, which settles a bucket of near copies in linear time. Those
-    that fail are then compared with all others, in tiles of two blocks of about ``block_rows``.
+    that fail meet their other candidates in tiles of two blocks of about ``block_rows``.
     """
     others = members.where("node <> pivot")
     spokes = others.selectExpr("pivot AS src", "node AS dst").distinct()
     check = partial(_check_pairs, threshold=threshold)
     with store(join_vertices(spokes, shingles).mapInArrow(check, _LINKS)) as stars:
         near = stars.df.selectExpr("src AS pivot", "dst AS node", "true AS near")
-        marked = lookup(others, Sized(near, stars.rows), ["pivot", "node"], "left")
-        sizes = marked.groupBy("band").agg(
-            F.expr(f"ceil(count_if(near IS NULL) / {block_rows}) AS far_blocks"),
-            F.expr(f"ceil(count(near) / {block_rows}) AS near_blocks"),
-            F.expr("count(*) AS size"),
-        )
-        with store(sizes.where("far_blocks > 0 AND size > 1")) as unsettled:
-            tiles = lookup(_tiles(lookup(marked, unsettled, ["band"])), shingles, ["id"])
+        marked = lookup(others, Sized(near, stars.rows), ["pivot", "node"], "left").drop("pivot")
+        with _candidate_tiles(marked, shingles, threshold, block_rows) as candidates:
+            tiles = lookup(candidates.df, shingles, ["id"])
             # The order is total so that a task which is run again picks the same links.
             tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
             found = tiles.mapInArrow(partial(_check_tiles, threshold=threshold), _LINKS)
             return store(stars.df.unionByName(found).distinct())
 
 
+def _candidate_tiles(
+    marked: DataFrame, shingles: Sized, threshold: float, block_rows: int
+) -> Stored:
+    """Tiles in which every two similar members of a bucket meet, unless both are near its pivot.
+
+    A common passage crowds a bucket with paragraphs that are otherwise unrelated. Such a bucket is
+    split into one part per rare shingle, which loses no similar pair and leaves out most members.
+    It stays whole only if its parts overlap so much that they would cost more.
+    """
+    sizes = _unsettled(marked, ["band"], block_rows)
+    with store(sizes, crowded="count_if(far_blocks > 1)") as buckets:
+        whole = lookup(marked, buckets, ["band"])
+        if not buckets.metrics["crowded"]:
+            return store(_tiles(whole))
+        crowd = whole.where("far_blocks > 1").select(*marked.columns)
+        with _rare_shingles(crowd, shingles, threshold) as rare:
+            entries = crowd.join(rare.df, "node")
+            with (
+                store(_distinct_parts(entries, block_rows)) as parts,
+                store(_cheaper_whole(buckets, parts.df)) as dense,
+            ):
+                split = lookup(lookup(entries, dense, ["band"], "anti"), parts, _PART)
+                groups = (
+                    whole.where("far_blocks = 1"),
+                    lookup(whole, dense, ["band"], "semi"),
+                    split.withColumn("band", F.xxhash64(*_PART)),
+                )
+                return store(union_all([_tiles(group) for group in groups]))
+
+
+def _unsettled(marked: DataFrame, by: Sequence[str], block_rows: int, *more: Column) -> DataFrame:
+    """The sizes of the groups in which a member that is far from the pivot has company."""
+    sizes = marked.groupBy(*by).agg(
+        F.expr(f"ceil(count_if(near IS NULL) / {block_rows}) AS far_blocks"),
+        F.expr(f"ceil(count(near) / {block_rows}) AS near_blocks"),
+        F.expr("count(*) AS size"),
+        *more,
+    )
+    return sizes.where("far_blocks > 0 AND size > 1")
+
+
+def _rare_shingles(members: DataFrame, shingles: Sized, threshold: float) -> Stored:
+    """Rows of ``node`` and ``shingle`` of which any two similar nodes have a shingle in common.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Rank each set from its most to
+    its least frequent shingle. Similar sets share at least ``threshold`` of either, so the rarest
+    shingle that they share ranks at least that far back in both.
+    """
+    with store(members.selectExpr("node AS id").distinct()) as nodes:
+        sets = lookup(shingles.df, nodes, ["id"], "semi")
+        uses = sets.mapInArrow(_explode_sets, "node BIGINT, size INT, shingle BIGINT")
+        with store(uses.groupBy("shingle").count().where("count > 1")) as shared:
+            rank = F.expr("row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle)")
+            ranked = lookup(uses, shared, ["shingle"]).withColumn("depth", rank / F.col("size"))
+            return store(ranked.where(F.col("depth") >= threshold).select("node", "shingle"))
+
+
+def _distinct_parts(entries: DataFrame, block_rows: int) -> DataFrame:
+    """The unsettled parts of the buckets. Of those with the same members, one stands for all."""
+    parts = _unsettled(entries, _PART, block_rows, F.expr("bit_xor(xxhash64(node)) AS roster"))
+    alike = parts.groupBy(*parts.drop("shingle").columns)
+    return alike.agg(F.expr("min(shingle) AS shingle")).drop("roster")
+
+
+def _cheaper_whole(buckets: Sized, parts: DataFrame) -> DataFrame:
+    """Each ``band`` whose parts would put no fewer rows into tiles than the bucket itself."""
+    costs = parts.groupBy("band").agg(F.expr("sum(size * far_blocks) AS cost"))
+    return lookup(costs, buckets, ["band"]).where("cost >= size * far_blocks").select("band")
+
+
 def _tiles(marked: DataFrame) -> DataFrame:
     """Copy each member to the tiles of its block. Two blocks near the pivot need no tile."""
     block = "if(near, far_blocks + pmod(node, near_blocks), pmod(node, far_blocks)) AS block"
@@ -102,6 +169,16 @@ def _sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(own, "<u8") for own in arrays.objects(column)]
 
 
+def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, sets = batch["id"].to_numpy(), _sets(batch["shingles"])
+        sizes = np.array([len(own) for own in sets], np.int32)
+        for start, stop in arrays.bounded_runs(sizes, _SHINGLES_AT_ONCE):
+            owners = np.repeat(np.arange(start, stop), sizes[start:stop])
+            values = np.concatenate(sets[start:stop]).view(np.int64)
+            yield pa.record_batch({"node": nodes[owners], "size": sizes[owners], "shingle": values})
+
+
 def _check_pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     def jaccard(one: np.ndarray, other: np.ndarray) -> float:
         shared = len(np.intersect1d(one, other, assume_unique=True))
