@@ -20,7 +20,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from edgemate.llm import arrays
 from edgemate.llm.frames import KEY, Corpus, short_lived_shuffles
+from edgemate.llm.pretokens import find_words
 from edgemate.llm.tokenizing import cut_at_words
 from edgemate.plans.blocks import keyed_schema
 from edgemate.plans.scratch import store
@@ -68,10 +68,7 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Encodes and decodes by a table of ranks, as ``tiktoken`` does without special tokens.
-
-    What counts as a letter follows the Unicode version of the ``regex`` library.
-    """
+    """Encodes and decodes by a table of ranks, as ``tiktoken`` does without special tokens."""
 
     ranks: Broadcast
     token_bytes: Broadcast
@@ -161,8 +158,7 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndar
     distinct, used = coded.dictionary, coded.indices.to_numpy()
     whole = pc.match_substring_regex(distinct, _ONE_WORD).to_numpy(zero_copy_only=False)
     whole &= pattern == SPLIT_PATTERN
-    find = regex.compile(pattern).finditer
-    parts = [[m[0] for m in find(piece)] for piece in arrays.objects(distinct.filter(~whole))]
+    parts = find_words(pattern, arrays.objects(distinct.filter(~whole)))
     sizes, firsts = np.ones(len(distinct), np.int64), np.cumsum(whole) - 1
     sizes[~whole] = [len(own) for own in parts]
     firsts[~whole] = whole.sum() + arrays.offsets_of(sizes[~whole])[:-1]

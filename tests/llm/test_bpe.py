@@ -1,10 +1,14 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+import sys
 from collections import Counter
 from dataclasses import replace
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +45,15 @@ def test_splitting_and_merging_equal_the_library(codec, encoding, text):
     assert sum(merged, []) == encoding.encode_ordinary(text)
 
 
+def test_every_letter_digit_and_space_of_unicode_is_split_as_by_the_library(codec, encoding):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    # An apostrophe starts a contraction after a letter or digit, and joins any other character.
+    text = "'s".join(regex.findall(r"[\p{L}\p{N}\s]", everything))
+    words, places, _ = bpe._split(pa.array([text]), codec.pattern)
+    merged = (bpe.merge_bytes(word, codec.ranks.value) for word in words.take(places).to_pylist())
+    assert np.array_equal(list(chain.from_iterable(merged)), encoding.encode_ordinary(text))
+
+
 def check_round_trip(codec, encoded):
     encode = library(codec).encode_ordinary
     rows = encoded.collect()
