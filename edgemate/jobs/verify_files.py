@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from edgemate.functions.lines import VERIFIER_FORMAT
-from edgemate.operators.edges import distinct_pairs
+from edgemate.operators.edges import distinct_pairs, pairs_worth_joining
 from edgemate.operators.verify import OK, duplicate_edges, overmatched_vertices
 from edgemate.plans.joins import lookup, union_all
 from edgemate.plans.scratch import Sized
@@ -57,8 +57,10 @@ def _find_faults(scan: Scan, requests: Sequence[tuple[str, str]]) -> set[tuple]:
     """Each (fault, matching's number, graph's number or None): at most three per request."""
     asked = {(scan.inputs[m].input_no, scan.inputs[g].input_no) for g, m in requests}
     table = literal_table(scan.edges.sparkSession, asked, "input_no INT, graph_no INT")
-    pairs = scan.edges_of({matching for _, matching in requests})
-    graphs = distinct_pairs(scan.edges_of({graph for graph, _ in requests}), _BY_INPUT)
+    matchings = {matching for _, matching in requests}
+    pairs = scan.edges_of(matchings)
+    named = Sized(pairs, sum(scan.inputs[path].edge_rows for path in matchings))
+    graphs = pairs_worth_joining(scan.edges_of({graph for graph, _ in requests}), named, _BY_INPUT)
     claimed = lookup(distinct_pairs(pairs, _BY_INPUT), Sized(table, len(asked)), _BY_INPUT)
     edge = ["graph_no", "src", "dst"]
     foreign = claimed.join(graphs.toDF(*edge), edge, "anti")

@@ -13,7 +13,7 @@ from edgemate import settings
 from edgemate.functions.draws import DEFAULT_SEED, uniform_draw
 from edgemate.plans.blocks import number_rows
 from edgemate.plans.joins import join_vertices, union_all
-from edgemate.plans.scratch import store
+from edgemate.plans.scratch import Sized, store
 
 HAS_BOTH_ENDS = "src IS NOT NULL AND dst IS NOT NULL"
 SMALLER_FIRST = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -144,15 +144,18 @@ def tally_pairs(pairs: DataFrame, list_key: str) -> DataFrame:
     )
 
 
-def pairs_worth_joining(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Distinct pairs of one graph, among them all that ``pairs`` names.
+def pairs_worth_joining(
+    edges: DataFrame, pairs: DataFrame | Sized, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Distinct pairs of each graph (told apart by ``keys``), among them all that ``pairs`` names.
 
     For short lists these are no others, so that checking them does not shuffle the whole graph.
     """
-    rows = canonical_edges(edges)
-    if pairs.count() <= _SHORT_LIST_SHARE * settings.broadcast_rows(edges.sparkSession):
-        rows = rows.join(F.broadcast(canonical_edges(pairs)), ["src", "dst"], "semi")
-    return rows.distinct()
+    named = pairs if isinstance(pairs, Sized) else Sized(pairs, pairs.count())
+    rows = canonical_edges(edges, keys)
+    if named.rows <= _SHORT_LIST_SHARE * settings.broadcast_rows(edges.sparkSession):
+        rows = rows.join(F.broadcast(canonical_edges(named.df)), ["src", "dst"], "semi")
+    return rows.select(*keys, "src", "dst").distinct()
 
 
 def common_edges(pairs: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
