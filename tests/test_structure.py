@@ -11,9 +11,11 @@ from edgemate import settings
 from edgemate.models.algorithm_choice import CHOICES, learn_algorithm_choice
 from edgemate.models.clusters import predict_vertex_clusters
 from edgemate.operators import components, profile
+from edgemate.operators.bounds import matching_upper_bound
 from edgemate.operators.estimate import estimate_matching_size
 from edgemate.operators.graph import Graph
 from edgemate.operators.sparsify import sparsify_for_matching
+from edgemate.plans.scratch import Sized
 from edgemate.queries import learning
 from tests import brute
 
@@ -125,3 +127,23 @@ def test_a_dense_graph_is_thinned_without_being_searched(frame, monkeypatch):
     edges = list(itertools.product(range(60), range(100, 300)))
     kept = sparsify_for_matching(frame(edges)).select("id", "neighbor").collect()
     assert len(kept) == 4 * 260 and brute.largest_size(brute.simple(kept)) == 60
+
+
+def test_no_matching_exceeds_the_upper_bound_and_scarce_vertices_tighten_it(frame):
+    chance, schema = random.Random(3), "name STRING, src BIGINT, dst BIGINT"
+    shapes = {
+        str(n): sorted(brute.simple(chance.sample(range(20), 2) for _ in range(n)))
+        for n in range(1, 60)
+    }
+    # Ten readers follow three accounts. One of them also follows three niche accounts, which
+    # have two fans each and so fewer neighbours than that reader.
+    niches = [(niche, fan) for niche in (3, 4, 5) for fan in (10, 10 * niche, 10 * niche + 1)]
+    shapes["lopsided"] = [*itertools.product(range(3), range(19, 9, -1)), *niches[::-1]]
+    rows = [(name, *edge) for name, edges in shapes.items() for edge in edges]
+    pairs = [(name, *edge) for name, edges in shapes.items() for edge in brute.scan(edges)]
+    graphs = Graph.from_rows(frame(rows, schema), ["name"])
+    bounds = matching_upper_bound(graphs, Sized(frame(pairs, schema), len(pairs)))
+    found = dict(bounds.df.collect())
+    for name, edges in shapes.items():
+        assert brute.largest_size(edges) <= found[name] <= len(brute.neighbors(edges)) // 2
+    assert found["lopsided"] == 6
