@@ -67,3 +67,24 @@ def test_matching_by_a_learned_priority_never_stores_the_features(frame, large,
     assert ends(edge_priority.SMALLER_DEGREE.match(features).pairs.collect()) == [(0, 900)]
     assert not any("smaller_degree" in df.columns for df in frames_written)
     assert features.df.count() == 900
+
+
+def test_peeling_stores_only_the_neighbours_that_its_wide_rounds_leave(frame, large, rows_written):
+    comb = [*brute.path(range(150)), *((tooth, 1000 + tooth) for tooth in range(150))]
+    core = itertools.combinations(range(500, 505), 2)
+    given = brute.simple([*comb, *core, *brute.path([0, 400, 401, 402, 403, 500])])
+    peeled = peeling.leaf_peeling_matching(frame(given))
+    assert set(ends(peeled.pairs.collect())) == brute.peel(given)
+    assert set(ends(peeled.remaining.df.collect())) == brute.without(given, brute.peel(given))
+    assert max(rows_written) < 2 * len(given)
+
+
+@pytest.mark.parametrize("spacing", [1, 10**12])
+def test_reading_many_keys_shuffles_few_other_rows(spark, large, rows_given, spacing):
+    rows = spark.range(5000).selectExpr(f"id * {spacing} AS id", "id AS value")
+    wanted, joined = rows.where("value % 20 = 0"), rows_given(members, "lookup")
+    sifted = rows_given(members, "_sifted")
+    with scratch_table(spark, rows.schema, ["id"]) as table:
+        table.upsert(0, Sized(rows, 5000))
+        assert sorted(table.read_keys(Sized(wanted, 250), 1).collect()) == wanted.collect()
+    assert sifted == [5000] and sum(joined) < 500
