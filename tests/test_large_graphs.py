@@ -88,3 +88,15 @@ def test_reading_many_keys_shuffles_few_other_rows(spark, large, rows_given, spa
         table.upsert(0, Sized(rows, 5000))
         assert sorted(table.read_keys(Sized(wanted, 250), 1).collect()) == wanted.collect()
     assert sifted == [5000] and sum(joined) < 500
+
+
+def test_each_seed_sends_only_the_draws_that_can_win(frame, large, rows_given):
+    given = [*itertools.combinations(range(40), 2), *brute.path(range(39, 60))]
+    offers = rows_given(luby, "highest_offer")
+    report, pairs = luby.best_of_seeds(frame(given), [1, 2])
+    runs = {seed: brute.luby(given, seed=seed) for seed in (1, 2)}
+    best = max(runs, key=lambda seed: len(runs[seed]))
+    expected = [(seed, len(run), max(run.values()), seed == best) for seed, run in runs.items()]
+    assert report.collect() == expected
+    assert {(row.src, row.dst): row.matched_round for row in pairs.collect()} == runs[best]
+    assert max(offers) < len(given)
