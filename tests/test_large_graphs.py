@@ -100,3 +100,15 @@ def test_each_seed_sends_only_the_draws_that_can_win(frame, large, rows_given):
     assert report.collect() == expected
     assert {(row.src, row.dst): row.matched_round for row in pairs.collect()} == runs[best]
     assert max(offers) < len(given)
+
+
+def test_walks_skip_the_blocks_that_labels_cannot_cross(frame, configure, rows_given):
+    configure(settings.TASK_ROWS, 100)
+    arcs = [(a, 200 * (a // 200 + 1) + a * b % 200, 1 + b % 3) for a in range(600) for b in (7, 11)]
+    relaxed = rows_given(walks, "map_blocks")
+    seeds = frame([(1, 1, 1), (2, 2, 2)], "id BIGINT, tree BIGINT, parent BIGINT")
+    weighted = frame(arcs, "src BIGINT, dst BIGINT, weight BIGINT")
+    labels = walks.shortest_walks(weighted, Sized(seeds, 2), []).df.where("depth > 0").collect()
+    found = {row.id: (row.depth, row.tree, row.parent) for row in labels}
+    assert found == brute.least_offers(arcs, {1: (0, 1), 2: (0, 2)})
+    assert sum(relaxed) == 0
