@@ -112,3 +112,12 @@ def test_walks_skip_the_blocks_that_labels_cannot_cross(frame, configure, rows_g
     found = {row.id: (row.depth, row.tree, row.parent) for row in labels}
     assert found == brute.least_offers(arcs, {1: (0, 1), 2: (0, 2)})
     assert sum(relaxed) == 0
+
+
+def test_bridges_are_sought_only_among_the_edges_that_a_tree_reaches(frame, large, rows_given):
+    chain, clique = brute.path(range(6)), list(itertools.combinations(range(100, 150), 2))
+    graph, joined = Graph.from_rows(frame(chain + clique)), rows_given(search, "join_vertices")
+    start = brute.path(range(100, 150))[::2]
+    found = search.enlarge(graph, frame(chain[1::2] + start))
+    assert sorted(ends(found.pairs.collect())) == chain[::2] + start
+    assert sum(rows >= len(clique) for rows in joined) == 1
