@@ -121,3 +121,16 @@ def test_bridges_are_sought_only_among_the_edges_that_a_tree_reaches(frame, larg
     found = search.enlarge(graph, frame(chain[1::2] + start))
     assert sorted(ends(found.pairs.collect())) == chain[::2] + start
     assert sum(rows >= len(clique) for rows in joined) == 1
+
+
+def test_a_repair_does_not_shuffle_a_row_per_claim_and_vertex(frame, large, capsys):
+    given = brute.path(range(101))
+    claimed = [("long", *pair) for pair in given[:80:2]] + [("void", None, 1)]
+    rows = frame(claimed, "claim STRING, src BIGINT, dst BIGINT")
+    repaired = claims.repair_matching(claims.Claims(rows, Graph.from_rows(frame(given))))
+    assert not SHUFFLED_JOIN.search(plan_of(repaired, capsys))
+    found = grouped(repaired.collect(), "claim")
+    for name, kept in (("long", 80), ("void", 0)):
+        brute.check_maximal(set(given), by_id(found[name]))
+        assert len(found[name]) == 101
+        assert sum(row.kept_mate is not None for row in found[name]) == kept
