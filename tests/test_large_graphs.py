@@ -134,3 +134,20 @@ def test_a_repair_does_not_shuffle_a_row_per_claim_and_vertex(frame, large, caps
         brute.check_maximal(set(given), by_id(found[name]))
         assert len(found[name]) == 101
         assert sum(row.kept_mate is not None for row in found[name]) == kept
+
+
+def test_a_large_batch_shuffles_only_its_own_part_of_the_graph(spark, frame, large, rows_given):
+    given = brute.path(range(3000))
+    job = MaintainedMatching(spark, scratch.scratch_folder(spark, "job").path)
+    job.start_from(frame(given[::2]))
+    changes = frame(given[:120]).selectExpr(
+        "*",
+        "src AS event_id",
+        "timestamp_seconds(1) AS event_ts",
+        "timestamp_seconds(2) AS arrived_ts",
+        "if(src % 2 = 0, 'remove', 'add') AS kind",
+    )
+    joined = rows_given(joins, "_join")
+    job.apply(store(changes), 1)
+    brute.check_maximal({*given[1:120:2], *given[120::2]}, by_id(job.current().collect()))
+    assert max(joined) < 500
