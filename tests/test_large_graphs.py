@@ -151,3 +151,12 @@ def test_a_large_batch_shuffles_only_its_own_part_of_the_graph(spark, frame, lar
     job.apply(store(changes), 1)
     brute.check_maximal({*given[1:120:2], *given[120::2]}, by_id(job.current().collect()))
     assert max(joined) < 500
+
+
+def test_the_arcs_of_unlabelled_vertices_are_picked_in_place(frame, large, frames_written, capsys):
+    labels = frame([(id, id // 100) for id in range(0, 200, 2)], "id BIGINT, cluster_id BIGINT")
+    graph = Graph.from_rows(frame(brute.path(range(200))[::2]))
+    predicted = clusters.propagate_labels(graph, labels)
+    assert dict(predicted.collect()) == {id: id // 100 for id in range(1, 200, 2)}
+    (arcs,) = (df for df in frames_written if "neighbor" in df.columns)
+    assert not SHUFFLED_JOIN.search(plan_of(arcs, capsys))
