@@ -160,3 +160,18 @@ def test_the_arcs_of_unlabelled_vertices_are_picked_in_place(frame, large, frame
     assert dict(predicted.collect()) == {id: id // 100 for id in range(1, 200, 2)}
     (arcs,) = (df for df in frames_written if "neighbor" in df.columns)
     assert not SHUFFLED_JOIN.search(plan_of(arcs, capsys))
+
+
+def test_stalled_graphs_do_not_wait_for_each_other(frame, configure, monkeypatch):
+    configure(settings.TASK_ROWS, 100)
+    chain, threads, scan = brute.path(range(600)), set(), greedy._scan_blocks
+
+    def noting(*arguments):
+        threads.add(threading.current_thread())
+        return scan(*arguments)
+
+    monkeypatch.setattr(greedy, "_scan_blocks", noting)
+    rows = frame(chain).selectExpr("*", "0 AS priority", "explode(array('a', 'b')) AS name")
+    found = grouped(greedy.priority_matching(rows, keys=["name"]).pairs.collect(), "name")
+    assert [sorted(ends(found[name])) for name in "ab"] == [chain[::2]] * 2
+    assert len(threads - {threading.current_thread()}) >= 2
