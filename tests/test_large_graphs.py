@@ -175,3 +175,14 @@ def test_stalled_graphs_do_not_wait_for_each_other(frame, configure, monkeypatch
     found = grouped(greedy.priority_matching(rows, keys=["name"]).pairs.collect(), "name")
     assert [sorted(ends(found[name])) for name in "ab"] == [chain[::2]] * 2
     assert len(threads - {threading.current_thread()}) >= 2
+
+
+def test_claimed_pairs_are_looked_up_without_shuffling_the_graph(spark, frame, large, rows_given):
+    given = brute.path(range(3000))
+    job = VerifyClaims(spark, scratch.scratch_folder(spark, "job").path, frame(given))
+    claimed = frame([*given[:200:2], (5000, 5001)])
+    totals = claimed.selectExpr("'a' AS claim", "'pair' AS kind", "*", "1L AS total")
+    joined = rows_given(joins, "_join")
+    job.apply(store(totals), 1)
+    assert job.faults.read().collect() == [("a", "foreign_pairs", 5000, 5001)]
+    assert max(joined) < 500
