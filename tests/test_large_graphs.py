@@ -186,3 +186,10 @@ def test_claimed_pairs_are_looked_up_without_shuffling_the_graph(spark, frame, l
     job.apply(store(totals), 1)
     assert job.faults.read().collect() == [("a", "foreign_pairs", 5000, 5001)]
     assert max(joined) < 500
+
+
+def test_a_long_block_list_is_applied_without_a_shuffled_join(spark, frame, large, capsys):
+    given = [*brute.path(range(300)), (1, 2), (None, 4)]
+    left = edges.remove_vertices(frame(given), spark.range(0, 300, 3))
+    assert not SHUFFLED_JOIN.search(plan_of(left, capsys))
+    assert sorted(ends(left.collect())) == [(1, 2), *given[1:299:3]]
