@@ -48,6 +48,19 @@ def test_relaxing_a_block_finds_the_least_offers(edges, seeds):
     assert found == brute.least_offers(arcs, seeds)
 
 
+@thorough
+@given(graphs, st.integers(0, 10))
+def test_rematching_a_block_gives_the_most_pairs_from_any_start(edges, scanned):
+    edges = [(a, b) for a, b in edges if (a + b) % 2] + [(100, 101)]
+    start = set(brute.scan(edges[:scanned]))
+    block = brute.as_block(edges).append_column("side", [[a % 2 for a, _ in edges]])
+    block = block.append_column("taken", [[edge in start for edge in edges]])
+    everyone, matched = list(brute.degrees(edges)), brute.degrees(start)
+    owned = pa.table({"id": everyone, "matched": [id in matched for id in everyone]})
+    pairs = ends(row for row in records(kernels.rematch_block(block, owned, [])) if row.taken)
+    assert len(brute.degrees(pairs)) == 2 * len(pairs) == 2 * brute.tutte_size(edges)
+
+
 @thorough
 @given(graphs)
 def test_contraction_finds_components_and_sides(edges):

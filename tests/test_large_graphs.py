@@ -8,7 +8,7 @@ import pytest
 
 from edgemate import settings
 from edgemate.models import clusters, edge_priority
-from edgemate.operators import claims, edges, greedy, luby, peeling, search, walks
+from edgemate.operators import claims, edges, greedy, luby, maximum, peeling, search, walks
 from edgemate.operators.graph import Graph
 from edgemate.plans import joins, members, scratch
 from edgemate.plans.scratch import Sized, store
@@ -193,3 +193,29 @@ def test_a_long_block_list_is_applied_without_a_shuffled_join(spark, frame, larg
     left = edges.remove_vertices(frame(given), spark.range(0, 300, 3))
     assert not SHUFFLED_JOIN.search(plan_of(left, capsys))
     assert sorted(ends(left.collect())) == [(1, 2), *given[1:299:3]]
+
+
+def grid(side):
+    across = [(v, v + 1) for v in range(side * side) if (v + 1) % side]
+    return across + [(v, v + side) for v in range(side * (side - 1))]
+
+
+def test_blocks_leave_the_search_of_a_mesh_only_its_long_paths(frame, configure, monkeypatch):
+    configure(settings.TASK_ROWS, 1000)
+    given, free_at_start = [*grid(40), *itertools.product([-1, -2], range(-90, -10))], []
+
+    def noting(graph, start):
+        free_at_start.append(graph.mates(start).where("mate IS NULL").count())
+        return search.enlarge(graph, start)
+
+    monkeypatch.setattr(maximum, "enlarge", noting)
+    rows = maximum.maximum_bipartite_matching(frame(given)).collect()
+    brute.check_cover(brute.simple(given), by_id(rows), {row.id for row in rows if row.in_cover})
+    assert sum(free_at_start) <= 6
+
+
+def test_an_exact_search_pairs_off_most_trees_in_its_first_phase(frame, rows_given):
+    given = list(itertools.product(range(40), range(100, 140)))
+    sizes = rows_given(search, "_tally")
+    assert search.enlarge(Graph.from_rows(frame(given)), frame([])).size == 40
+    assert sizes[1] >= 36
