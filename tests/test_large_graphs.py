@@ -10,6 +10,8 @@ from edgemate import settings
 from edgemate.models import clusters, edge_priority
 from edgemate.operators import claims, edges, greedy, luby, maximum, peeling, search, walks
 from edgemate.operators.graph import Graph
+from edgemate.operators.neighbors import neighbor_lists
+from edgemate.operators.sparsify import sparsify_for_matching
 from edgemate.plans import joins, members, scratch
 from edgemate.plans.scratch import Sized, store
 from edgemate.sources.versioned import scratch_table
@@ -219,3 +221,25 @@ def test_an_exact_search_pairs_off_most_trees_in_its_first_phase(frame, rows_giv
     sizes = rows_given(search, "_tally")
     assert search.enlarge(Graph.from_rows(frame(given)), frame([])).size == 40
     assert sizes[1] >= 36
+
+
+def test_thinning_shuffles_no_row_per_edge_to_look_up_loads_or_ranks(frame, configure, monkeypatch):
+    configure(settings.BROADCAST_ROWS, 40)
+    given, shuffled, join = list(itertools.product(range(30), range(100, 200))), [], joins._join
+
+    def noting(rows, table, *arguments):
+        shuffled.append(rows.count() if table.rows > 40 else 0)
+        return join(rows, table, *arguments)
+
+    monkeypatch.setattr(joins, "_join", noting)
+    kept = sparsify_for_matching(frame(given)).select("id", "neighbor").collect()
+    assert len(kept) == 4 * 130 and brute.largest_size(brute.simple(kept)) == 30
+    assert max(shuffled) < len(given) / 4
+
+
+def test_the_neighbours_of_a_hub_fill_many_short_lists(frame):
+    star = [(0, leaf) for leaf in range(1, 5001)]
+    lists = neighbor_lists(Graph.from_rows(frame(star))).df.collect()
+    arcs = [(row.neighbor, id) for row in lists for id in row.ids]
+    assert sorted(arcs) == star + [edge[::-1] for edge in star]
+    assert max(len(row.ids) for row in lists) <= 1024
