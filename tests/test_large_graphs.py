@@ -14,6 +14,7 @@ from edgemate.operators.neighbors import neighbor_lists
 from edgemate.operators.sparsify import sparsify_for_matching
 from edgemate.plans import joins, members, scratch
 from edgemate.plans.scratch import Sized, store
+from edgemate.queries.matching import matching_summary
 from edgemate.sources.versioned import scratch_table
 from edgemate.streaming.claims import VerifyClaims
 from edgemate.streaming.matching import MaintainedMatching
@@ -243,3 +244,18 @@ def test_the_neighbours_of_a_hub_fill_many_short_lists(frame):
     arcs = [(row.neighbor, id) for row in lists for id in row.ids]
     assert sorted(arcs) == star + [edge[::-1] for edge in star]
     assert max(len(row.ids) for row in lists) <= 1024
+
+
+def test_greedy_looks_up_no_degrees_for_the_edges_that_its_head_removes(frame, large, rows_given):
+    leaves = [(hub, 100 + 4 * hub + leaf) for hub in range(50) for leaf in range(4)]
+    given = [*itertools.combinations(range(50), 2), *leaves, *brute.cycle(range(400, 407))]
+    joined = rows_given(greedy, "join_vertices")
+    pairs = greedy.greedy_matching(frame(given)).pairs.collect()
+    assert sorted(ends(pairs)) == sorted(brute.greedy(given))
+    assert sum(joined) < len(given) / 4
+
+
+def test_a_summary_cleans_its_graph_once_for_both_algorithms(spark, handmade_dir, rows_given):
+    cleaned = rows_given(Graph, "from_rows")
+    rows = matching_summary(spark, handmade_dir).select("algorithm", "converged").collect()
+    assert rows == [("greedy", True), ("luby", True)] and len(cleaned) == 1
