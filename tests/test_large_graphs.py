@@ -259,3 +259,16 @@ def test_a_summary_cleans_its_graph_once_for_both_algorithms(spark, handmade_dir
     cleaned = rows_given(Graph, "from_rows")
     rows = matching_summary(spark, handmade_dir).select("algorithm", "converged").collect()
     assert rows == [("greedy", True), ("luby", True)] and len(cleaned) == 1
+
+
+def test_claims_that_agree_share_their_rows_when_free_neighbours_are_counted(frame, rows_written):
+    chains = [edge for at in range(0, 80, 4) for edge in brute.path(range(at, at + 4))]
+    given = [*chains, (1, -5), *brute.cycle([100, 101, -7])]
+    agreed, names = [*chains[1::3], (100, 101)], [f"c{no:02}" for no in range(66)]
+    odd = [("c63", 5, 4), ("c64", 2, 1), ("c64", 1, 50), ("c65", 9, 9), ("c65", None, 9)]
+    claimed = [(name, *pair) for name in names for pair in agreed] + odd
+    rows = frame(claimed, "claim STRING, src BIGINT, dst BIGINT")
+    found = claims.augmentable_pairs(claims.Claims(rows, Graph.from_rows(frame(given)))).collect()
+    expected = [(name, a, b, 1 + (a == 1), 1) for name in names for a, b in chains[1::3]]
+    assert sorted(found) == [row for row in expected if row[:2] != ("c63", 5)]
+    assert max(rows_written) < len(claimed) / 10
