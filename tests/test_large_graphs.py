@@ -7,6 +7,7 @@ import threading
 import pytest
 
 from edgemate import settings
+from edgemate.jobs.publish import require_maximal_matching
 from edgemate.models import clusters, edge_priority
 from edgemate.operators import claims, edges, greedy, luby, maximum, peeling, search, walks
 from edgemate.operators.graph import Graph
@@ -272,3 +273,22 @@ def test_claims_that_agree_share_their_rows_when_free_neighbours_are_counted(fra
     expected = [(name, a, b, 1 + (a == 1), 1) for name in names for a, b in chains[1::3]]
     assert sorted(found) == [row for row in expected if row[:2] != ("c63", 5)]
     assert max(rows_written) < len(claimed) / 10
+
+
+def test_chosen_graphs_keep_the_degrees_that_are_known(frame, frames_written, capsys):
+    graphs = Graph.from_rows(frame([(1, 2), (2, 3)]).selectExpr("*", "src AS name"), ["name"])
+    assert graphs.degrees.rows == 4
+    frames_written.clear()
+    chosen = graphs.only(Sized(frame([(2,)], "name BIGINT"), 1))
+    assert sorted(chosen.degrees.df.collect()) == [(2, 2, 1), (2, 3, 1)]
+    assert not any("Aggregate" in plan_of(df, capsys) for df in frames_written)
+
+
+def test_verifying_before_publishing_shuffles_few_unmatched_edges(frame, large, rows_given):
+    given = brute.simple(itertools.combinations(range(100), 2)) - {(0, 3)}
+    graph, pairs = Graph.from_rows(frame(given)), brute.path(range(100))[::2]
+    joined = rows_given(members, "lookup")
+    require_maximal_matching(graph, Sized(frame(pairs), 50))
+    assert 50 <= sum(joined) < 500
+    with pytest.raises(RuntimeError, match="a foreign pair"):
+        require_maximal_matching(graph, Sized(frame([(3, 0), (1, 2), *pairs[2:]]), 50))
