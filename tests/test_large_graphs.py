@@ -4,6 +4,7 @@ import itertools
 import re
 import threading
 
+import pyarrow.parquet as pq
 import pytest
 
 from edgemate import settings
@@ -14,6 +15,7 @@ from edgemate.operators.graph import Graph
 from edgemate.operators.neighbors import neighbor_lists
 from edgemate.operators.sparsify import sparsify_for_matching
 from edgemate.plans import joins, members, scratch
+from edgemate.plans.blocks import sort_globally
 from edgemate.plans.scratch import Sized, store
 from edgemate.queries.matching import matching_summary
 from edgemate.sources.versioned import scratch_table
@@ -21,7 +23,7 @@ from edgemate.streaming.claims import VerifyClaims
 from edgemate.streaming.matching import MaintainedMatching
 from tests import brute
 from tests.outcomes import by_id, ends, grouped
-from tests.test_plans import plan_of
+from tests.test_plans import on_disk, plan_of
 
 SHUFFLED_JOIN = re.compile("SortMergeJoin|ShuffledHashJoin")
 
@@ -292,3 +294,15 @@ def test_verifying_before_publishing_shuffles_few_unmatched_edges(frame, large,
     assert 50 <= sum(joined) < 500
     with pytest.raises(RuntimeError, match="a foreign pair"):
         require_maximal_matching(graph, Sized(frame([(3, 0), (1, 2), *pairs[2:]]), 50))
+
+
+def test_a_global_sort_carries_each_column_once(frame, capsys):
+    in_order = sort_globally(frame([(2, 1), (1, 1), (1, 2)]), ["src", "-dst"])
+    assert "rangepartitioning(src#" in plan_of(in_order, capsys)
+    assert in_order.collect() == [(1, 2), (1, 1), (2, 1)]
+
+
+def test_a_step_stores_a_repeated_name_once(spark):
+    stored = store(spark.range(1000, numPartitions=1).selectExpr("'graph' AS name", "id % 2 AS id"))
+    (group,) = (pq.read_metadata(file).row_group(0) for file in on_disk(stored).glob("*.parquet"))
+    assert [group.column(at).has_dictionary_page for at in (0, 1)] == [True, False]
